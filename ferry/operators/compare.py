@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from ferry.catalog import col
 from ferry.functions.hashing import H1, H2, checksum_col, row_hash_cols
+from ferry.operators.ranges import assign_range
 
 
 def _keyed(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -178,3 +179,72 @@ def duplicate_rows_report(spark: SparkSession, tables: dict[str, DataFrame], key
     if not frames:
         return spark.createDataFrame([], DUP_SCHEMA)
     return reduce(DataFrame.unionByName, frames)
+
+
+RANGE_CHECK_SCHEMA = T.StructType(
+    [
+        T.StructField("partition_num", T.IntegerType()),
+        T.StructField("min_id", T.LongType()),
+        T.StructField("max_id", T.LongType()),
+        T.StructField("source_rows", T.LongType()),
+        T.StructField("target_rows", T.LongType()),
+        T.StructField("match", T.BooleanType()),
+    ]
+)
+
+
+def range_checksums(source: DataFrame, target: DataFrame, bounds, key: str = "id", columns: list[str] | None = None) -> DataFrame:
+    """Counts and multiset equality per key range, to localise differences.
+
+    Rows of both sides are tagged with their range by key (0 for NULL keys and
+    target keys outside every range) and compared through their row keys, all
+    in one shuffle of ``(range, row key, side counts)``. Range 0 is listed only
+    when it holds rows.
+    """
+    columns = columns or source.columns
+    spark = source.sparkSession
+
+    def tagged(df, s, t):
+        h1, h2 = row_hash_cols(columns)
+        return df.select(assign_range(key, bounds).alias("partition_num"), h1.alias(H1), h2.alias(H2), F.lit(s).alias("_s"), F.lit(t).alias("_t"))
+
+    per_key = (
+        tagged(source, 1, 0)
+        .unionByName(tagged(target, 0, 1))
+        .groupBy("partition_num", H1, H2)
+        .agg(F.sum("_s").alias("s"), F.sum("_t").alias("t"))
+    )
+    per_range = per_key.groupBy("partition_num").agg(
+        F.sum("s").cast("bigint").alias("source_rows"),
+        F.sum("t").cast("bigint").alias("target_rows"),
+        (F.sum(F.abs(F.col("s") - F.col("t"))) == 0).alias("match"),
+    )
+    listed = spark.createDataFrame(
+        [(n, lo, hi) for n, lo, hi in bounds if n != 0] + [(0, None, None)], T.StructType(RANGE_CHECK_SCHEMA.fields[:3])
+    )
+    out = listed.join(per_range, "partition_num", "left").select(
+        "partition_num",
+        "min_id",
+        "max_id",
+        F.coalesce("source_rows", F.lit(0)).cast("bigint").alias("source_rows"),
+        F.coalesce("target_rows", F.lit(0)).cast("bigint").alias("target_rows"),
+        F.coalesce("match", F.lit(True)).alias("match"),
+    )
+    return out.where((F.col("partition_num") != 0) | (F.col("source_rows") + F.col("target_rows") > 0)).orderBy("partition_num")
+
+
+def keys_missed_below_high_water(source: DataFrame, target: DataFrame, key: str = "id") -> DataFrame:
+    """Distinct source keys at or below the target's highest key that the target lacks.
+
+    These rows would never be picked up by an incremental copy that only takes
+    keys above the high-water mark.
+    """
+    top = target.agg(F.max(col(key)).alias("_h")).collect()[0]["_h"]
+    spark = source.sparkSession
+    schema = T.StructType([T.StructField(key, T.LongType()), T.StructField("source_rows", T.LongType())])
+    if top is None:
+        return spark.createDataFrame([], schema)
+    below = source.where(col(key).isNotNull() & (col(key) <= F.lit(top)))
+    present = target.where(col(key).isNotNull()).select(col(key).alias("_t")).distinct()
+    missing = below.join(present, col(key) == F.col("_t"), "left_anti")
+    return missing.groupBy(col(key).cast("bigint").alias(key)).agg(F.count(F.lit(1)).cast("bigint").alias("source_rows"))
