@@ -364,3 +364,249 @@ def stream_row_counts(spark: SparkSession, source_dir: str, target_dir: str | No
     root = fsutil.fresh_dir(spark, "stream")
     sources = {t: (src.path(t), src.file_schema(t)) for t in TABLES if src.exists(t)}
     return streams.stream_row_counts(spark, sources, _target(spark, target_dir, "stream"), checkpoint or f"{root}/checkpoint")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for jobs whose result plain SQL can state.
+# Tables are views named after the source tables. Tests compare each job with
+# its statement on small data.
+
+
+def _union_sql(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+def _normalized_select(columns: list[tuple[str, str]]) -> str:
+    """Select list applying the parity normalisation: '' to NULL, whole seconds."""
+    out = []
+    for name, kind in columns:
+        if kind == "text":
+            out.append(f"nullif({name}, '') AS {name}")
+        elif kind == "time":
+            out.append(f"date_trunc('second', {name}) AS {name}")
+        else:
+            out.append(name)
+    return ", ".join(out)
+
+
+USERS_COLUMNS = [
+    ("id", "n"), ("display_name", "text"), ("reputation", "n"), ("about_me", "text"), ("location", "text"),
+    ("website_url", "text"), ("views", "n"), ("up_votes", "n"), ("down_votes", "n"),
+    ("creation_date", "time"), ("last_access_date", "time"),
+]
+COMMENTS_COLUMNS = [
+    ("id", "n"), ("post_id", "n"), ("score", "n"), ("text", "text"), ("creation_date", "time"),
+    ("user_display_name", "text"), ("user_id", "n"),
+]
+VOTES_COLUMNS = [
+    ("id", "n"), ("post_id", "n"), ("user_id", "n"), ("bounty_amount", "n"), ("vote_type_id", "n"), ("creation_date", "time"),
+]
+POSTS_COLUMNS = [
+    ("id", "n"), ("post_type_id", "n"), ("parent_id", "n"), ("accepted_answer_id", "n"), ("owner_user_id", "n"),
+    ("last_editor_user_id", "n"), ("score", "n"), ("view_count", "n"), ("answer_count", "n"), ("comment_count", "n"),
+    ("favorite_count", "n"), ("title", "text"), ("body", "text"), ("tags", "text"), ("is_closed", "n"),
+    ("creation_date", "time"), ("last_activity_date", "time"), ("last_edit_date", "time"),
+]
+
+TOP_USERS_BY_REPUTATION_SQL = """
+SELECT display_name, reputation FROM users
+ORDER BY reputation DESC NULLS FIRST, id ASC, last_access_date DESC NULLS LAST
+LIMIT 10
+"""
+
+SMOKE_REPLICATE_USERS_SQL = """
+SELECT nullif(display_name, '') AS display_name, reputation FROM users
+ORDER BY reputation DESC NULLS FIRST, id ASC, last_access_date DESC NULLS LAST
+LIMIT 10
+"""
+
+TABLE_ROW_COUNTS_SQL = (
+    _union_sql([f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}" for t in TABLES])
+    + "\nORDER BY table_name"
+)
+
+TOTAL_ROW_COUNT_SQL = (
+    "SELECT 'Total Rows' AS info, CAST(sum(n) AS BIGINT) AS row_count FROM (\n"
+    + _union_sql([f"SELECT count(*) AS n FROM {t}" for t in TABLES])
+    + "\n)"
+)
+
+COUNT_ROWS_SQL = "SELECT CAST(count(*) AS BIGINT) AS row_count FROM votes"
+
+KEY_HIGH_WATER_SQL = _union_sql(
+    [
+        f"SELECT '{t}' AS table_name, CAST(coalesce(max(id), 0) AS BIGINT) AS max_id, "
+        f"CAST(greatest(coalesce(max(id), 0), 0) + 1 AS BIGINT) AS next_id FROM {t}"
+        for t in TABLES
+    ]
+)
+
+BALANCED_KEY_RANGES_SQL = """
+WITH k AS (SELECT id, count(*) AS c FROM posts WHERE id IS NOT NULL GROUP BY id),
+t AS (SELECT id, c, ntile(4) OVER (ORDER BY id) AS p FROM k)
+SELECT CAST(p AS INTEGER) AS partition_num, CAST(min(id) AS BIGINT) AS min_id, CAST(max(id) AS BIGINT) AS max_id,
+       CAST(count(*) AS BIGINT) AS ids, CAST(sum(c) AS BIGINT) AS row_count
+FROM t GROUP BY p
+UNION ALL
+SELECT 0, NULL, NULL, 0, CAST(count(*) AS BIGINT) FROM posts WHERE id IS NULL HAVING count(*) > 0
+"""
+
+ASSIGN_CHUNKS_SQL = """
+WITH t AS (SELECT id, row_number() OVER (ORDER BY id) - 1 AS i FROM comments WHERE id IS NOT NULL)
+SELECT CAST(i // 100000 AS INTEGER) AS chunk_id, CAST((i // 100000) * 100000 AS BIGINT) AS "offset",
+       CAST(count(*) AS BIGINT) AS row_count, CAST(min(id) AS BIGINT) AS first_id, CAST(max(id) AS BIGINT) AS last_id
+FROM t GROUP BY i // 100000
+"""
+
+SCAN_PAGE_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY id) - 1 AS BIGINT) AS position,
+         id, post_id, user_id, bounty_amount, vote_type_id, creation_date
+  FROM votes
+) WHERE position >= 1000 AND position < 1500
+"""
+
+SCAN_TABLE_SQL = "SELECT " + ", ".join(c for c, _ in POSTS_COLUMNS) + " FROM posts"
+
+SCAN_KEY_RANGES_SQL = """
+WITH k AS (SELECT id FROM votes WHERE id IS NOT NULL GROUP BY id),
+t AS (SELECT id, ntile(4) OVER (ORDER BY id) AS p FROM k),
+r AS (SELECT p, min(id) AS lo, max(id) AS hi FROM t GROUP BY p)
+SELECT CAST(r.p AS INTEGER) AS partition_num, v.id, v.post_id, v.user_id, v.bounty_amount, v.vote_type_id, v.creation_date
+FROM votes v JOIN r ON v.id BETWEEN r.lo AND r.hi
+"""
+
+DEDUPE_EXACT_ROWS_SQL = "SELECT DISTINCT * FROM votes"
+
+_POST_ORDER = ["last_activity_date", "last_edit_date", "score", "body"]
+_POST_ALL = [c for c, _ in POSTS_COLUMNS] + ["content_license"]
+DEDUPE_LATEST_POSTS_SQL = (
+    "SELECT " + ", ".join(_POST_ALL) + " FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in _POST_ORDER + [c for c in _POST_ALL if c not in _POST_ORDER])
+    + ") AS rn FROM posts) WHERE rn = 1"
+)
+
+EMPTY_TO_NULL_SQL = "SELECT " + ", ".join(
+    f"nullif({c}, '') AS {c}" if k == "text" else c for c, k in USERS_COLUMNS
+) + " FROM users"
+
+TRUNCATE_TIMESTAMPS_SQL = "SELECT " + ", ".join(
+    f"date_trunc('second', {c}) AS {c}" if k == "time" else c for c, k in COMMENTS_COLUMNS
+) + " FROM comments"
+
+NORMALIZE_TABLE_SQL = "SELECT " + _normalized_select(USERS_COLUMNS) + " FROM users"
+
+PROJECT_TO_TARGET_SQL = "SELECT " + ", ".join(c for c, _ in USERS_COLUMNS) + " FROM users"
+
+CONFORM_TYPES_SQL = "SELECT id, name, user_id, date, CAST(class AS SMALLINT) AS class, tag_based FROM badges"
+
+ENCODE_TEXT_ROWS_SQL = """
+SELECT CAST(id AS VARCHAR) AS id, nullif(name, '') AS name, CAST(user_id AS VARCHAR) AS user_id,
+       strftime(date, '%Y-%m-%d %H:%M:%S') AS date, CAST(class AS VARCHAR) AS class,
+       CASE WHEN tag_based THEN 't' WHEN NOT tag_based THEN 'f' END AS tag_based
+FROM badges
+"""
+
+EXPORT_CSV_SQL = """
+SELECT CAST(id AS VARCHAR) AS id, CAST(post_id AS VARCHAR) AS post_id, CAST(score AS VARCHAR) AS score,
+       nullif(text, '') AS text, strftime(creation_date, '%Y-%m-%d %H:%M:%S') AS creation_date,
+       nullif(user_display_name, '') AS user_display_name, CAST(user_id AS VARCHAR) AS user_id
+FROM comments
+"""
+
+EXPORT_CSV_CHUNKS_SQL = """
+SELECT CAST(0 AS INTEGER) AS partition_id, CAST(0 AS BIGINT) AS "offset", CAST(count(*) AS BIGINT) AS row_count FROM votes
+"""
+
+STREAM_APPEND_VOTES_SQL = "SELECT " + _normalized_select(VOTES_COLUMNS) + " FROM votes"
+
+STREAM_DEDUPE_COMMENTS_SQL = "SELECT DISTINCT * FROM comments"
+
+STREAM_ROW_COUNTS_SQL = _union_sql(
+    [f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows_seen, CAST(max(id) AS BIGINT) AS max_id FROM {t}" for t in TABLES]
+)
+
+REPLICATE_KEYSET_SQL = """
+WITH k AS (SELECT id, count(*) AS c FROM votes WHERE id IS NOT NULL GROUP BY id),
+r AS (SELECT id, c, (row_number() OVER (ORDER BY id) - 1) // 100000 AS ch FROM k),
+g AS (SELECT ch, min(id) AS first_id, max(id) AS last_id, sum(c) AS n FROM r GROUP BY ch)
+SELECT CAST(ch + 1 AS INTEGER) AS chunk_num, CAST(first_id AS BIGINT) AS first_id, CAST(last_id AS BIGINT) AS last_id,
+       CAST(n AS BIGINT) AS rows, CAST(sum(n) OVER (ORDER BY ch) AS BIGINT) AS cumulative_rows,
+       CAST(100.0 * sum(n) OVER (ORDER BY ch) / (SELECT count(*) FROM votes) AS DOUBLE) AS pct_done
+FROM g
+"""
+
+
+def _edge_sql(fk, body: str) -> str:
+    return body.format(child=fk.child, column=fk.column, parent=fk.parent)
+
+
+CHECK_FOREIGN_KEYS_SQL = _union_sql(
+    [
+        _edge_sql(
+            fk,
+            "SELECT '{child}' AS child_table, '{column}' AS child_column, '{parent}' AS parent_table, "
+            "CAST(count(*) AS BIGINT) AS orphan_rows, CAST(count(DISTINCT c.{column}) AS BIGINT) AS orphan_values "
+            "FROM {child} c WHERE c.{column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.id = c.{column})",
+        )
+        for fk in FOREIGN_KEYS
+    ]
+)
+
+ORPHAN_ROWS_SQL = _union_sql(
+    [
+        _edge_sql(
+            fk,
+            "SELECT '{child}' AS child_table, '{column}' AS child_column, CAST(c.id AS BIGINT) AS child_id, "
+            "CAST(c.{column} AS BIGINT) AS missing_value, CAST(count(*) AS BIGINT) AS occurrences "
+            "FROM {child} c WHERE c.{column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.id = c.{column}) "
+            "GROUP BY c.id, c.{column}",
+        )
+        for fk in FOREIGN_KEYS
+    ]
+)
+
+FK_HOT_KEYS_SQL = _union_sql(
+    [
+        _edge_sql(
+            fk,
+            "SELECT * FROM (SELECT '{child}' AS child_table, '{column}' AS child_column, "
+            "CAST(row_number() OVER (ORDER BY n DESC, v ASC) AS INTEGER) AS rank, CAST(v AS BIGINT) AS parent_value, "
+            "CAST(n AS BIGINT) AS child_rows, CAST(n AS DOUBLE) / sum(n) OVER () AS share "
+            "FROM (SELECT {column} AS v, count(*) AS n FROM {child} WHERE {column} IS NOT NULL GROUP BY {column})) WHERE rank <= 10",
+        )
+        for fk in FOREIGN_KEYS
+    ]
+)
+
+IDENTITY_GAPS_SQL = _union_sql(
+    [
+        f"SELECT '{t}' AS table_name, CAST(id + 1 AS BIGINT) AS gap_start, CAST(nxt - 1 AS BIGINT) AS gap_end, "
+        f"CAST(nxt - id - 1 AS BIGINT) AS missing FROM (SELECT id, lead(id) OVER (ORDER BY id) AS nxt "
+        f"FROM (SELECT DISTINCT id FROM {t} WHERE id IS NOT NULL)) WHERE nxt - id > 1"
+        for t in TABLES
+    ]
+)
+
+DUPLICATE_ROWS_REPORT_SQL = _union_sql(
+    [
+        f"SELECT '{t}' AS table_name, CAST((SELECT count(*) FROM {t}) AS BIGINT) AS row_count, "
+        f"CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS distinct_rows, "
+        f"CAST((SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS extra_copies, "
+        f"CAST((SELECT count(*) FROM (SELECT id FROM {t} WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)) AS BIGINT) AS repeated_ids, "
+        f"CAST((SELECT count(*) FROM (SELECT id FROM (SELECT DISTINCT * FROM {t}) WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)) AS BIGINT) AS conflicting_ids"
+        for t in TABLES
+    ]
+)
+
+CHECK_PRIMARY_KEY_SQL = _union_sql(
+    [
+        f"SELECT '{t}' AS table_name, 'id' AS key_columns, "
+        f"CAST((SELECT count(*) FROM {t} WHERE id IS NULL) AS BIGINT) AS null_keys, "
+        f"CAST((SELECT count(*) FROM (SELECT id FROM {t} WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)) AS BIGINT) AS duplicate_keys, "
+        f"CAST((SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM {t} WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)) AS BIGINT) AS duplicate_rows, "
+        f"CASE WHEN (SELECT count(*) FROM {t} WHERE id IS NULL) = 0 AND "
+        f"(SELECT count(*) FROM (SELECT id FROM {t} WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)) = 0 THEN 'ok' ELSE 'violated' END AS status"
+        for t in TABLES
+    ]
+)
