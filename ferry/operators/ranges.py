@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferry.catalog import col
-from ferry.operators.ranking import RANK, START, TOTAL_KEYS, WEIGHT, ntile_col, rank_rows
+from ferry.operators.ranking import RANK, START, TOTAL_KEYS, TOTAL_WEIGHT, WEIGHT, ntile_col, rank_rows
 
 RANGE_SCHEMA = T.StructType(
     [
@@ -200,3 +202,89 @@ def assign_identity(new_rows: DataFrame, high_water: int, order: list[str], key:
     ranked = rank_rows(distinct_rows(new_rows), order + [c for c in cols if c not in order], weight="_copies")
     ids = F.explode(F.sequence((F.col(START) + h + 1).cast("bigint"), (F.col(START) + F.col(WEIGHT) + h).cast("bigint")))
     return ranked.select(ids.alias(key), *[col(c) for c in cols])
+
+
+def _chunk_lookup(spark, first_keys: list[int], special: list[int]):
+    """Vectorised key -> chunk lookup over the key found at each chunk's first position.
+
+    ``first_keys[c]`` is the key holding position ``c * size``, so the chunk of a
+    key that does not straddle a boundary is the last ``c`` whose first key is
+    not above it. Returns -1 for keys in ``special`` (keys whose rows straddle
+    a boundary) and for NULL keys; those rows are placed exactly by rank.
+    """
+    firsts = spark.sparkContext.broadcast(np.asarray(first_keys, dtype="int64"))
+    specials = spark.sparkContext.broadcast(np.asarray(sorted(special), dtype="int64"))
+
+    @F.pandas_udf("int")
+    def lookup(keys: pd.Series) -> pd.Series:
+        valid = keys.notna().to_numpy()
+        kv = keys.fillna(0).astype("int64").to_numpy()
+        chunk = np.searchsorted(firsts.value, kv, side="right") - 1
+        sp = specials.value
+        if len(sp):
+            pos = np.clip(np.searchsorted(sp, kv), 0, len(sp) - 1)
+            chunk = np.where(sp[pos] == kv, -1, chunk)
+        chunk = np.where(valid, chunk, -1)
+        return pd.Series(chunk.astype("int32"))
+
+    return lookup
+
+
+def chunk_rows(df: DataFrame, size: int, key: str = "id"):
+    """Every row with ``chunk_id`` = (its position in key order) div ``size``; plus chunk sizes.
+
+    A table of at most ``size`` rows is one chunk and needs no ranking. Else
+    only ``(key, count)`` pairs are ranked, and one small collect returns the
+    key at each chunk's first position (one entry per chunk, so its size is
+    bounded by rows / size). Rows of a key inside one chunk take their chunk
+    from a vectorised binary search over those keys. Rows of the few keys that
+    straddle a boundary, and rows with a NULL key, are ranked exactly among
+    themselves; identical copies collapse first, so a heavy key never lands in
+    one task. Returns the rows and ``[(chunk_id, row_count), ...]``.
+    """
+    spark = df.sparkSession
+    cols = df.columns
+    n = df.count()
+    if n <= size:
+        return df.withColumn("chunk_id", F.lit(0)), ([(0, n)] if n else [])
+    counts = df.groupBy(col(key).alias(key)).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    ranked = rank_rows(counts, [key], weight="rows")
+    s, w = F.col(START), F.col(WEIGHT)
+    holds_boundary = F.ceil(s / size) * size <= s + w - 1
+    marks = (
+        ranked.where(holds_boundary | col(key).isNull())
+        .select(col(key).alias("k"), s.alias("s"), w.alias("w"), F.col(TOTAL_WEIGHT).alias("n"))
+        .collect()
+    )
+    total = int(marks[0]["n"])
+    chunks = -(-total // size)
+    sizes = [(c, min(size, total - c * size)) for c in range(chunks)]
+    low = np.iinfo("int64").min
+    first_keys = [low] * chunks
+    special_rows = []
+    for r in marks:
+        c0, c1 = int(r["s"]) // size, (int(r["s"]) + int(r["w"]) - 1) // size
+        for c in range(-(-int(r["s"]) // size), c1 + 1):
+            first_keys[c] = low if r["k"] is None else int(r["k"])
+        if r["k"] is None or c0 != c1:
+            special_rows.append(r)
+    special = [int(r["k"]) for r in special_rows if r["k"] is not None]
+    lookup = _chunk_lookup(spark, first_keys, special)
+    mapped = df.withColumn("chunk_id", lookup(col(key)))
+    normal = mapped.where(F.col("chunk_id") >= 0)
+    if not special_rows:
+        return normal, sizes
+    cond = col(key).isin(special) if special else F.lit(False)
+    if any(r["k"] is None for r in special_rows):
+        cond = cond | col(key).isNull()
+    # Exact positions among the straddling rows, shifted to each key's global start.
+    local = positioned_rows(df.where(cond), [key])
+    offsets, acc = [], 0
+    for r in sorted(special_rows, key=lambda r: (r["k"] is not None, r["k"] if r["k"] is not None else 0)):
+        offsets.append((r["k"], int(r["s"]) - acc))
+        acc += int(r["w"])
+    shift = spark.createDataFrame(offsets, T.StructType([T.StructField("_k", T.LongType()), T.StructField("_shift", T.LongType())]))
+    placed = local.join(F.broadcast(shift), col(key).eqNullSafe(F.col("_k"))).select(
+        *[col(c) for c in cols], F.floor((F.col("position") + F.col("_shift")) / size).cast("int").alias("chunk_id")
+    )
+    return normal.unionByName(placed), sizes

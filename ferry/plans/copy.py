@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -40,15 +41,8 @@ class CopyResult:
     checks: dict = field(default_factory=dict)
 
 
-def staged_stats(df: DataFrame, spec: TableSpec, key: str | None = None) -> dict:
-    """Counts that decide whether staged rows may be published, in one Spark job.
-
-    ``rows``; ``null_required`` rows with a NULL in a required non-text column;
-    ``misfit`` rows with text over its declared length; ``key_rows`` rows whose
-    key is NULL or shared with another row; ``duplicate_keys`` keys on more
-    than one row; ``null_keys`` rows with a NULL key; ``max_id``.
-    """
-    key = key or spec.key
+def _row_checks(df: DataFrame, spec: TableSpec, key: str) -> list:
+    """Aggregates over rows that decide publishing, named as in ``staged_stats``."""
     req = [c for c in required_columns(spec) if c in df.columns]
     bounded = [c for c in spec.columns if c.max_chars is not None and c.name in df.columns]
     null_req = F.lit(False)
@@ -57,23 +51,66 @@ def staged_stats(df: DataFrame, spec: TableSpec, key: str | None = None) -> dict
     misfit = F.lit(False)
     for c in bounded:
         misfit = misfit | F.coalesce(too_long(col(c.name), c.max_chars), F.lit(False))
-    row_stats = df.agg(
-        F.lit(1).alias("_j"),
+    return [
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count_if(null_req).cast("bigint").alias("null_required"),
         F.count_if(misfit).cast("bigint").alias("misfit"),
         F.max(col(key)).cast("bigint").alias("max_id"),
-    )
-    per_key = df.groupBy(col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    key_stats = per_key.agg(
-        F.lit(1).alias("_j"),
+    ]
+
+
+def key_check(df: DataFrame, key: str) -> dict:
+    """``key_rows`` (rows whose key is NULL or shared), ``duplicate_keys`` and ``null_keys``.
+
+    Reads only the key column; keys are counted map-side before the shuffle.
+    """
+    per_key = df.select(col(key).alias("_k")).groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
+    r = per_key.agg(
         F.coalesce(F.sum(F.when(F.col("_k").isNull() | (F.col("_n") > 1), F.col("_n"))), F.lit(0)).cast("bigint").alias("key_rows"),
         F.count_if(F.col("_k").isNotNull() & (F.col("_n") > 1)).cast("bigint").alias("duplicate_keys"),
         F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_keys"),
-    )
-    r = row_stats.join(key_stats, "_j").collect()[0].asDict()
-    r.pop("_j", None)
-    return r
+    ).collect()[0]
+    return r.asDict()
+
+
+def staged_stats(df: DataFrame, spec: TableSpec, key: str | None = None) -> dict:
+    """Counts that decide whether staged rows may be published.
+
+    ``rows``; ``null_required`` rows with a NULL in a required non-text column;
+    ``misfit`` rows with text over its declared length; ``key_rows`` rows whose
+    key is NULL or shared with another row; ``duplicate_keys`` keys on more
+    than one row; ``null_keys`` rows with a NULL key; ``max_id``.
+    """
+    key = key or spec.key
+    stats = df.agg(*_row_checks(df, spec, key)).collect()[0].asDict()
+    stats.update(key_check(df, key))
+    return stats
+
+
+def write_checked(
+    target: Target, spec: TableSpec, rows: DataFrame, slot: str | None = None, key: str | None = None, measure_bytes: bool = False
+):
+    """Write a staged segment and return it with the publishing stats.
+
+    Row counts, required-column NULLs, over-long text and the largest key are
+    observed during the write itself; only the key-uniqueness check reads the
+    staged segment again, and only its key column. ``measure_bytes`` adds the
+    size of the rows as load-ready CSV records, which costs a text rendering of
+    every value, so it is off unless a report needs it.
+    """
+    key = key or spec.key
+    obs = Observation(f"stage-{spec.name}-{uuid.uuid4().hex[:8]}")
+    metrics = _row_checks(rows, spec, key)
+    if measure_bytes:
+        rec = csv_record_col(rows)
+        metrics.append(F.coalesce(F.sum(F.octet_length(rec) + 1), F.lit(0)).cast("bigint").alias("bytes"))
+    observed_rows = rows.observe(obs, *metrics)
+    schema = target.schema(spec.name) or rows.schema
+    seg = target.write_segment(spec.name, observed_rows, slot)
+    stats = {k: (int(v) if v is not None else None) for k, v in obs.get.items()}
+    stats.setdefault("bytes", None)
+    stats.update(key_check(target.read_segment(spec.name, seg, schema), key))
+    return seg, stats
 
 
 def next_id_of(max_id) -> int:
@@ -85,20 +122,6 @@ def table_max_id(df: DataFrame, key: str = "id") -> int | None:
     return df.agg(F.max(col(key)).cast("bigint")).collect()[0][0]
 
 
-def observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    """Attach row and encoded-byte metrics that are filled in by the write."""
-    obs = Observation(name)
-    rec = csv_record_col(df)
-    return (
-        df.observe(
-            obs,
-            F.count(F.lit(1)).alias("rows"),
-            F.coalesce(F.sum(F.octet_length(rec) + 1), F.lit(0)).alias("bytes"),
-        ),
-        obs,
-    )
-
-
 def prepared_rows(source: ParquetSource, target: Target, spec: TableSpec, keep_definition: bool = True):
     """Normalised source rows and the schema they are published with.
 
@@ -129,12 +152,11 @@ def copy_table(
     t0 = time.perf_counter()
     name = spec.name
     rows, schema = prepared_rows(source, target, spec, keep_definition)
-    rows, obs = observed(rows, f"copy-{name}")
-    seg = target.write_segment(name, rows)
-    metrics = obs.get
-    result = CopyResult(name, source_rows=int(metrics.get("rows", 0)), bytes=int(metrics.get("bytes", 0)))
-    stats = staged_stats(target.read_segment(name, seg, schema), spec)
-    result.checks = stats
+    if not target.exists(name):
+        target.create(name, schema)
+        target.set_identity(name, 1)
+    seg, stats = write_checked(target, spec, target.aligned(name, rows, schema))
+    result = CopyResult(name, source_rows=stats["rows"], bytes=stats["bytes"] or 0, checks=stats)
     ok = not validate or (stats["key_rows"] == 0 and stats["null_required"] == 0 and stats["misfit"] == 0)
     if ok:
         result.next_id = next_id_of(stats["max_id"])
@@ -143,11 +165,7 @@ def copy_table(
     else:
         target.discard_segment(name, seg)
         result.status = "rejected"
-        if not target.exists(name):
-            target.create(name, schema)
-            target.set_identity(name, 1)
-        old = target.read(name)
-        agg = old.agg(F.count(F.lit(1)).cast("bigint"), F.max(col(spec.key)).cast("bigint")).collect()[0]
+        agg = target.read(name).agg(F.count(F.lit(1)).cast("bigint"), F.max(col(spec.key)).cast("bigint")).collect()[0]
         result.target_rows = int(agg[0])
         result.next_id = next_id_of(agg[1])
     result.duration_s = time.perf_counter() - t0
@@ -210,9 +228,7 @@ def reload_recreate(source: ParquetSource, target: Target, spec: TableSpec) -> D
     schema = target_schema(spec, src, extra="keep")
     target.drop(spec.name)
     target.create(spec.name, schema)
-    seg = target.write_segment(spec.name, target.aligned(spec.name, rows, schema))
-    staged = target.read_segment(spec.name, seg, schema)
-    stats = staged_stats(staged, spec)
+    seg, stats = write_checked(target, spec, target.aligned(spec.name, rows, schema))
     target.commit_segment(spec.name, seg, schema, identity_next=next_id_of(stats["max_id"]))
     if spec.key_columns and (stats["duplicate_keys"] or stats["null_keys"]):
         log.warning("%s: primary key has %d duplicate and %d NULL keys", spec.name, stats["duplicate_keys"], stats["null_keys"])

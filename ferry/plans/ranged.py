@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from ferry.catalog import TableSpec, col
 from ferry.functions.normalize import normalize, target_schema
 from ferry.operators.ranges import balanced_key_ranges, range_bounds, range_predicate
-from ferry.plans.copy import next_id_of, observed, run_parallel, staged_stats
+from ferry.plans.copy import next_id_of, run_parallel, write_checked
 from ferry.sinks.target import Target
 from ferry.sources.files import ParquetSource
 
@@ -45,15 +45,11 @@ def copy_range(source: ParquetSource, target: Target, spec: TableSpec, bound, va
     t0 = time.perf_counter()
     schema = target.schema(spec.name)
     rows = normalize(source.scan(spec).where(range_predicate(spec.key, lo, hi)), spec)
-    rows, obs = observed(target.aligned(spec.name, rows, schema), f"range-{spec.name}-{num}")
-    seg = target.write_segment(spec.name, rows, slot_name(num))
-    m = obs.get
-    n_rows, n_bytes = int(m.get("rows", 0)), int(m.get("bytes", 0))
+    seg, stats = write_checked(target, spec, target.aligned(spec.name, rows, schema), slot_name(num), measure_bytes=True)
+    n_rows, n_bytes = stats["rows"], stats["bytes"]
     status = "loaded"
-    if validate:
-        stats = staged_stats(target.read_segment(spec.name, seg, schema), spec)
-        if stats["key_rows"] or stats["null_required"] or stats["misfit"]:
-            status = "rejected"
+    if validate and (stats["key_rows"] or stats["null_required"] or stats["misfit"]):
+        status = "rejected"
     if status == "loaded":
         target.commit_segment(spec.name, seg, schema, identity_next=target.identity_next(spec.name), keep_other_slots=True)
     else:

@@ -22,7 +22,7 @@ from ferry.functions.normalize import normalize, target_schema
 from ferry.operators.checks import parent_keys, required_columns, resolved, too_long
 from ferry.operators.compare import compare_tables
 from ferry.operators.dedupe import dedupe_exact_rows, latest_per_key, merge_latest
-from ferry.plans.copy import next_id_of, run_parallel, staged_stats
+from ferry.plans.copy import next_id_of, run_parallel, write_checked
 from ferry.sinks.target import Target
 from ferry.sources.files import ParquetSource
 
@@ -43,8 +43,7 @@ def _refresh_one(source: ParquetSource, target: Target, spec: TableSpec) -> list
     schema = target.schema(spec.name) or target_schema(spec)
     rows = target.aligned(spec.name, normalize(source.scan(spec), spec), schema)
     source_rows = source.read(spec.name).count()
-    seg = target.write_segment(spec.name, rows)
-    stats = staged_stats(target.read_segment(spec.name, seg, schema), spec)
+    seg, stats = write_checked(target, spec, rows)
     violations = {
         "not_null": stats["null_required"],
         "primary_key": stats["key_rows"],

@@ -17,7 +17,7 @@ from ferry import fsutil
 from ferry.catalog import TableSpec
 from ferry.functions.normalize import normalize, target_schema
 from ferry.operators.compare import mismatched_rows
-from ferry.plans.copy import next_id_of, run_parallel, staged_stats
+from ferry.plans.copy import next_id_of, run_parallel, write_checked
 from ferry.sinks.csv_export import export_csv_chunks, timed_write
 from ferry.sinks.target import Target
 from ferry.sources.csv import scan_csv
@@ -46,8 +46,7 @@ def export_and_load(source: ParquetSource, target: Target, spec: TableSpec, stag
     target.drop(spec.name)
     target.create(spec.name, schema)
     loaded = scan_csv(source.spark, files, schema)
-    seg = target.write_segment(spec.name, loaded)
-    stats = staged_stats(target.read_segment(spec.name, seg, schema), spec)
+    seg, stats = write_checked(target, spec, loaded)
     if stats["null_required"] or stats["misfit"]:
         target.discard_segment(spec.name, seg)
         target.set_identity(spec.name, 1)

@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from ferry import fsutil
 from ferry.functions.encode import RECORD, csv_record_col, with_record
-from ferry.operators.ranges import positioned_rows
+from ferry.catalog import col
+from ferry.operators.ranges import chunk_rows
 
 # Largest table written as a single file; bigger ones should use chunked export.
 SINGLE_FILE_MAX_ROWS = 5_000_000
@@ -76,22 +77,18 @@ def export_csv_chunks(df: DataFrame, path: str, size: int, key: str = "id", line
     """Write numbered chunk files of at most ``size`` rows in key order; return the manifest.
 
     Chunk ``c`` holds rows ``c*size`` to ``c*size + size - 1`` and lands in
-    ``<path>/chunk_id=<c>/``. An empty table still gets one empty chunk file.
+    ``<path>/chunk_id=<c>/``; one task writes each chunk, rows in key order.
+    An empty table still gets one empty chunk file.
     """
     spark = df.sparkSession
     cols = df.columns
-    placed = positioned_rows(df, [key]).withColumn("chunk_id", F.floor(F.col("position") / size).cast("int"))
-    placed = placed.checkpoint(eager=True)
+    placed, sizes = chunk_rows(df, size, key)
     record = csv_record_col(placed.select(*cols))
-    # One task per chunk (a chunk is at most ``size`` rows), rows in key order inside it.
-    written = (
-        placed.select("chunk_id", "position", record.alias(RECORD))
-        .repartition("chunk_id")
-        .sortWithinPartitions("chunk_id", "position")
+    written = placed.select("chunk_id", col(key).alias("_key"), record.alias(RECORD)).repartition("chunk_id").sortWithinPartitions(
+        "chunk_id", "_key"
     )
     written.select("chunk_id", RECORD).write.mode("errorifexists").partitionBy("chunk_id").option("lineSep", line_end).text(path)
-    manifest = placed.groupBy("chunk_id").agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).collect()
-    rows = sorted((int(r["chunk_id"]), int(r["row_count"])) for r in manifest)
+    rows = sizes
     if not rows:
         fsutil.mkdirs(spark, f"{path}/chunk_id=0")
         fsutil.write_new(spark, f"{path}/chunk_id=0/part-00000-empty.txt", "")

@@ -83,3 +83,16 @@ def test_chunk_files(spark, workdir, n, files):
     back = scan_csv(spark, [r["path"] for r in manifest], df.schema) if n else None
     if back is not None:
         assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_chunks_split_a_heavy_key_and_keep_null_keys(spark, workdir):
+    # One key carries a third of the rows and straddles several chunks; two rows have no key.
+    rows = [(k, f"r{k}") for k in range(60)] + [(30, "same")] * 35 + [(None, "n1"), (None, "n2")]
+    df = spark.createDataFrame(rows, "id long, v string")
+    manifest = export_csv_chunks(df, f"{workdir}/heavy", 10).orderBy("partition_id").collect()
+    assert [r["row_count"] for r in manifest] == [10] * 9 + [7]
+    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] if r[0] is not None else 0))
+    for r in manifest:
+        back = scan_csv(spark, r["path"], df.schema).collect()
+        expect = ordered[r["offset"] : r["offset"] + 10]
+        assert sorted(map(repr, (tuple(x) for x in back))) == sorted(map(repr, expect))
