@@ -16,6 +16,7 @@ from ferry.catalog import TableSpec, col
 from ferry.functions.encode import with_record
 from ferry.functions.normalize import TIMESTAMP_TYPES
 from ferry.operators.ranking import RANK, rank_rows
+from ferry.parallel import run_parallel
 
 
 def _union(frames, spark, schema):
@@ -274,18 +275,19 @@ def identity_gaps(spark: SparkSession, tables: dict[str, DataFrame], key: str =
     each key is then equi-joined with the key ranked right after it, and a
     difference above one is a gap.
     """
-    frames = []
-    for name, df in tables.items():
+    def gaps_of(item):
+        name, df = item
         keys = df.where(col(key).isNotNull()).select(col(key).cast("bigint").alias("k")).distinct()
         ranked = rank_rows(keys, ["k"]).select("k", RANK)
         following = ranked.select((F.col(RANK) - 1).alias(RANK), F.col("k").alias("k_next"))
         gaps = ranked.join(following, RANK).where(F.col("k_next") - F.col("k") > 1)
-        frames.append(
-            gaps.select(
-                F.lit(name).alias("table_name"),
-                (F.col("k") + 1).alias("gap_start"),
-                (F.col("k_next") - 1).alias("gap_end"),
-                (F.col("k_next") - F.col("k") - 1).alias("missing"),
-            )
+        return gaps.select(
+            F.lit(name).alias("table_name"),
+            (F.col("k") + 1).alias("gap_start"),
+            (F.col("k_next") - 1).alias("gap_end"),
+            (F.col("k_next") - F.col("k") - 1).alias("missing"),
         )
+
+    # Each table's rank is materialised while its frame is built; build them concurrently.
+    frames = run_parallel(gaps_of, list(tables.items()))
     return _union(frames, spark, GAP_SCHEMA)

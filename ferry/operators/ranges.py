@@ -40,7 +40,7 @@ def balanced_key_ranges(df: DataFrame, n: int, key: str = "id") -> DataFrame:
     One row per non-empty range (``partition_num`` from 1, inclusive bounds,
     distinct keys, rows), plus a range 0 with NULL bounds when any key is NULL.
     """
-    ranked = rank_rows(key_counts(df, key), [key], weight="rows")
+    ranked = rank_rows(key_counts(df, key), [key])
     tiles = ranked.select(col(key), "rows", ntile_col(F.col(RANK), F.col(TOTAL_KEYS), n).alias("partition_num"))
     ranges = tiles.groupBy("partition_num").agg(
         F.min(col(key)).cast("bigint").alias("min_id"),

@@ -2,8 +2,10 @@
 
 ``Window.orderBy(key)`` with no partition moves every row into one task. Here
 rows are range-partitioned on the ordering columns (Spark samples split points
-for that), sorted inside each partition, and numbered locally with a running
-count in an Arrow-batched pass; the per-partition totals, one row per
+for that), sorted inside each partition, and numbered locally: by the row
+number inside the partition that ``monotonically_increasing_id`` carries in its
+low 33 bits, or, for weighted rows, with a running sum in an Arrow-batched
+pass. The per-partition totals, one row per
 partition, are turned into prefix sums and broadcast back. Split points only
 affect balance; the positions are exact. The locally numbered rows are
 checkpointed to the shared checkpoint folder so that both uses of them see the
@@ -74,11 +76,17 @@ def rank_rows(df: DataFrame, order: list[str], weight: str | None = None, partit
         .sortWithinPartitions(*[col(c) for c in order])
         .withColumn(PID, F.spark_partition_id())
     )
-    out_schema = T.StructType(
-        ordered.schema.fields
-        + [T.StructField("_local_rank", T.LongType()), T.StructField("_local_start", T.LongType())]
-    )
-    numbered = ordered.mapInPandas(_local_numbering(WEIGHT), out_schema).checkpoint(eager=True)
+    if weight is None:
+        # Unweighted: the row number inside the sorted partition is the low 33
+        # bits of monotonically_increasing_id, so no Python pass is needed.
+        local = F.monotonically_increasing_id() - F.shiftleft(F.col(PID).cast("bigint"), 33)
+        numbered = ordered.select("*", local.alias("_local_rank"), local.alias("_local_start")).checkpoint(eager=True)
+    else:
+        out_schema = T.StructType(
+            ordered.schema.fields
+            + [T.StructField("_local_rank", T.LongType()), T.StructField("_local_start", T.LongType())]
+        )
+        numbered = ordered.mapInPandas(_local_numbering(WEIGHT), out_schema).checkpoint(eager=True)
 
     totals = numbered.groupBy(PID).agg(
         F.count(F.lit(1)).cast("bigint").alias("_n"), F.sum(WEIGHT).cast("bigint").alias("_wsum")

@@ -12,7 +12,6 @@ from __future__ import annotations
 import logging
 import time
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation
@@ -23,6 +22,7 @@ from ferry.catalog import TableSpec, col
 from ferry.functions.encode import csv_record_col
 from ferry.functions.normalize import normalize, target_schema
 from ferry.operators.checks import required_columns, too_long
+from ferry.parallel import run_parallel
 from ferry.sinks.target import Segment, Target
 from ferry.sources.files import ParquetSource
 
@@ -173,15 +173,6 @@ def copy_table(
     return result
 
 
-def run_parallel(fn, items, workers: int = 8):
-    """Run ``fn`` over ``items`` from driver threads so Spark schedules the jobs together."""
-    items = list(items)
-    if not items:
-        return []
-    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
-        return list(pool.map(fn, items))
-
-
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),

@@ -47,7 +47,7 @@ def high_water(target: Target, table: str, key: str = "id"):
 def key_chunks(df: DataFrame, chunk_size: int, key: str = "id", after=None) -> list[tuple[int, int, int, int]]:
     """``(chunk_num, first_id, last_id, rows)`` for chunks of ``chunk_size`` distinct keys above ``after``."""
     keys = df if after is None else df.where(col(key) > F.lit(after))
-    ranked = rank_rows(key_counts(keys, key), [key], weight="rows")
+    ranked = rank_rows(key_counts(keys, key), [key])
     chunks = ranked.groupBy(F.floor(F.col(RANK) / chunk_size).cast("int").alias("c")).agg(
         F.min(col(key)).alias("lo"), F.max(col(key)).alias("hi"), F.sum("rows").alias("n")
     )

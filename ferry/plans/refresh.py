@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ferry import fsutil
 from ferry.catalog import FOREIGN_KEYS, PARENT_POST, ForeignKey, TableSpec, col
 from ferry.functions.normalize import normalize, target_schema
 from ferry.operators.checks import parent_keys, required_columns, resolved, too_long
 from ferry.operators.compare import compare_tables
-from ferry.operators.dedupe import dedupe_exact_rows, latest_per_key, merge_latest
+from ferry.operators.dedupe import POST_VERSION_ORDER, dedupe_exact_rows, latest_per_key, merge_latest
 from ferry.plans.copy import next_id_of, run_parallel, write_checked
 from ferry.sinks.target import Target
 from ferry.sources.files import ParquetSource
@@ -281,12 +282,64 @@ def evolve_additive(target: Target, table: str, incoming: DataFrame) -> DataFram
     return target.read(table)
 
 
-def upsert(target: Target, table: str, incoming: DataFrame, key: str = "id") -> DataFrame:
-    """Merge a batch into a keyed table so each key keeps its latest version; one commit."""
+BUCKET = "_bucket"
+BUCKET_BYTES = 1 << 30
+
+
+def bucket_count(target: Target, table: str) -> int:
+    """Buckets a keyed table is kept in: about 1 GiB each, from 1 to 4096."""
+    size = fsutil.size_bytes(target.spark, f"{target.root}/{table}")
+    return int(min(4096, max(1, -(-size // BUCKET_BYTES))))
+
+
+def _buckets_of(target: Target, table: str) -> int | None:
+    slots = [s.slot for s in target.segments(table)]
+    if slots and all(s and s.startswith(f"{BUCKET}=") for s in slots):
+        return int(target.meta(table).get("buckets") or 0) or None
+    return None
+
+
+def upsert(
+    target: Target, table: str, incoming: DataFrame, key: str = "id", buckets: int | None = None, order: tuple[str, ...] = POST_VERSION_ORDER
+) -> DataFrame:
+    """Merge a batch into a keyed table so each key keeps its latest version.
+
+    The table is kept as hash buckets of its key, each a slot of the target.
+    A batch rewrites only the buckets it touches: the current rows of those
+    buckets are merged with the batch and the buckets are replaced in one
+    commit, so readers see the table before or after the whole batch. Merging
+    the same batch again changes nothing.
+    """
     if not target.exists(table):
-        target.replace(table, latest_per_key(incoming, key))
+        n = buckets or 1
+        rows = latest_per_key(incoming, key, order)
+        target.replace_partitioned_slots(table, rows.withColumn(BUCKET, F.pmod(F.xxhash64(col(key)), F.lit(n))), BUCKET, rows.schema, drop_others=True)
+        _remember_buckets(target, table, n)
+        return target.read(table)
+    n = _buckets_of(target, table)
+    if n is None:
+        # A table written by other jobs is bucketed on its first merge.
+        n = buckets or bucket_count(target, table)
+        merged = merge_latest(target.read(table), incoming, key, order)
+        target.replace_partitioned_slots(table, merged.withColumn(BUCKET, F.pmod(F.xxhash64(col(key)), F.lit(n))), BUCKET, drop_others=True)
+        _remember_buckets(target, table, n)
         return target.read(table)
-    # The merge reads the committed segments and writes a new one, so it never reads its own output.
-    merged = merge_latest(target.read(table), incoming, key)
-    target.replace(table, merged)
+    batch = incoming.withColumn(BUCKET, F.pmod(F.xxhash64(col(key)), F.lit(n)))
+    touched = [int(r[0]) for r in batch.select(BUCKET).distinct().collect()]
+    current = _read_buckets(target, table, touched)
+    merged = merge_latest(current, batch.drop(BUCKET), key, order)
+    target.replace_partitioned_slots(table, merged.withColumn(BUCKET, F.pmod(F.xxhash64(col(key)), F.lit(n))), BUCKET)
     return target.read(table)
+
+
+def _read_buckets(target: Target, table: str, buckets: list[int]) -> DataFrame:
+    wanted = {f"{BUCKET}={b}" for b in buckets}
+    schema = target.schema(table)
+    paths = [f"{target.root}/{table}/{s.path}" for s in target.segments(table) if s.slot in wanted]
+    if not paths:
+        return target.spark.createDataFrame([], schema)
+    return target.spark.read.schema(schema).parquet(*paths)
+
+
+def _remember_buckets(target: Target, table: str, n: int) -> None:
+    target.set_meta(table, buckets=n)

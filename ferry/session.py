@@ -21,6 +21,9 @@ DEFAULTS = {
     # Publishing is done by manifest commits, not by the output committer, so
     # the faster committer that skips the job-level rename pass is safe here.
     "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
+    # Streaming state (for example every key a deduplicating stream has written)
+    # lives in RocksDB on local disk, not on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -97,14 +97,18 @@ class Target:
         return None if m is None else m.get("identity_next")
 
     # ----------------------------------------------------------------- writing
-    def _commit(self, table: str, schema: T.StructType, segments: list[Segment], identity_next, dropped=False):
+    def _commit(self, table: str, schema: T.StructType, segments: list[Segment], identity_next, dropped=False, meta=None):
         versions = self._versions(table)
         nxt = (versions[-1] + 1) if versions else 1
+        current = self.manifest(table) if versions else None
+        carried = dict(current.get("meta") or {}) if current is not None and not dropped else {}
+        carried.update(meta or {})
         body = {
             "schema": json.loads(schema.json()),
             "segments": [{"path": s.path, "slot": s.slot} for s in segments],
             "identity_next": identity_next,
             "dropped": dropped,
+            "meta": carried,
         }
         fsutil.mkdirs(self.spark, f"{self._table_dir(table)}/{LOG}")
         if not fsutil.write_new(self.spark, f"{self._table_dir(table)}/{LOG}/{nxt:010d}.json", json.dumps(body)):
@@ -189,6 +193,43 @@ class Target:
             kept = [s for s in self.segments(table) if s.slot != slot]
             return self._commit(table, schema, kept + [seg], m.get("identity_next"))
 
+    def replace_partitioned_slots(
+        self, table: str, df: DataFrame, slot_col: str, schema: T.StructType | None = None, drop_others: bool = False
+    ) -> int:
+        """Write rows split by ``slot_col`` and replace exactly those slots in one commit.
+
+        Slots the rows do not touch keep their segments, unless ``drop_others``.
+        Each value of ``slot_col`` becomes the slot ``<slot_col>=<value>``.
+        """
+        schema = schema or self.schema(table) or T.StructType([f for f in df.schema.fields if f.name != slot_col])
+        name = f"seg-{uuid.uuid4().hex}"
+        path = f"{self._table_dir(table)}/{name}"
+        if slot_col not in df.columns:
+            raise ValueError(f"rows lack the slot column {slot_col}")
+        missing = [f.name for f in schema.fields if f.name not in df.columns]
+        if missing:
+            raise ValueError(f"rows for {table} lack columns: {', '.join(missing)}")
+        rows = df.select(
+            *[col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema.fields], col(slot_col)
+        )
+        try:
+            rows.write.mode("errorifexists").partitionBy(slot_col).parquet(path)
+        except Exception:
+            fsutil.delete_own(self.spark, path)
+            raise
+        written = [n for n in fsutil.list_names(self.spark, path) if n.startswith(f"{slot_col}=")]
+        new = [Segment(f"{name}/{n}", n) for n in written]
+        touched = {seg.slot for seg in new}
+        with self._lock:
+            m = self.manifest(table)
+            kept = [s for s in self.segments(table) if s.slot not in touched] if m is not None and not drop_others else []
+            ident = m.get("identity_next") if m is not None else None
+            return self._commit(table, schema, kept + new, ident)
+
+    def compact(self, table: str) -> int:
+        """Rewrite all segments of a table into one, so later reads list fewer files."""
+        return self.replace(table, self.read(table))
+
     def evolve(self, table: str, schema: T.StructType) -> int:
         """Change the definition without touching data: added columns read as NULL."""
         m = self.manifest(table)
@@ -206,6 +247,18 @@ class Target:
             m = self.manifest(table)
             return self._commit(table, T.StructType.fromJson(m["schema"]), self.segments(table), int(next_id))
 
+    def meta(self, table: str) -> dict:
+        m = self.manifest(table)
+        return dict(m.get("meta") or {}) if m is not None else {}
+
+    def set_meta(self, table: str, **values) -> int:
+        """Record table properties (such as a bucket count) with the next version."""
+        with self._lock:
+            m = self.manifest(table)
+            if m is None:
+                raise ValueError(f"target table {table!r} does not exist")
+            return self._commit(table, T.StructType.fromJson(m["schema"]), self.segments(table), m.get("identity_next"), meta=values)
+
     def drop(self, table: str) -> None:
         """Remove the table from the target (its definition and rows)."""
         with self._lock:

@@ -24,6 +24,7 @@ class ParquetSource:
         self.spark = spark
         self.root = root.rstrip("/")
         self._schemas: dict[str, T.StructType] = {}
+        self._specs: dict[str, TableSpec] | None = None
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
@@ -42,7 +43,10 @@ class ParquetSource:
         return self.spark.read.schema(self.file_schema(table)).parquet(self.path(table))
 
     def specs(self) -> dict[str, TableSpec]:
-        return load_specs(self.read(DESCRIPTORS))
+        """Table specs from the descriptor table, read once per source."""
+        if self._specs is None:
+            self._specs = load_specs(self.read(DESCRIPTORS))
+        return self._specs
 
     def read_schema(self, spec: TableSpec, extra: str = "drop") -> T.StructType:
         """Explicit read schema: described columns in ordinal order, file types.

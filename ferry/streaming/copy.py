@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 from ferry import fsutil
 from ferry.catalog import TableSpec, col
 from ferry.functions.normalize import normalize, target_schema
-from ferry.operators.dedupe import POST_VERSION_ORDER, latest_per_key, merge_latest
+from ferry.operators.dedupe import POST_VERSION_ORDER
+from ferry.plans.refresh import upsert
 from ferry.sinks.target import Target
 
 
@@ -86,15 +87,14 @@ def stream_upsert(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> DataFrame:
-    """Merge each batch by key so only the latest version survives; replays change nothing."""
+    """Merge each batch by key so only the latest version survives; replays change nothing.
+
+    Each batch rewrites only the key buckets it touches (see ``ferry.plans.refresh.upsert``).
+    """
     stream = file_stream(spark, path, schema, max_files_per_trigger)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        if target.exists(table):
-            merged = merge_latest(target.read(table), batch, key, order)
-        else:
-            merged = latest_per_key(batch, key, order)
-        target.replace(table, merged)
+        upsert(target, table, batch, key, order=order)
 
     _run(stream.writeStream.foreachBatch(commit), checkpoint, available_now)
     return target.read(table)

@@ -128,3 +128,22 @@ def test_streams_survive_restarts_without_doubles(spark, workdir):
     dd = Target(spark, f"{workdir}/d")
     got = streams.stream_dedupe(spark, f"{landing}/*", spark.createDataFrame([], schema).schema, "votes", dd, f"{workdir}/ck2")
     assert got.count() == 40 and got.select("id").distinct().count() == 40
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark, workdir):
+    t0, t1, t2 = dt.datetime(2011, 1, 1), dt.datetime(2012, 1, 1), dt.datetime(2013, 1, 1)
+    schema = "id long, last_activity_date timestamp_ntz, last_edit_date timestamp_ntz, score int, body string"
+    base = spark.createDataFrame([(i, t0, None, 0, f"v0-{i}") for i in range(200)], schema)
+    tgt = Target(spark, f"{workdir}/u")
+    refresh.upsert(tgt, "posts", base, buckets=8)
+    before = {s.slot: s.path for s in tgt.segments("posts")}
+    assert len(before) == 8
+    batch = spark.createDataFrame([(3, t2, None, 1, "new"), (3, t1, None, 5, "older"), (500, t1, None, 0, "added"), (7, dt.datetime(2000, 1, 1), None, 9, "stale")], schema)
+    out = refresh.upsert(tgt, "posts", batch)
+    got = {r["id"]: r["body"] for r in out.collect()}
+    assert len(got) == 201 and got[3] == "new" and got[500] == "added" and got[7] == "v0-7"
+    after = {s.slot: s.path for s in tgt.segments("posts")}
+    changed = {k for k in after if after[k] != before.get(k)}
+    assert 1 <= len(changed) <= 3
+    again = refresh.upsert(tgt, "posts", batch)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
