@@ -215,6 +215,17 @@ def identity_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.identity_gaps(spark, source_tables.present(src))
 
 
+def late_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows dated before a row with a smaller key, per table: what a copy by time would miss."""
+    src = _source(spark, source_dir)
+    return profile.late_rows_report(spark, source_tables.present(src))
+
+
+def duplicate_link_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Post links recorded twice under different ids."""
+    return profile.duplicate_link_pairs(_source(spark, source_dir).read("post_links"))
+
+
 def duplicate_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _source(spark, source_dir)
     return compare.duplicate_rows_report(spark, source_tables.present(src))
@@ -610,3 +621,20 @@ CHECK_PRIMARY_KEY_SQL = _union_sql(
         for t in TABLES
     ]
 )
+
+LATE_ROWS_REPORT_SQL = _union_sql(
+    [
+        f"SELECT '{t}' AS table_name, CAST((SELECT count(*) FROM {t}) AS BIGINT) AS rows, "
+        f"CAST(coalesce(sum(CASE WHEN ts < before THEN 1 ELSE 0 END), 0) AS BIGINT) AS late_rows, "
+        f"CAST(max(CASE WHEN ts < before THEN (epoch_us(before) - epoch_us(ts)) // 1000000 END) AS BIGINT) AS max_lag_seconds "
+        f"FROM (SELECT {c} AS ts, max({c}) OVER (ORDER BY id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before "
+        f"FROM {t} WHERE id IS NOT NULL AND {c} IS NOT NULL)"
+        for t, c in profile.TIME_COLUMNS.items()
+    ]
+)
+
+DUPLICATE_LINK_PAIRS_SQL = """
+SELECT CAST(post_id AS BIGINT) AS post_id, CAST(related_post_id AS BIGINT) AS related_post_id, CAST(link_type_id AS BIGINT) AS link_type_id,
+       CAST(count(*) AS BIGINT) AS links, CAST(count(DISTINCT id) AS BIGINT) AS ids
+FROM post_links GROUP BY post_id, related_post_id, link_type_id HAVING count(DISTINCT id) > 1
+"""

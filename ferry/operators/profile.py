@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from ferry.catalog import TableSpec, col
 from ferry.functions.encode import with_record
@@ -291,3 +292,118 @@ def identity_gaps(spark: SparkSession, tables: dict[str, DataFrame], key: str =
     # Each table's rank is materialised while its frame is built; build them concurrently.
     frames = run_parallel(gaps_of, list(tables.items()))
     return _union(frames, spark, GAP_SCHEMA)
+
+
+# Time column of each table, used to find rows dated before rows with smaller keys.
+TIME_COLUMNS = {
+    "users": "creation_date",
+    "posts": "creation_date",
+    "comments": "creation_date",
+    "votes": "creation_date",
+    "badges": "date",
+    "post_links": "creation_date",
+}
+
+LATE_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("late_rows", T.LongType()),
+        T.StructField("max_lag_seconds", T.LongType()),
+    ]
+)
+
+
+def _prefix_max_pass(key: str):
+    def run(batches):
+        import pandas as pd
+
+        carry = None
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            # Max time of each key in this batch, then the max over all strictly smaller keys.
+            per_key = pdf.groupby(key, sort=True)["_t"].max()
+            before = per_key.cummax().shift(1)
+            if carry is not None:
+                before = before.fillna(carry).clip(lower=carry)
+            pdf["_local_before"] = pdf[key].map(before).astype("float64")
+            top = per_key.max()
+            carry = top if carry is None else max(carry, top)
+            yield pdf
+
+    return run
+
+
+def late_rows(df: DataFrame, key: str, time_col: str, partitions: int | None = None) -> DataFrame:
+    """Rows dated before some row with a smaller key, with the size of the lag.
+
+    A copy that resumes from a time high-water mark would miss exactly these
+    rows. Rows are first reduced to distinct ``(key, time)`` pairs with counts,
+    range-partitioned by key and sorted; one Arrow-batched pass keeps a running
+    maximum per partition, and the maximum of all earlier partitions (one row
+    per partition) is broadcast back. Returns ``(key, time, copies, lag_seconds)``.
+    """
+    spark = df.sparkSession
+    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    pairs = (
+        df.where(col(key).isNotNull() & col(time_col).isNotNull())
+        .groupBy(col(key).alias(key), col(time_col).cast("timestamp_ntz").alias("_ts"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("_copies"))
+        # Microseconds since the epoch of the wall-clock value; no time zone is involved.
+        .withColumn("_t", F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `_ts`)").cast("double"))
+    )
+    ordered = pairs.repartitionByRange(n, col(key)).sortWithinPartitions(col(key), "_t").withColumn("_pid", F.spark_partition_id())
+    schema = T.StructType(ordered.schema.fields + [T.StructField("_local_before", T.DoubleType())])
+    passed = ordered.mapInPandas(_prefix_max_pass(key), schema).checkpoint(eager=True)
+    tops = passed.groupBy("_pid").agg(F.max("_t").alias("_top"))
+    earlier = tops.select("_pid", F.max("_top").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"))
+    joined = passed.join(F.broadcast(earlier), "_pid")
+    before = F.greatest(F.col("_local_before"), F.col("_earlier"))
+    return joined.where(before.isNotNull() & (F.col("_t") < before)).select(
+        col(key),
+        F.col("_ts").alias(time_col),
+        F.col("_copies").alias("copies"),
+        F.floor((before - F.col("_t")) / 1_000_000).cast("bigint").alias("lag_seconds"),
+    )
+
+
+def late_rows_report(spark: SparkSession, tables: dict[str, DataFrame], time_columns: dict[str, str] = TIME_COLUMNS, key: str = "id") -> DataFrame:
+    """Per table: rows, rows dated before a row with a smaller key, and the largest lag."""
+
+    def one(item):
+        name, df = item
+        late = late_rows(df, key, time_columns[name])
+        total = df.agg(F.lit(1).alias("_j"), F.count(F.lit(1)).cast("bigint").alias("rows"))
+        stats = late.agg(
+            F.lit(1).alias("_j"),
+            F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("late_rows"),
+            F.max("lag_seconds").cast("bigint").alias("max_lag_seconds"),
+        )
+        return total.join(stats, "_j").select(F.lit(name).alias("table_name"), "rows", "late_rows", "max_lag_seconds")
+
+    present = [(n, df) for n, df in tables.items() if n in time_columns and time_columns[n] in df.columns]
+    return _union(run_parallel(one, present), spark, LATE_SCHEMA)
+
+
+LINK_PAIRS_SCHEMA = T.StructType(
+    [
+        T.StructField("post_id", T.LongType()),
+        T.StructField("related_post_id", T.LongType()),
+        T.StructField("link_type_id", T.LongType()),
+        T.StructField("links", T.LongType()),
+        T.StructField("ids", T.LongType()),
+    ]
+)
+
+
+def duplicate_link_pairs(post_links: DataFrame) -> DataFrame:
+    """Links between the same two posts, of the same type, recorded under more than one id."""
+    return (
+        post_links.groupBy("post_id", "related_post_id", "link_type_id")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("links"), F.count_distinct("id").cast("bigint").alias("ids"))
+        .where(F.col("ids") > 1)
+        .select(
+            F.col("post_id").cast("bigint"), F.col("related_post_id").cast("bigint"), F.col("link_type_id").cast("bigint"), "links", "ids"
+        )
+    )

@@ -43,6 +43,8 @@ PAIRS = {
     "encode_text_rows": jobs.ENCODE_TEXT_ROWS_SQL,
     "check_primary_key": jobs.CHECK_PRIMARY_KEY_SQL,
     "check_foreign_keys": jobs.CHECK_FOREIGN_KEYS_SQL,
+    "late_rows_report": jobs.LATE_ROWS_REPORT_SQL,
+    "duplicate_link_pairs": jobs.DUPLICATE_LINK_PAIRS_SQL,
 }
 
 
