@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ferry import fsutil
 from ferry.catalog import TableSpec
 from ferry.functions.normalize import normalize, target_schema
-from ferry.operators.compare import mismatched_rows
+from ferry.operators.compare import side_counts
 from ferry.plans.copy import next_id_of, run_parallel, write_checked
 from ferry.sinks.csv_export import export_csv_chunks, timed_write
 from ferry.sinks.target import Target
@@ -80,13 +80,17 @@ ROUND_TRIP_SCHEMA = T.StructType(
 
 
 def round_trip(spark: SparkSession, source: ParquetSource, spec: TableSpec, staging: str) -> tuple:
+    """Write one table as CSV, read it back, and compare the row multisets in one shuffle."""
     rows = normalize(source.scan(spec), spec)
     path = f"{staging}/{spec.name}"
     written, _, _ = timed_write(rows, path)
     back = scan_csv(spark, path, spec.schema())
-    stats = back.agg(F.count(F.lit(1)).cast("bigint").alias("n")).collect()[0]
-    mism = mismatched_rows(rows, back, spec.column_names).collect()[0][0]
-    return (spec.name, written, int(stats["n"]), int(mism), int(mism) == 0 and written == int(stats["n"]))
+    c = side_counts(rows, back, spec.column_names).agg(
+        F.coalesce(F.sum("t"), F.lit(0)).cast("bigint").alias("read"),
+        F.coalesce(F.sum(F.abs(F.col("s") - F.col("t"))), F.lit(0)).cast("bigint").alias("mismatched"),
+    ).collect()[0]
+    read, mism = int(c["read"]), int(c["mismatched"])
+    return (spec.name, written, read, mism, mism == 0 and written == read)
 
 
 def csv_round_trip_check(source: ParquetSource, specs: dict[str, TableSpec], staging: str | None = None) -> DataFrame:

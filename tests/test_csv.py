@@ -96,3 +96,21 @@ def test_chunks_split_a_heavy_key_and_keep_null_keys(spark, workdir):
         back = scan_csv(spark, r["path"], df.schema).collect()
         expect = ordered[r["offset"] : r["offset"] + 10]
         assert sorted(map(repr, (tuple(x) for x in back))) == sorted(map(repr, expect))
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+TEXT = st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\x00"), max_size=30)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.one_of(st.none(), TEXT), min_size=1, max_size=25))
+def test_any_text_round_trips(spark, workdir, values):
+    import uuid
+
+    rows = [(i, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "id long, t string")
+    path = export_csv(df, f"{workdir}/{uuid.uuid4().hex}")
+    back = sorted(tuple(r) for r in scan_csv(spark, path, df.schema).collect())
+    assert back == sorted((i, v if v else None) for i, v in rows)

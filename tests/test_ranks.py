@@ -113,3 +113,24 @@ def test_approx_ranges_cover_every_row(spark):
     n = len(keys)
     for r in got:
         assert abs(r["row_count"] - n / 4) <= 2 * 0.01 * n + 301 + math.ceil(n * 0.01)
+
+
+def test_range_reads_push_filters_and_prune_columns(spark, small_dir):
+    from ferry import jobs
+
+    plan = jobs.scan_key_ranges(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("GreaterThanOrEqual(id,") == 4 and plan.count("LessThanOrEqual(id,") == 4
+    scan = jobs.scan_table(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "content_license" not in scan
+
+
+def test_direct_copy_plan_has_no_python(spark, small_dir):
+    from ferry.functions.normalize import normalize
+    from ferry.sources.files import ParquetSource
+
+    src = ParquetSource(spark, small_dir)
+    spec = src.specs()["posts"]
+    plan = normalize(src.scan(spec), spec)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan
+    # Whole-stage code generation marks its operators with "*(n)".
+    assert "*(" in plan
