@@ -187,8 +187,39 @@ def positioned_rows(df: DataFrame, order: list[str], offset: int = 0, limit: int
 
 
 def scan_page(df: DataFrame, offset: int, limit: int | None, key: str = "id") -> DataFrame:
-    """One page in key order: ``limit`` rows after skipping ``offset``; all rows without a limit."""
-    return positioned_rows(df, [key], offset if limit is not None else 0, limit)
+    """One page in key order: ``limit`` rows after skipping ``offset``; all rows without a limit.
+
+    With a limit, only ``(key, count)`` pairs are ranked over the whole table.
+    The keys whose rows overlap the page are at most ``limit`` (one small
+    collect); only their rows are read again, ranked among themselves and
+    shifted to their global positions.
+    """
+    if limit is None:
+        return positioned_rows(df, [key])
+    lo_pos, hi_pos = int(offset), int(offset) + int(limit)
+    cols = df.columns
+    counts = df.groupBy(col(key).alias(key)).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    ranked = rank_rows(counts, [key], weight="rows")
+    hits = ranked.where((F.col(START) < hi_pos) & (F.col(START) + F.col(WEIGHT) > lo_pos)).select(
+        col(key).alias("_k"), F.col(START).alias("_s"), F.col(WEIGHT).alias("_w")
+    ).collect()
+    if not hits:
+        return df.limit(0).select(F.lit(0).cast("bigint").alias("position"), *[col(c) for c in cols])
+    keys = [r["_k"] for r in hits if r["_k"] is not None]
+    cond = col(key).isin(keys) if keys else F.lit(False)
+    if any(r["_k"] is None for r in hits):
+        cond = cond | col(key).isNull()
+    local = positioned_rows(df.where(cond), [key])
+    offsets, acc = [], 0
+    for r in sorted(hits, key=lambda r: (r["_k"] is not None, r["_k"] if r["_k"] is not None else 0)):
+        offsets.append((r["_k"], int(r["_s"]) - acc))
+        acc += int(r["_w"])
+    schema = T.StructType([T.StructField("_k", df.schema[key].dataType), T.StructField("_shift", T.LongType())])
+    shift = df.sparkSession.createDataFrame(offsets, schema)
+    placed = local.join(F.broadcast(shift), col(key).eqNullSafe(F.col("_k"))).select(
+        (F.col("position") + F.col("_shift")).alias("position"), *[col(c) for c in cols]
+    )
+    return placed.where((F.col("position") >= lo_pos) & (F.col("position") < hi_pos))
 
 
 def assign_identity(new_rows: DataFrame, high_water: int, order: list[str], key: str = "id") -> DataFrame:

@@ -134,3 +134,14 @@ def test_direct_copy_plan_has_no_python(spark, small_dir):
     assert "Python" not in plan
     # Whole-stage code generation marks its operators with "*(n)".
     assert "*(" in plan
+
+
+@pytest.mark.parametrize("offset,limit", [(0, 3), (2, 10), (9, 30), (40, 100)])
+def test_page_with_heavy_and_null_keys(spark, offset, limit):
+    # Key 4 is repeated so it spans the page edges; NULL keys sort first.
+    rows = [(None, "n")] * 2 + [(k, f"v{k}") for k in range(1, 12)] + [(4, "v4")] * 20
+    df = spark.createDataFrame(rows, "id long, v string")
+    got = [(r["position"], r["id"], r["v"]) for r in ranges.scan_page(df, offset, limit).orderBy("position").collect()]
+    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0))
+    expected = [(i, k, v) for i, (k, v) in enumerate(ordered) if offset <= i < offset + limit]
+    assert got == expected
