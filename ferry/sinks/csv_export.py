@@ -83,7 +83,7 @@ def export_csv_chunks(df: DataFrame, path: str, size: int, key: str = "id", line
     spark = df.sparkSession
     cols = df.columns
     placed, sizes = chunk_rows(df, size, key)
-    record = csv_record_col(placed.select(*cols))
+    record = csv_record_col(placed.select(*[col(c) for c in cols]))
     written = placed.select("chunk_id", col(key).alias("_key"), record.alias(RECORD)).repartition("chunk_id").sortWithinPartitions(
         "chunk_id", "_key"
     )
