@@ -23,7 +23,7 @@ from ferry.functions.encode import csv_record_col
 from ferry.functions.normalize import normalize, target_schema
 from ferry.operators.checks import required_columns, too_long
 from ferry.parallel import run_parallel
-from ferry.sinks.target import Segment, Target
+from ferry.sinks.target import Target
 from ferry.sources.files import ParquetSource
 
 log = logging.getLogger("ferry.copy")
@@ -42,7 +42,7 @@ class CopyResult:
 
 
 def _row_checks(df: DataFrame, spec: TableSpec, key: str) -> list:
-    """Aggregates over rows that decide publishing, named as in ``staged_stats``."""
+    """Aggregates over rows that decide publishing: rows, required-column NULLs, over-long text, highest key."""
     req = [c for c in required_columns(spec) if c in df.columns]
     bounded = [c for c in spec.columns if c.max_chars is not None and c.name in df.columns]
     null_req = F.lit(False)
@@ -73,20 +73,6 @@ def key_check(df: DataFrame, key: str) -> dict:
     return r.asDict()
 
 
-def staged_stats(df: DataFrame, spec: TableSpec, key: str | None = None) -> dict:
-    """Counts that decide whether staged rows may be published.
-
-    ``rows``; ``null_required`` rows with a NULL in a required non-text column;
-    ``misfit`` rows with text over its declared length; ``key_rows`` rows whose
-    key is NULL or shared with another row; ``duplicate_keys`` keys on more
-    than one row; ``null_keys`` rows with a NULL key; ``max_id``.
-    """
-    key = key or spec.key
-    stats = df.agg(*_row_checks(df, spec, key)).collect()[0].asDict()
-    stats.update(key_check(df, key))
-    return stats
-
-
 def write_checked(
     target: Target, spec: TableSpec, rows: DataFrame, slot: str | None = None, key: str | None = None, measure_bytes: bool = False
 ):
@@ -118,10 +104,6 @@ def next_id_of(max_id) -> int:
     return max(int(max_id or 0), 0) + 1
 
 
-def table_max_id(df: DataFrame, key: str = "id") -> int | None:
-    return df.agg(F.max(col(key)).cast("bigint")).collect()[0][0]
-
-
 def prepared_rows(source: ParquetSource, target: Target, spec: TableSpec, keep_definition: bool = True):
     """Normalised source rows and the schema they are published with.
 
@@ -236,11 +218,3 @@ def load_atomic(target: Target, table: str, rows: DataFrame, schema: T.StructTyp
     """Replace a table's content in one commit; a failed write leaves the old content."""
     target.replace(table, rows, schema=schema)
     return target.read(table)
-
-
-def normalized_rows(source: ParquetSource, spec: TableSpec) -> DataFrame:
-    return normalize(source.scan(spec), spec)
-
-
-def segment_of(target: Target, table: str, slot: str) -> list[Segment]:
-    return [s for s in target.segments(table) if s.slot == slot]

@@ -49,3 +49,19 @@ def test_foreign_keys_null_passes_and_hot_keys(spark):
     assert orphans == [(12, 3, 1), (13, 3, 1)]
     hot = [(r["rank"], r["parent_value"], r["child_rows"]) for r in checks.fk_hot_keys(spark, {"c": child, "p": parent}, 1, edge).collect()]
     assert hot == [(1, 1, 3)]
+
+
+def test_offending_rows_and_compaction(spark, workdir):
+    from ferry.sinks.target import Target
+
+    df = spark.createDataFrame(DATA, "id long, part int, name string, n int")
+    spec = _spec()["t"]
+    assert sorted(r["id"] for r in checks.null_required_rows(df, spec).collect() if r["id"] is not None) == [2]
+    assert checks.null_required_rows(df, spec).count() == 2
+    assert [r["name"] for r in checks.misfit_rows(df, spec).collect()] == [" abcd"]
+    t = Target(spark, f"{workdir}/c")
+    t.replace("t", df)
+    t.append("t", df)
+    assert len(t.segments("t")) == 2
+    t.compact("t")
+    assert len(t.segments("t")) == 1 and t.read("t").count() == 2 * len(DATA)

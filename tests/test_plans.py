@@ -2,7 +2,6 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from ferry import fsutil
 from ferry.operators.dedupe import latest_per_key, merge_latest
 from ferry.plans import copy, keyset, ranged, refresh, staged
 from ferry.sinks.target import Target
