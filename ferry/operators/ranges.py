@@ -2,7 +2,8 @@
 
 Repeated keys are first collapsed map-side into one row with a count, so the
 range-partitioned ranking never holds more than one row per key, however many
-copies a key has. Only range bounds (one row per range) ever reach the driver.
+copies a key has. Only bounded lists reach the Spark driver: one row per range,
+one key per chunk, or the keys of one page.
 """
 
 from __future__ import annotations

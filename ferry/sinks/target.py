@@ -13,6 +13,10 @@ its manifest is created, which is one atomic file rename. A reader therefore
 sees the old version or the new one, never a partial write, and a failed write
 leaves the previous version untouched. Replacing a slot swaps one range's
 segments without rewriting the others; appending adds a segment.
+
+Commits assume one writer per table at a time (a lock serialises writers
+inside one process). Across processes, two writers racing for the same version
+are told apart only where creating the manifest file is atomic, as on HDFS.
 """
 
 from __future__ import annotations
