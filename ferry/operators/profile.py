@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from ferry import fsutil
 from ferry.catalog import TableSpec, col
 from ferry.functions.encode import with_record
 from ferry.functions.normalize import TIMESTAMP_TYPES
@@ -355,6 +356,7 @@ def late_rows(df: DataFrame, key: str, time_col: str, partitions: int | None = N
     )
     ordered = pairs.repartitionByRange(n, col(key)).sortWithinPartitions(col(key), "_t").withColumn("_pid", F.spark_partition_id())
     schema = T.StructType(ordered.schema.fields + [T.StructField("_local_before", T.DoubleType())])
+    fsutil.checkpoint_root(df.sparkSession)
     passed = ordered.mapInPandas(_prefix_max_pass(key), schema).checkpoint(eager=True)
     tops = passed.groupBy("_pid").agg(F.max("_t").alias("_top"))
     earlier = tops.select("_pid", F.max("_top").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"))

@@ -187,6 +187,7 @@ def quarantine_rows(
     """Split rows into clean (published normalised) and quarantined (with reasons); return the latter."""
     labelled = quarantine_reasons(rows, spec, parents)
     if target is not None:
+        fsutil.checkpoint_root(labelled.sparkSession)
         labelled = labelled.checkpoint(eager=True)
         clean = labelled.where(F.size("reasons") == 0).drop("reasons")
         target.replace(spec.name, normalize(clean, spec), schema=target_schema(spec))
@@ -215,6 +216,7 @@ def cascade_orphans(
     that pass the final parent key sets; removed rows are written apart with
     their table name when a target is given.
     """
+    fsutil.checkpoint_root(spark)
     by_child: dict[str, list[ForeignKey]] = {}
     for fk in edges:
         if fk.child in tables and fk.column in tables[fk.child].columns:
