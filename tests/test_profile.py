@@ -32,3 +32,24 @@ def test_late_rows_match_brute_force(spark):
     df = spark.createDataFrame(rows, "id long, creation_date timestamp_ntz")
     got = {(r["id"], r["creation_date"]): (r["copies"], r["lag_seconds"]) for r in late_rows(df, "id", "creation_date", partitions=5).collect()}
     assert got == brute_force(rows)
+
+
+def test_late_rows_and_weighted_ranks_across_arrow_batches(spark):
+    from ferry.operators import ranges
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rnd = random.Random(11)
+        base = dt.datetime(2011, 5, 1)
+        rows = []
+        for k in range(120):
+            t = base + dt.timedelta(minutes=k) - (dt.timedelta(days=3) if rnd.random() < 0.1 else dt.timedelta(0))
+            rows += [(k, t + dt.timedelta(seconds=j)) for j in range(rnd.randint(1, 4))]
+        df = spark.createDataFrame(rows, "id long, creation_date timestamp_ntz")
+        got = {(r["id"], r["creation_date"]): (r["copies"], r["lag_seconds"]) for r in late_rows(df, "id", "creation_date", partitions=3).collect()}
+        assert got == brute_force(rows)
+        chunks = [(r["chunk_id"], r["row_count"]) for r in ranges.assign_chunks(df, 25).collect()]
+        n = len(rows)
+        assert chunks == [(c, min(25, n - 25 * c)) for c in range(-(-n // 25))]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
