@@ -146,3 +146,27 @@ def test_bucketed_upsert_rewrites_only_touched_buckets(spark, workdir):
     assert 1 <= len(changed) <= 3
     again = refresh.upsert(tgt, "posts", batch)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
+
+
+def test_stream_state_survives_restarts(spark, workdir):
+    schema_str = "id long, last_activity_date timestamp_ntz, last_edit_date timestamp_ntz, score int, body string"
+    schema = spark.createDataFrame([], schema_str).schema
+    t0, t1 = dt.datetime(2012, 1, 1), dt.datetime(2013, 1, 1)
+    landing = f"{workdir}/posts"
+    spark.createDataFrame([(1, t0, None, 0, "a"), (2, t1, None, 0, "b")], schema).write.parquet(f"{landing}/f0")
+    tgt = Target(spark, f"{workdir}/t")
+    streams.stream_dedupe(spark, f"{landing}/*", schema, "dedup", tgt, f"{workdir}/ck-d")
+    streams.stream_upsert(spark, f"{landing}/*", schema, "latest", tgt, f"{workdir}/ck-u")
+    streams.stream_row_counts(spark, {"posts": (f"{landing}/*", schema)}, tgt, f"{workdir}/ck-c")
+    # After a restart: a late copy of id 1, a newer version of id 1, an older version of id 2, and a new id.
+    spark.createDataFrame([(1, t0, None, 0, "a"), (1, t1, None, 0, "a2"), (2, t0, None, 9, "old"), (3, t0, None, 0, "c")], schema).write.parquet(
+        f"{landing}/f1"
+    )
+    dedup = streams.stream_dedupe(spark, f"{landing}/*", schema, "dedup", tgt, f"{workdir}/ck-d")
+    assert sorted(r["id"] for r in dedup.collect()) == [1, 2, 3]
+    latest = streams.stream_upsert(spark, f"{landing}/*", schema, "latest", tgt, f"{workdir}/ck-u")
+    assert sorted((r["id"], r["body"]) for r in latest.collect()) == [(1, "a2"), (2, "b"), (3, "c")]
+    counts = streams.stream_row_counts(spark, {"posts": (f"{landing}/*", schema)}, tgt, f"{workdir}/ck-c").collect()
+    assert [(r["rows_seen"], r["max_id"]) for r in counts] == [(6, 3)]
+    again = streams.stream_row_counts(spark, {"posts": (f"{landing}/*", schema)}, tgt, f"{workdir}/ck-c").collect()
+    assert [(r["rows_seen"], r["max_id"]) for r in again] == [(6, 3)]
