@@ -134,9 +134,6 @@ def copy_table(
     t0 = time.perf_counter()
     name = spec.name
     rows, schema = prepared_rows(source, target, spec, keep_definition)
-    if not target.exists(name):
-        target.create(name, schema)
-        target.set_identity(name, 1)
     seg, stats = write_checked(target, spec, target.aligned(name, rows, schema))
     result = CopyResult(name, source_rows=stats["rows"], bytes=stats["bytes"] or 0, checks=stats)
     ok = not validate or (stats["key_rows"] == 0 and stats["null_required"] == 0 and stats["misfit"] == 0)
@@ -147,6 +144,10 @@ def copy_table(
     else:
         target.discard_segment(name, seg)
         result.status = "rejected"
+        if not target.exists(name):
+            # A first load that is rejected still leaves an empty table with its definition.
+            target.create(name, schema)
+            target.set_identity(name, 1)
         agg = target.read(name).agg(F.count(F.lit(1)).cast("bigint"), F.max(col(spec.key)).cast("bigint")).collect()[0]
         result.target_rows = int(agg[0])
         result.next_id = next_id_of(agg[1])
