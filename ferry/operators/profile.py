@@ -94,33 +94,56 @@ CARD_SCHEMA = T.StructType(
 )
 
 
+def distinct_sketch(c, dtype: T.DataType, lg_k: int = 14):
+    """Estimated distinct non-NULL values of one column from a DataSketches HLL sketch.
+
+    The sketch takes integers, strings and binaries; other types are compared
+    through an exact cast (small integers and booleans to int, the rest to text).
+    """
+    if isinstance(dtype, (T.StringType, T.LongType, T.IntegerType, T.BinaryType)):
+        value = c
+    elif isinstance(dtype, (T.ShortType, T.ByteType, T.BooleanType)):
+        value = c.cast("int")
+    else:
+        value = c.cast("string")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k))
+
+
 def approx_column_cardinality(
-    spark: SparkSession, specs: dict[str, TableSpec], tables: dict[str, DataFrame], rsd: float = 0.02, exact_below: int = 1000
+    spark: SparkSession, specs: dict[str, TableSpec], tables: dict[str, DataFrame], lg_k: int = 14, exact_below: int = 1000
 ) -> DataFrame:
     """Distinct-value estimates for every described column, exact when small.
 
-    One pass per table computes a HyperLogLog++ sketch for every column. The
+    One pass per table computes a DataSketches HLL sketch (2^14 registers,
+    under 1% relative standard error) for every column, each a compact binary
+    aggregation buffer that partial aggregation merges map-side. The
     few columns whose estimate is near or under ``exact_below`` are counted
-    exactly in a second, cheap pass: they have few values, so the map-side
-    partial aggregation leaves at most that many rows per task.
+    exactly in a second pass, as the size of their set of values: the sketch
+    bounds that set, so no task holds more than about ``exact_below`` values
+    per column. Tables run concurrently.
     """
     declared = spark.createDataFrame([(s.name, c.name) for s in specs.values() for c in s.columns], T.StructType(CARD_SCHEMA.fields[:2]))
-    rows = []
-    for name, spec in specs.items():
-        if name not in tables:
-            continue
+
+    def one(item):
+        name, spec = item
         df = tables[name]
         cols = [c.name for c in spec.columns if c.name in df.columns]
         if not cols:
-            continue
-        est = df.agg(*[F.approx_count_distinct(col(c), rsd).alias(f"a{i}") for i, c in enumerate(cols)]).collect()[0]
+            return []
+        types = {f.name: f.dataType for f in df.schema.fields}
+        est = df.agg(*[distinct_sketch(col(c), types[c], lg_k).alias(f"a{i}") for i, c in enumerate(cols)]).collect()[0]
         estimates = {c: float(est[f"a{i}"]) for i, c in enumerate(cols)}
-        small = [c for c in cols if estimates[c] <= exact_below * (1 + 4 * rsd)]
+        # With 2^14 registers the relative standard error is under 1%, so 10% headroom is ample.
+        small = [c for c in cols if estimates[c] <= exact_below * 1.1]
         if small:
-            exact = df.agg(*[F.count_distinct(col(c)).alias(f"e{i}") for i, c in enumerate(small)]).collect()[0]
+            # These columns hold about exact_below values or fewer, so each set is bounded;
+            # one pass with map-side partial sets, no row expansion per column.
+            exact = df.agg(*[F.size(F.collect_set(col(c))).alias(f"e{i}") for i, c in enumerate(small)]).collect()[0]
             for i, c in enumerate(small):
                 estimates[c] = float(exact[f"e{i}"])
-        rows += [(name, c, v) for c, v in estimates.items()]
+        return [(name, c, v) for c, v in estimates.items()]
+
+    rows = [r for rs in run_parallel(one, [(n, s) for n, s in specs.items() if n in tables]) for r in rs]
     est_df = spark.createDataFrame(rows, CARD_SCHEMA)
     return declared.join(est_df, ["table_name", "column_name"], "left").select(*CARD_SCHEMA.fieldNames())
 

@@ -235,9 +235,14 @@ def cascade_orphans(
         keys = {n: parent_keys(d, key) for n, d in kept.items()}
         changed = False
         nxt = dict(kept)
-        for name, fks in by_child.items():
+
+        def step_of(item):
+            name, fks = item
             step = resolved(kept[name], fks, keys).checkpoint(eager=True)
-            n = step.count()
+            return name, step, step.count()
+
+        # The child tables of one round depend only on the previous round: run them together.
+        for name, step, n in run_parallel(step_of, list(by_child.items())):
             if n < counts[name]:
                 changed = True
                 rounds[name] = r
