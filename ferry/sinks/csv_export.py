@@ -84,9 +84,13 @@ def export_csv_chunks(df: DataFrame, path: str, size: int, key: str = "id", line
     cols = df.columns
     placed, sizes = chunk_rows(df, size, key)
     record = csv_record_col(placed.select(*[col(c) for c in cols]))
-    written = placed.select("chunk_id", col(key).alias("_key"), record.alias(RECORD)).repartition("chunk_id").sortWithinPartitions(
-        "chunk_id", "_key"
-    )
+    rendered = placed.select("chunk_id", col(key).alias("_key"), record.alias(RECORD))
+    if len(sizes) <= 1:
+        # One chunk (at most ``size`` rows): a single task sorts and writes it, no shuffle.
+        written = rendered.coalesce(1).sortWithinPartitions("_key")
+    else:
+        # One task per chunk, rows in key order inside it.
+        written = rendered.repartition("chunk_id").sortWithinPartitions("chunk_id", "_key")
     written.select("chunk_id", RECORD).write.mode("errorifexists").partitionBy("chunk_id").option("lineSep", line_end).text(path)
     rows = sizes
     if not rows:
