@@ -122,6 +122,21 @@ def top_users_by_reputation(spark: SparkSession, source_dir: str, k: int = 10) -
     return top_users(users, k)
 
 
+def top_k(
+    spark: SparkSession, source_dir: str, table: str = "users", metric: str = "reputation", label: str = "display_name", k: int = 10
+) -> DataFrame:
+    """The ``k`` rows of a table with the highest ``metric`` (NULLs first), ties by key.
+
+    Spark plans this as a take-ordered: each task keeps its own ``k`` best rows,
+    so no full sort or shuffle of the table happens.
+    """
+    df = _source(spark, source_dir).read(table)
+    order = [F.desc_nulls_first(metric), F.asc("id")]
+    if "last_access_date" in df.columns:
+        order.append(F.desc_nulls_last("last_access_date"))
+    return df.orderBy(*order).limit(k).select(label, metric)
+
+
 def top_users(users: DataFrame, k: int = 10) -> DataFrame:
     return (
         users.orderBy(F.desc_nulls_first("reputation"), F.asc("id"), F.desc_nulls_last("last_access_date"))

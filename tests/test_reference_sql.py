@@ -14,6 +14,7 @@ TABLES = ["vote_types", "post_types", "link_types", "users", "posts", "comments"
 PAIRS = {
     "smoke_replicate_users": jobs.SMOKE_REPLICATE_USERS_SQL,
     "top_users_by_reputation": jobs.TOP_USERS_BY_REPUTATION_SQL,
+    "top_k": jobs.TOP_USERS_BY_REPUTATION_SQL,
     "table_row_counts": jobs.TABLE_ROW_COUNTS_SQL,
     "total_row_count": jobs.TOTAL_ROW_COUNT_SQL,
     "count_rows": jobs.COUNT_ROWS_SQL,
