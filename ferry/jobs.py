@@ -61,29 +61,35 @@ def scan_page(spark: SparkSession, source_dir: str, table: str = "votes", offset
 
 # ------------------------------------------------------------------ transforms
 def conform_types(spark: SparkSession, source_dir: str, table: str = "badges") -> DataFrame:
+    """Cast a table to the types its descriptors map to; values are only cast."""
     src = _source(spark, source_dir)
     spec = src.specs()[table]
     return conform(src.read(table), spec)
 
 
 def project_to_target(spark: SparkSession, source_dir: str, table: str = "users") -> DataFrame:
+    """Select the described columns by exact name in ordinal order; fail if one is missing."""
     src = _source(spark, source_dir)
     return project(src.read(table), src.specs()[table].column_names)
 
 
 def empty_to_null(spark: SparkSession, source_dir: str, table: str = "users") -> DataFrame:
+    """Turn '' into NULL in every text column."""
     return to_null(_source(spark, source_dir).read(table))
 
 
 def truncate_timestamps(spark: SparkSession, source_dir: str, table: str = "comments") -> DataFrame:
+    """Cut every timestamp to the whole second at or before it, with no zone shift."""
     return truncate(_source(spark, source_dir).read(table))
 
 
 def encode_text_rows(spark: SparkSession, source_dir: str, table: str = "badges") -> DataFrame:
+    """Render every column as load-ready text."""
     return encode_rows(_source(spark, source_dir).read(table))
 
 
 def normalize_table(spark: SparkSession, source_dir: str, table: str = "users") -> DataFrame:
+    """Apply the full copy normalisation: described columns, mapped types, '' to NULL, whole seconds."""
     src = _source(spark, source_dir)
     spec = src.specs()[table]
     return normalize(src.scan(spec), spec)
@@ -91,15 +97,18 @@ def normalize_table(spark: SparkSession, source_dir: str, table: str = "users")
 
 # ------------------------------------------------------------------ counts
 def count_rows(spark: SparkSession, source_dir: str, table: str = "votes") -> DataFrame:
+    """Exact row count of one table."""
     return counts.count_rows(_source(spark, source_dir).read(table))
 
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row count per table, sorted by table name."""
     src = _source(spark, source_dir)
     return counts.table_row_counts(spark, source_tables.present(src), list(TABLES))
 
 
 def total_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total rows over all tables, counted from the rows."""
     src = _source(spark, source_dir)
     return counts.total_row_count(spark, source_tables.present(src), list(TABLES))
 
@@ -147,34 +156,40 @@ def top_users(users: DataFrame, k: int = 10) -> DataFrame:
 
 # ------------------------------------------------------------------ checks
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of every required non-text column."""
     src = _source(spark, source_dir)
     specs = src.specs()
     return checks.check_not_null(spark, specs, source_tables.present(src, list(specs)))
 
 
 def check_value_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values over their declared text length or integer width, per column."""
     src = _source(spark, source_dir)
     specs = src.specs()
     return checks.check_value_fit(spark, specs, source_tables.present(src, list(specs)))
 
 
 def check_primary_key(spark: SparkSession, source_dir: str, mode: str = "warn") -> DataFrame:
+    """NULL and repeated keys per table; mode 'fail' raises on any violation."""
     src = _source(spark, source_dir)
     specs = src.specs()
     return checks.check_primary_key(spark, specs, source_tables.present(src, list(specs)), mode)
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orphan rows and values per documented relationship; NULL references pass."""
     src = _source(spark, source_dir)
     return checks.check_foreign_keys(spark, source_tables.present(src))
 
 
 def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each orphaned (child id, missing value) per relationship, with its row count."""
     src = _source(spark, source_dir)
     return checks.orphan_rows(spark, source_tables.present(src))
 
 
 def fk_hot_keys(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The most referenced parent values per relationship and their share."""
     src = _source(spark, source_dir)
     return checks.fk_hot_keys(spark, source_tables.present(src), k)
 
@@ -186,6 +201,7 @@ def cascade_orphans(spark: SparkSession, source_dir: str, target_dir: str | None
 
 
 def quarantine_bad_rows(spark: SparkSession, source_dir: str, target_dir: str | None = None, table: str = "comments") -> DataFrame:
+    """Split a table into clean rows (written normalised) and quarantined rows labelled with every reason."""
     src = _source(spark, source_dir)
     specs = src.specs()
     parents = {fk.parent: src.read(fk.parent) for fk in FOREIGN_KEYS if fk.child == table and src.exists(fk.parent)}
@@ -194,12 +210,14 @@ def quarantine_bad_rows(spark: SparkSession, source_dir: str, target_dir: str |
 
 # ------------------------------------------------------------------ reports
 def column_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declared description of every column beside its observed NULL count and longest text."""
     src = _source(spark, source_dir)
     specs = src.specs()
     return profile.column_report(spark, specs, source_tables.present(src, list(specs)))
 
 
 def approx_column_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct-value estimate of every described column, exact when small."""
     src = _source(spark, source_dir)
     specs = src.specs()
     return profile.approx_column_cardinality(spark, specs, source_tables.present(src, list(specs)))
@@ -213,12 +231,14 @@ def row_size_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lossy_copy_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values the copy normalisation changes, per text and datetime column."""
     src = _source(spark, source_dir)
     specs = src.specs()
     return profile.lossy_copy_audit(spark, specs, source_tables.present(src, list(specs)))
 
 
 def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns added at the source without descriptors, and described columns it lost."""
     src = _source(spark, source_dir)
     specs = src.specs()
     schemas = {t: (src.file_schema(t) if src.exists(t) else None) for t in specs}
@@ -226,6 +246,7 @@ def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def identity_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of missing keys between each table's smallest and largest key."""
     src = _source(spark, source_dir)
     return profile.identity_gaps(spark, source_tables.present(src))
 
@@ -242,29 +263,35 @@ def duplicate_link_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact repeated rows and keys carrying conflicting rows, per table."""
     src = _source(spark, source_dir)
     return compare.duplicate_rows_report(spark, source_tables.present(src))
 
 
 # ------------------------------------------------------------------ ranks, ranges, chunks
 def balanced_key_ranges(spark: SparkSession, source_dir: str, table: str = "posts", n: int = 4) -> DataFrame:
+    """Equal-count key ranges as NTILE deals distinct keys."""
     return ranges.balanced_key_ranges(_source(spark, source_dir).read(table), n)
 
 
 def approx_key_ranges(spark: SparkSession, source_dir: str, table: str = "votes", n: int = 4, rel_error: float = 0.01) -> DataFrame:
+    """Disjoint key ranges from sampled split points, with exact row counts."""
     return ranges.approx_key_ranges(_source(spark, source_dir).read(table), n, rel_error)
 
 
 def assign_chunks(spark: SparkSession, source_dir: str, table: str = "comments", size: int = 100_000) -> DataFrame:
+    """Chunks of a fixed number of rows in key order, with offsets and key bounds."""
     return ranges.assign_chunks(_source(spark, source_dir).read(table), size)
 
 
 # ------------------------------------------------------------------ dedupe
 def dedupe_exact_rows(spark: SparkSession, source_dir: str, table: str = "votes") -> DataFrame:
+    """Each distinct row once."""
     return dedupe.dedupe_exact_rows(_source(spark, source_dir).read(table))
 
 
 def dedupe_latest_posts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest version of each post."""
     return dedupe.latest_per_key(_source(spark, source_dir).read("posts"))
 
 
@@ -310,6 +337,7 @@ def load_metrics(spark: SparkSession, source_dir: str, out_dir: str | None = Non
 
 
 def csv_round_trip_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export each table as CSV, read it back typed, and compare with the normalised source."""
     src = _source(spark, source_dir)
     return staged.csv_round_trip_check(src, src.specs())
 
@@ -330,16 +358,19 @@ def smoke_replicate_users(spark: SparkSession, source_dir: str, target_dir: str
 
 
 def replicate_direct(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Full refresh of every table into a target, checked and published per table."""
     src = _source(spark, source_dir)
     return copy.replicate_direct(src, _target(spark, target_dir, "direct"), src.specs())
 
 
 def replicate_by_ranges(spark: SparkSession, source_dir: str, target_dir: str | None = None, table: str = "posts", n: int = 4) -> DataFrame:
+    """Copy one table as balanced key ranges that commit independently."""
     src = _source(spark, source_dir)
     return ranged.replicate_by_ranges(src, _target(spark, target_dir, "ranges"), src.specs()[table], n)
 
 
 def replicate_via_files(spark: SparkSession, source_dir: str, target_dir: str | None = None, chunk_size: int = 500_000) -> DataFrame:
+    """Staged full refresh through CSV chunk files into recreated tables."""
     src = _source(spark, source_dir)
     return staged.replicate_via_files(src, _target(spark, target_dir, "staged"), src.specs(), chunk_size=chunk_size)
 
@@ -347,6 +378,7 @@ def replicate_via_files(spark: SparkSession, source_dir: str, target_dir: str |
 def replicate_keyset(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, table: str = "votes", chunk_size: int = 100_000
 ) -> DataFrame:
+    """Copy one table in ascending key chunks, one commit per chunk, with progress."""
     src = _source(spark, source_dir)
     return keyset.copy_keyset(src, _target(spark, target_dir, "keyset"), src.specs()[table], chunk_size)
 
@@ -364,6 +396,7 @@ def compare_copy_paths(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ streams
 def stream_append_votes(spark: SparkSession, source_dir: str, target_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Append votes as a stream, each batch exactly once."""
     src = _source(spark, source_dir)
     root = fsutil.fresh_dir(spark, "stream")
     return streams.stream_append(
@@ -372,12 +405,14 @@ def stream_append_votes(spark: SparkSession, source_dir: str, target_dir: str |
 
 
 def stream_upsert_posts(spark: SparkSession, source_dir: str, target_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Keep a posts target current from a stream, latest version per key."""
     src = _source(spark, source_dir)
     root = fsutil.fresh_dir(spark, "stream")
     return streams.stream_upsert(spark, src.path("posts"), src.file_schema("posts"), "posts", _target(spark, target_dir, "stream"), checkpoint or f"{root}/checkpoint")
 
 
 def stream_dedupe_comments(spark: SparkSession, source_dir: str, target_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Copy comments from a stream, each id once however late its copy arrives."""
     src = _source(spark, source_dir)
     root = fsutil.fresh_dir(spark, "stream")
     return streams.stream_dedupe(
@@ -386,6 +421,7 @@ def stream_dedupe_comments(spark: SparkSession, source_dir: str, target_dir: str
 
 
 def stream_row_counts(spark: SparkSession, source_dir: str, target_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Running rows seen and highest key per table over table streams."""
     src = _source(spark, source_dir)
     root = fsutil.fresh_dir(spark, "stream")
     sources = {t: (src.path(t), src.file_schema(t)) for t in TABLES if src.exists(t)}

@@ -170,3 +170,12 @@ def test_stream_state_survives_restarts(spark, workdir):
     assert [(r["rows_seen"], r["max_id"]) for r in counts] == [(6, 3)]
     again = streams.stream_row_counts(spark, {"posts": (f"{landing}/*", schema)}, tgt, f"{workdir}/ck-c").collect()
     assert [(r["rows_seen"], r["max_id"]) for r in again] == [(6, 3)]
+
+
+def test_command_line_lists_and_runs_jobs(spark, small_dir, capsys):
+    from ferry.__main__ import available, main
+
+    assert {"replicate_direct", "check_foreign_keys", "table_row_counts"} <= set(available())
+    assert main(["--list"]) == 0
+    assert main(["table_row_counts", small_dir]) == 0
+    assert "vote_types" in capsys.readouterr().out
