@@ -115,3 +115,23 @@ def test_schema_drift(spark, folder):
         expected |= {(t, c, "added") for c in present - cols}
     got = {(r["table_name"], r["column_name"], r["change"]) for r in jobs.schema_drift_report(spark, folder).collect()}
     assert got == expected
+
+
+def test_row_size_quantiles_within_rank_bound(spark, folder):
+    from ferry.functions.encode import with_record
+    from ferry.functions.normalize import normalize
+    from ferry.sources.files import ParquetSource
+
+    src = ParquetSource(spark, folder)
+    specs = src.specs()
+    report = {r["table_name"]: r for r in jobs.row_size_quantiles(spark, folder).collect()}
+    for name, spec in specs.items():
+        sizes = sorted(r[0] for r in with_record(normalize(src.scan(spec), spec)).select("record_bytes").collect())
+        r = report[name]
+        assert r["rows"] == len(sizes) and r["max_bytes"] == sizes[-1]
+        for q, col_name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            v = r[col_name]
+            lo = sum(1 for s in sizes if s < v)
+            hi = sum(1 for s in sizes if s <= v)
+            target = q * len(sizes)
+            assert v in sizes and lo - 0.01 * len(sizes) - 1 <= target <= hi + 0.01 * len(sizes) + 1, (name, col_name)
