@@ -85,3 +85,30 @@ ODD_SAFE = [n for n in sorted(PAIRS) if n not in ("scan_page", "replicate_keyset
 def test_odd_tables(spark, odd_dir, name):
     got = rows_of(getattr(jobs, name)(spark, odd_dir).collect())
     assert got == rows_of(duck(odd_dir).sql(PAIRS[name]).fetchall())
+
+
+def test_multi_chunk_paths_on_the_larger_tables(spark):
+    """Chunk assignment and chunked export with several chunks, against row_number in DuckDB."""
+    import os
+
+    from ferry.sinks.csv_export import export_csv_chunks
+    from ferry.sources.csv import scan_csv
+    from ferry.sources.files import ParquetSource
+    import tempfile
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    con = duck(folder)
+    got = rows_of(jobs.assign_chunks(spark, folder, size=4000).collect())
+    ref = rows_of(con.sql(jobs.ASSIGN_CHUNKS_SQL.replace("100000", "4000")).fetchall())
+    assert len(got) > 1 and got == ref
+    src = ParquetSource(spark, folder)
+    spec = src.specs()["votes"]
+    manifest = export_csv_chunks(src.scan(spec), tempfile.mkdtemp(prefix="ferry-chunks-") + "/votes", 4000, "id").orderBy("partition_id").collect()
+    expected = con.sql(
+        "SELECT c, count(*) FROM (SELECT (row_number() OVER (ORDER BY id) - 1) // 4000 AS c FROM votes) GROUP BY c ORDER BY c"
+    ).fetchall()
+    assert [(r["partition_id"], r["row_count"]) for r in manifest] == [(int(c), int(n)) for c, n in expected]
+    last = manifest[-1]
+    back = scan_csv(spark, last["path"], spec.schema()).select("id").collect()
+    tail = con.sql(f"SELECT id FROM votes ORDER BY id OFFSET {last['offset']}").fetchall()
+    assert sorted(r[0] for r in back) == sorted(r[0] for r in tail)
