@@ -45,3 +45,17 @@ def test_slots_append_evolve_and_identity(spark, workdir):
 @pytest.mark.parametrize("keys,expected", [([], 1), ([-1], 1), ([0], 1), ([-1, 7], 8)])
 def test_next_key(keys, expected):
     assert next_id_of(max(keys) if keys else None) == expected
+
+
+def test_additive_evolution_adds_columns_and_fills_missing_ones(spark, workdir):
+    from ferry.plans.refresh import evolve_additive
+
+    t = Target(spark, f"{workdir}/e")
+    t.replace("posts", spark.createDataFrame([(1, "a"), (2, "b")], "id long, title string"))
+    newer = spark.createDataFrame([(3, "c", "CC BY-SA")], "id long, title string, content_license string")
+    out = evolve_additive(t, "posts", newer.select("content_license", "title", "id"))
+    assert out.columns == ["id", "title", "content_license"]
+    assert sorted(map(tuple, out.collect())) == [(1, "a", None), (2, "b", None), (3, "c", "CC BY-SA")]
+    lacking = spark.createDataFrame([(4,)], "id long")
+    out = evolve_additive(t, "posts", lacking)
+    assert sorted(map(tuple, out.collect()))[-1] == (4, None, None)
