@@ -25,7 +25,7 @@ def text_col(c: Column, dtype: T.DataType) -> Column:
         return F.when(c, F.lit("t")).when(~c, F.lit("f"))
     if isinstance(dtype, TIMESTAMP_TYPES):
         # 'YYYY-MM-DD HH:MM:SS': the cast of a whole-second zone-less value has no fraction.
-        return F.substring(truncate_timestamp_col(c).cast(T.TimestampNTZType()).cast("string"), 1, 19)
+        return truncate_timestamp_col(c).cast(T.TimestampNTZType()).cast("string")
     if isinstance(dtype, T.BinaryType):
         return F.concat(F.lit("\\x"), F.lower(F.hex(c)))
     if isinstance(dtype, T.StringType):

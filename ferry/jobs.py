@@ -398,34 +398,34 @@ def compare_copy_paths(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_append_votes(spark: SparkSession, source_dir: str, target_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Append votes as a stream, each batch exactly once."""
     src = _source(spark, source_dir)
-    root = fsutil.fresh_dir(spark, "stream")
+    target = _target(spark, target_dir, "stream")
     return streams.stream_append(
-        spark, src.path("votes"), src.file_schema("votes"), src.specs()["votes"], _target(spark, target_dir, "stream"), checkpoint or f"{root}/checkpoint"
+        spark, src.path("votes"), src.file_schema("votes"), src.specs()["votes"], target, checkpoint or f"{target.root}/_checkpoints/stream_append_votes"
     )
 
 
 def stream_upsert_posts(spark: SparkSession, source_dir: str, target_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Keep a posts target current from a stream, latest version per key."""
     src = _source(spark, source_dir)
-    root = fsutil.fresh_dir(spark, "stream")
-    return streams.stream_upsert(spark, src.path("posts"), src.file_schema("posts"), "posts", _target(spark, target_dir, "stream"), checkpoint or f"{root}/checkpoint")
+    target = _target(spark, target_dir, "stream")
+    return streams.stream_upsert(spark, src.path("posts"), src.file_schema("posts"), "posts", target, checkpoint or f"{target.root}/_checkpoints/stream_upsert_posts")
 
 
 def stream_dedupe_comments(spark: SparkSession, source_dir: str, target_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Copy comments from a stream, each id once however late its copy arrives."""
     src = _source(spark, source_dir)
-    root = fsutil.fresh_dir(spark, "stream")
+    target = _target(spark, target_dir, "stream")
     return streams.stream_dedupe(
-        spark, src.path("comments"), src.file_schema("comments"), "comments", _target(spark, target_dir, "stream"), checkpoint or f"{root}/checkpoint"
+        spark, src.path("comments"), src.file_schema("comments"), "comments", target, checkpoint or f"{target.root}/_checkpoints/stream_dedupe_comments"
     )
 
 
 def stream_row_counts(spark: SparkSession, source_dir: str, target_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Running rows seen and highest key per table over table streams."""
     src = _source(spark, source_dir)
-    root = fsutil.fresh_dir(spark, "stream")
+    target = _target(spark, target_dir, "stream")
     sources = {t: (src.path(t), src.file_schema(t)) for t in TABLES if src.exists(t)}
-    return streams.stream_row_counts(spark, sources, _target(spark, target_dir, "stream"), checkpoint or f"{root}/checkpoint")
+    return streams.stream_row_counts(spark, sources, target, checkpoint or f"{target.root}/_checkpoints/stream_row_counts")
 
 
 # ---------------------------------------------------------------------------

@@ -113,8 +113,10 @@ def approx_key_ranges(df: DataFrame, n: int, rel_error: float = 0.01, key: str =
         return spark.createDataFrame([], schema)
     splits = [int(v) for v in keys.approxQuantile(key, probs, rel_error)] if probs else []
     edges = [int(ext["lo"]) - 1]
-    for s in splits:
-        edges.append(max(s, edges[-1]))
+    # A heavy key can be several quantiles at once; every range still gets keys of its own.
+    n = min(n, int(ext["hi"]) - int(ext["lo"]) + 1)
+    for i, s in enumerate(splits[: n - 1], 1):
+        edges.append(min(max(s, edges[-1] + 1), int(ext["hi"]) - (n - i)))
     edges.append(int(ext["hi"]))
     bounds = [(i + 1, edges[i] + 1, edges[i + 1]) for i in range(n)]
     bounds[0] = (1, int(ext["lo"]), edges[1])

@@ -41,9 +41,9 @@ class CopyResult:
     checks: dict = field(default_factory=dict)
 
 
-def _row_checks(df: DataFrame, spec: TableSpec, key: str) -> list:
+def _row_checks(df: DataFrame, spec: TableSpec, key: str, key_required: bool = True) -> list:
     """Aggregates over rows that decide publishing: rows, required-column NULLs, over-long text, highest key."""
-    req = [c for c in required_columns(spec) if c in df.columns]
+    req = [c for c in required_columns(spec) if c in df.columns and (key_required or c != key)]
     bounded = [c for c in spec.columns if c.max_chars is not None and c.name in df.columns]
     null_req = F.lit(False)
     for c in req:
@@ -74,7 +74,8 @@ def key_check(df: DataFrame, key: str) -> dict:
 
 
 def write_checked(
-    target: Target, spec: TableSpec, rows: DataFrame, slot: str | None = None, key: str | None = None, measure_bytes: bool = False
+    target: Target, spec: TableSpec, rows: DataFrame, slot: str | None = None, key: str | None = None, measure_bytes: bool = False,
+    key_required: bool = True,
 ):
     """Write a staged segment and return it with the publishing stats.
 
@@ -82,16 +83,17 @@ def write_checked(
     observed during the write itself; only the key-uniqueness check reads the
     staged segment again, and only its key column. ``measure_bytes`` adds the
     size of the rows as load-ready CSV records, which costs a text rendering of
-    every value, so it is off unless a report needs it.
+    every value, so it is off unless a report needs it. Without ``key_required``, a
+    NULL key counts among the key's faults only, not among the required columns'.
     """
     key = key or spec.key
     obs = Observation(f"stage-{spec.name}-{uuid.uuid4().hex[:8]}")
-    metrics = _row_checks(rows, spec, key)
+    metrics = _row_checks(rows, spec, key, key_required)
     if measure_bytes:
         rec = csv_record_col(rows)
         metrics.append(F.coalesce(F.sum(F.octet_length(rec) + 1), F.lit(0)).cast("bigint").alias("bytes"))
     observed_rows = rows.observe(obs, *metrics)
-    schema = target.schema(spec.name) or rows.schema
+    schema = rows.schema
     seg = target.write_segment(spec.name, observed_rows, slot)
     stats = {k: (int(v) if v is not None else None) for k, v in obs.get.items()}
     stats.setdefault("bytes", None)
@@ -104,6 +106,11 @@ def next_id_of(max_id) -> int:
     return max(int(max_id or 0), 0) + 1
 
 
+def rows_for(source: ParquetSource, target: Target, spec: TableSpec, schema: T.StructType) -> DataFrame:
+    """Normalised source rows in the columns of a target definition, described or not."""
+    return target.aligned(spec.name, normalize(source.scan(spec, extra="keep"), spec, extra="keep"), schema)
+
+
 def prepared_rows(source: ParquetSource, target: Target, spec: TableSpec, keep_definition: bool = True):
     """Normalised source rows and the schema they are published with.
 
@@ -112,15 +119,13 @@ def prepared_rows(source: ParquetSource, target: Target, spec: TableSpec, keep_d
     lacks fails here, before anything is written.
     """
     current = target.schema(spec.name) if keep_definition else None
-    src = source.scan(spec)
-    rows = normalize(src, spec)
     if current is not None:
         stored = set(source.file_schema(spec.name).fieldNames())
         missing = [f.name for f in current.fields if f.name not in stored]
         if missing:
             raise ValueError(f"source {spec.name} lacks target columns: {', '.join(missing)}")
-        return target.aligned(spec.name, rows, current), current
-    return rows, target_schema(spec)
+        return rows_for(source, target, spec, current), current
+    return normalize(source.scan(spec), spec), target_schema(spec)
 
 
 def copy_table(
@@ -200,8 +205,7 @@ def reload_recreate(source: ParquetSource, target: Target, spec: TableSpec) -> D
     src = source.scan(spec, extra="keep")
     rows = normalize(src, spec, extra="keep")
     schema = target_schema(spec, src, extra="keep")
-    target.drop(spec.name)
-    target.create(spec.name, schema)
+    # The old table stays readable until its new definition and rows are committed together.
     seg, stats = write_checked(target, spec, target.aligned(spec.name, rows, schema))
     target.commit_segment(spec.name, seg, schema, identity_next=next_id_of(stats["max_id"]))
     if spec.key_columns and (stats["duplicate_keys"] or stats["null_keys"]):

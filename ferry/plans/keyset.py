@@ -46,7 +46,7 @@ def high_water(target: Target, table: str, key: str = "id"):
 
 def key_chunks(df: DataFrame, chunk_size: int, key: str = "id", after=None) -> list[tuple[int, int, int, int]]:
     """``(chunk_num, first_id, last_id, rows)`` for chunks of ``chunk_size`` distinct keys above ``after``."""
-    keys = df if after is None else df.where(col(key) > F.lit(after))
+    keys = df.where(col(key).isNotNull() if after is None else col(key) > F.lit(after))
     ranked = rank_rows(key_counts(keys, key), [key])
     chunks = ranked.groupBy(F.floor(F.col(RANK) / chunk_size).cast("int").alias("c")).agg(
         F.min(col(key)).alias("lo"), F.max(col(key)).alias("hi"), F.sum("rows").alias("n")
@@ -69,14 +69,19 @@ def copy_keyset(
     after = high_water(target, spec.name, key)
     src = source.scan(spec)
     total = src.count()
-    done_before = 0 if after is None else src.where(col(key) <= F.lit(after)).count()
+    # Rows without a key come along with the first chunk of a first run.
+    keyless = src.where(col(key).isNull()).count()
+    done_before = 0 if after is None else keyless + src.where(col(key) <= F.lit(after)).count()
     chunks = key_chunks(src, chunk_size, key, after)
     if max_chunks is not None:
         chunks = chunks[: max(int(max_chunks), 0)]
     report = []
     cumulative = done_before
     for num, lo, hi, n in chunks:
-        rows = normalize(src.where(col(key).between(F.lit(lo), F.lit(hi))), spec)
+        inside = col(key).between(F.lit(lo), F.lit(hi))
+        if after is None and num == 1:
+            inside, n = inside | col(key).isNull(), n + keyless
+        rows = normalize(src.where(inside), spec)
         target.append(spec.name, rows)
         cumulative += n
         pct = 100.0 * cumulative / total if total else 100.0

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferry.catalog import TableSpec, col
-from ferry.functions.normalize import normalize, target_schema
+from ferry.functions.normalize import target_schema
 from ferry.operators.ranges import balanced_key_ranges, range_bounds, range_predicate
-from ferry.plans.copy import next_id_of, run_parallel, write_checked
+from ferry.plans.copy import next_id_of, rows_for, run_parallel, write_checked
 from ferry.sinks.target import Target
 from ferry.sources.files import ParquetSource
 
@@ -44,8 +44,8 @@ def copy_range(source: ParquetSource, target: Target, spec: TableSpec, bound, va
     num, lo, hi = bound
     t0 = time.perf_counter()
     schema = target.schema(spec.name)
-    rows = normalize(source.scan(spec).where(range_predicate(spec.key, lo, hi)), spec)
-    seg, stats = write_checked(target, spec, target.aligned(spec.name, rows, schema), slot_name(num), measure_bytes=True)
+    rows = rows_for(source, target, spec, schema).where(range_predicate(spec.key, lo, hi))
+    seg, stats = write_checked(target, spec, rows, slot_name(num), measure_bytes=True)
     n_rows, n_bytes = stats["rows"], stats["bytes"]
     status = "loaded"
     if validate and (stats["key_rows"] or stats["null_required"] or stats["misfit"]):
@@ -75,13 +75,15 @@ def replicate_by_ranges(
 ) -> DataFrame:
     """Copy one table as ``n`` balanced key ranges; one report row per range.
 
-    ``only`` restricts the run to some range numbers (the others are left as they are).
+    A full run replaces the table's rows and keeps its definition. ``only`` restricts the
+    run to some range numbers of an earlier run (the others are left as they are).
     """
     bounds = table_ranges(source, spec, n)
     if only is not None:
         bounds = [b for b in bounds if b[0] in only]
-    if not target.exists(spec.name):
-        target.create(spec.name, target_schema(spec))
+    if only is None or not target.exists(spec.name):
+        # A full run starts from an empty table, whatever wrote its rows before.
+        target.create(spec.name, target.schema(spec.name) or target_schema(spec))
     results = run_parallel(lambda b: copy_range(source, target, spec, b, validate), bounds, workers=n + 1)
     finalize(target, spec)
     return source.spark.createDataFrame(sorted(results), RANGE_REPORT_SCHEMA)

@@ -23,7 +23,7 @@ from ferry.functions.normalize import normalize, target_schema
 from ferry.operators.checks import parent_keys, required_columns, resolved, too_long
 from ferry.operators.compare import compare_tables
 from ferry.operators.dedupe import POST_VERSION_ORDER, dedupe_exact_rows, latest_per_key, merge_latest
-from ferry.plans.copy import next_id_of, run_parallel, write_checked
+from ferry.plans.copy import next_id_of, rows_for, run_parallel, write_checked
 from ferry.sinks.target import Target
 from ferry.sources.files import ParquetSource
 
@@ -42,7 +42,7 @@ VALIDATED_SCHEMA = T.StructType(
 
 def _refresh_one(source: ParquetSource, target: Target, spec: TableSpec) -> list[tuple]:
     schema = target.schema(spec.name) or target_schema(spec)
-    rows = target.aligned(spec.name, normalize(source.scan(spec), spec), schema)
+    rows = rows_for(source, target, spec, schema)
     source_rows = source.read(spec.name).count()
     seg, stats = write_checked(target, spec, rows)
     violations = {
@@ -290,13 +290,19 @@ def evolve_additive(target: Target, table: str, incoming: DataFrame) -> DataFram
 
 
 BUCKET = "_bucket"
-BUCKET_BYTES = 1 << 30
+BUCKET_BYTES = 1 << 28
+LEAST_BUCKETS = 8
 
 
 def bucket_count(target: Target, table: str) -> int:
-    """Buckets a keyed table is kept in: about 1 GiB each, from 1 to 4096."""
-    size = fsutil.size_bytes(target.spark, f"{target.root}/{table}")
-    return int(min(4096, max(1, -(-size // BUCKET_BYTES))))
+    """Buckets a keyed table is kept in: about 256 MiB each, 8 at least."""
+    size = sum(fsutil.size_bytes(target.spark, f"{target.root}/{table}/{s.path}") for s in target.segments(table))
+    return max(LEAST_BUCKETS, -(-size // BUCKET_BYTES))
+
+
+def _bucketed(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """Rows with their bucket; one task writes each."""
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(col(key)), F.lit(n))).repartition(BUCKET)
 
 
 def _buckets_of(target: Target, table: str) -> int | None:
@@ -318,24 +324,25 @@ def upsert(
     the same batch again changes nothing.
     """
     if not target.exists(table):
-        n = buckets or 1
+        n = buckets or LEAST_BUCKETS
         rows = latest_per_key(incoming, key, order)
-        target.replace_partitioned_slots(table, rows.withColumn(BUCKET, F.pmod(F.xxhash64(col(key)), F.lit(n))), BUCKET, rows.schema, drop_others=True)
+        target.replace_partitioned_slots(table, _bucketed(rows, key, n), BUCKET, rows.schema, drop_others=True)
         _remember_buckets(target, table, n)
         return target.read(table)
     n = _buckets_of(target, table)
-    if n is None:
-        # A table written by other jobs is bucketed on its first merge.
-        n = buckets or bucket_count(target, table)
+    wanted = buckets or bucket_count(target, table)
+    if n is None or wanted > 2 * n:
+        # A table written by other jobs, or one that has outgrown its buckets, is dealt anew.
+        n = wanted
         merged = merge_latest(target.read(table), incoming, key, order)
-        target.replace_partitioned_slots(table, merged.withColumn(BUCKET, F.pmod(F.xxhash64(col(key)), F.lit(n))), BUCKET, drop_others=True)
+        target.replace_partitioned_slots(table, _bucketed(merged, key, n), BUCKET, drop_others=True)
         _remember_buckets(target, table, n)
         return target.read(table)
     batch = incoming.withColumn(BUCKET, F.pmod(F.xxhash64(col(key)), F.lit(n)))
     touched = [int(r[0]) for r in batch.select(BUCKET).distinct().collect()]
     current = _read_buckets(target, table, touched)
     merged = merge_latest(current, batch.drop(BUCKET), key, order)
-    target.replace_partitioned_slots(table, merged.withColumn(BUCKET, F.pmod(F.xxhash64(col(key)), F.lit(n))), BUCKET)
+    target.replace_partitioned_slots(table, _bucketed(merged, key, n), BUCKET)
     return target.read(table)
 
 

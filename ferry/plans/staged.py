@@ -1,9 +1,9 @@
 """Staged full refresh through CSV chunk files, and the CSV round-trip check.
 
 Each table is exported in key order as numbered, headerless CSV chunks of at
-most ``chunk_size`` rows; the target table is dropped and recreated from the
-live source columns; every chunk file is loaded back; then keys are checked
-(duplicates only warn) and the identity counter is set. The staging folder is
+most ``chunk_size`` rows; every chunk file is loaded back; keys are checked
+(duplicates and NULLs only warn); then the table is recreated from the live
+source columns with its rows and identity counter in one commit. The staging folder is
 new for every run, so a retry reloads exactly one export and never doubles rows.
 """
 
@@ -43,12 +43,11 @@ def export_and_load(source: ParquetSource, target: Target, spec: TableSpec, stag
     manifest = export_csv_chunks(rows, f"{staging}/{spec.name}", chunk_size, spec.key).collect()
     source_rows = sum(int(m["row_count"]) for m in manifest)
     files = [m["path"] for m in manifest]
-    target.drop(spec.name)
-    target.create(spec.name, schema)
     loaded = scan_csv(source.spark, files, schema)
-    seg, stats = write_checked(target, spec, loaded)
+    seg, stats = write_checked(target, spec, loaded, key_required=False)
     if stats["null_required"] or stats["misfit"]:
         target.discard_segment(spec.name, seg)
+        target.create(spec.name, schema)
         target.set_identity(spec.name, 1)
         return (spec.name, source_rows, len(files), 0, stats["duplicate_keys"], 1, "rejected")
     nxt = next_id_of(stats["max_id"])

@@ -18,9 +18,6 @@ DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Publishing is done by manifest commits, not by the output committer, so
-    # the faster committer that skips the job-level rename pass is safe here.
-    "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
     # Streaming state (for example every key a deduplicating stream has written)
     # lives in RocksDB on local disk, not on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -29,6 +26,13 @@ DEFAULTS = {
 
 def get_session(master: str | None = None, app_name: str = "ferry", **conf) -> SparkSession:
     """Create or reuse a session, applying ``DEFAULTS`` where nothing is set."""
+    running = SparkSession.getActiveSession()
+    if running is not None:
+        held = running.conf.getAll
+        for k, v in {**{k: v for k, v in DEFAULTS.items() if k not in held}, **conf}.items():
+            if running.conf.isModifiable(k):
+                running.conf.set(k, v)
+        return running
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

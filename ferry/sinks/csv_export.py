@@ -20,9 +20,6 @@ from ferry.functions.encode import RECORD, csv_record_col, with_record
 from ferry.catalog import col
 from ferry.operators.ranges import chunk_rows
 
-# Largest table written as a single file; bigger ones should use chunked export.
-SINGLE_FILE_MAX_ROWS = 5_000_000
-
 
 def write_records(df: DataFrame, path: str, line_end: str = "\n", observation: Observation | None = None) -> None:
     """Write ``df`` (load-ready column order) as headerless CSV text under ``path``.
@@ -48,15 +45,13 @@ def csv_files(spark, path: str) -> list[str]:
 def export_csv(df: DataFrame, path: str, single_file: bool = True, line_end: str = "\n") -> str:
     """Write a table as headerless, minimally quoted UTF-8 CSV and return the data file's path.
 
-    ``single_file`` funnels rows through one writer task, so it is refused for
-    tables over ``SINGLE_FILE_MAX_ROWS`` rows; use ``export_csv_chunks`` for those.
-    Without it, one part file is written per task and the folder path is returned.
+    With ``single_file``, all tasks read and render records, and one task only writes
+    them out; ``export_csv_chunks`` writes in parallel too. Without it, one part file is
+    written per task and the folder path is returned.
     """
     if single_file:
-        n = df.count()
-        if n > SINGLE_FILE_MAX_ROWS:
-            raise ValueError(f"{n} rows is too many for one file; export in chunks instead")
-        write_records(df.coalesce(1), path, line_end)
+        records = with_record(df, line_end).select(RECORD).repartition(1)
+        records.write.mode("errorifexists").option("lineSep", line_end).text(path)
         files = csv_files(df.sparkSession, path)
         return files[0] if files else path
     write_records(df, path, line_end)

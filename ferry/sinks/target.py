@@ -197,6 +197,17 @@ class Target:
             kept = [s for s in self.segments(table) if s.slot != slot]
             return self._commit(table, schema, kept + [seg], m.get("identity_next"))
 
+    def start_feed(self, table: str, feed: str, run: str) -> None:
+        """Begin or resume the run of a feed; a new run replaces what the feed's last run wrote.
+
+        A feed's slots are named ``<feed>/...``; slots of other feeds stay.
+        """
+        with self._lock:
+            m = self.manifest(table)
+            if (m.get("meta") or {}).get(feed) != run:
+                kept = [s for s in self.segments(table) if not (s.slot or "").startswith(f"{feed}/")]
+                self._commit(table, T.StructType.fromJson(m["schema"]), kept, m.get("identity_next"), meta={feed: run})
+
     def replace_partitioned_slots(
         self, table: str, df: DataFrame, slot_col: str, schema: T.StructType | None = None, drop_others: bool = False
     ) -> int:

@@ -21,10 +21,12 @@ from ferry.functions.normalize import empty_to_null_col
 
 def _decode(c, dtype: T.DataType):
     if isinstance(dtype, T.BinaryType):
-        return F.when(c.startswith("\\x"), F.unhex(F.substring(c, 3, 1 << 30))).otherwise(F.unhex(c))
+        return F.when(c.startswith("\\x"), F.unhex(F.substr(c, F.lit(3)))).otherwise(F.unhex(c))
     if isinstance(dtype, T.StringType):
         return empty_to_null_col(c)
-    return empty_to_null_col(c).cast(dtype)
+    text = empty_to_null_col(c)
+    bad = F.raise_error(F.concat(F.lit(f"not a {dtype.simpleString()}: "), text))
+    return F.when(text.isNotNull() & text.try_cast(dtype).isNull(), bad).otherwise(text.try_cast(dtype))
 
 
 def scan_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType, line_end: str = "\n") -> DataFrame:

@@ -13,6 +13,8 @@ there and stops, which suits scheduled runs; drop it to run continuously.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,8 +51,18 @@ def _run(writer, checkpoint: str, available_now: bool = True):
     return q
 
 
-def batch_slot(batch_id: int) -> str:
-    return f"batch={batch_id}"
+def start_feed(target: Target, table: str, path: str, checkpoint: str) -> str:
+    """The name of the feed from ``path`` into a table, ready for batches of this checkpoint.
+
+    Batch numbers belong to a checkpoint. With a new one, the feed starts over, so the
+    rows that it wrote under the old one go first.
+    """
+    fsutil.mkdirs(target.spark, checkpoint)
+    mark = f"{checkpoint}/feed-run"
+    fsutil.write_new(target.spark, mark, uuid.uuid4().hex)
+    feed = "feed=" + hashlib.sha256(path.rstrip("/").encode()).hexdigest()[:16]
+    target.start_feed(table, feed, fsutil.read_text(target.spark, mark))
+    return feed
 
 
 def stream_append(
@@ -66,10 +78,11 @@ def stream_append(
     """Append every arriving row, normalised, exactly once; return the target table."""
     if not target.exists(spec.name):
         target.create(spec.name, target_schema(spec))
+    feed = start_feed(target, spec.name, path, checkpoint)
     stream = normalize(file_stream(spark, path, schema, max_files_per_trigger), spec)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        target.replace_slot(spec.name, batch_slot(batch_id), batch)
+        target.replace_slot(spec.name, f"{feed}/batch={batch_id}", batch)
 
     _run(stream.writeStream.foreachBatch(commit), checkpoint, available_now)
     return target.read(spec.name)
@@ -119,10 +132,11 @@ def stream_dedupe(
     """
     if not target.exists(table):
         target.create(table, schema)
+    feed = start_feed(target, table, path, checkpoint)
     stream = file_stream(spark, path, schema, max_files_per_trigger).dropDuplicates([key])
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        target.replace_slot(table, batch_slot(batch_id), batch)
+        target.replace_slot(table, f"{feed}/batch={batch_id}", batch)
 
     _run(stream.writeStream.outputMode("append").foreachBatch(commit), checkpoint, available_now)
     return target.read(table)
