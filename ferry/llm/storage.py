@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ferry import fsutil
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class WorkTables:
     """Parquet tables of one run, under ``spark.checkpoint.dir``."""
 
@@ -24,11 +27,18 @@ class WorkTables:
         """Write ``rows`` and return the table as read back."""
         self._next += 1
         path = f"{self.root}/{self._next}"
-        rows.write.option("compression", "zstd").parquet(path)
+        # Nothing reads a step's shuffle files once its table is written.
+        before = self.spark.conf.get(_CLEANUP, None)
+        self.spark.conf.set(_CLEANUP, "true")
+        try:
+            rows.write.option("compression", "zstd").parquet(path)
+        finally:
+            if before is None:
+                self.spark.conf.unset(_CLEANUP)
+            else:
+                self.spark.conf.set(_CLEANUP, before)
         table = self.spark.read.schema(rows.schema).parquet(path)
         table._work_path = path
-        # Spark removes the shuffle files of finished steps when their plans are collected.
-        self.spark.sparkContext._jvm.System.gc()
         return table
 
     def drop(self, *tables: DataFrame) -> None:
