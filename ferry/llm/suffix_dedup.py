@@ -181,10 +181,22 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50, id_column:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Covered runs of windows. Rows come by anchor, then by document."""
         seen: dict[bytes, int] = {}
+        own_rows: list[tuple] = []
         open_rows: list[tuple] = []
         out: list[tuple] = []
         size, group = 0, None
 
+        def close() -> None:
+            """End an anchor's group. With one stretch only, there is nothing to compare it with."""
+            nonlocal own_rows, open_rows, size
+            if len(seen) > 1:
+                open_rows += own_rows
+                size += sum(len(row[3]) for row in own_rows)
+            own_rows = []
+            if size > _STRETCHES:
+                settle()
+                open_rows, size = [], 0
+
         def settle() -> None:
             marks = repeated_windows([r[3] for r in open_rows], np.array([r[0] for r in open_rows]), length)
             for (doc, mark, start, _), covered in zip(open_rows, marks):
@@ -199,18 +211,15 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50, id_column:
         for batch in batches:
             for anchor, doc, mark, start, piece in zip(*(column.to_pylist() for column in batch.columns)):
                 if anchor != group:
-                    group = anchor
-                    if size > _STRETCHES:
-                        settle()
-                        open_rows, size = [], 0
-                    seen = {}
+                    close()
+                    group, seen = anchor, {}
                 # A stretch that an earlier document has as a whole needs no search.
                 if seen.setdefault(piece, doc) < doc:
                     out.append((doc, mark, start, len(piece)))
                 else:
-                    open_rows.append((doc, mark, start, piece))
-                    size += len(piece)
+                    own_rows.append((doc, mark, start, piece))
             yield emit()
+        close()
         if open_rows:
             settle()
         yield emit()
