@@ -12,12 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferry.llm.components import components
-from ferry.llm.hashing import Spans, character_shingles, distinct_sets, min_hashes, sums, text_slices
-from ferry.llm.neighbours import neighbour_pairs
+from ferry.llm.hashing import Spans, character_shingles, constants, min_hashes, mix64, sums, text_slices
+from ferry.llm.neighbours import band_pairs
 from ferry.llm.storage import WorkTables
 
 #: With similarity 0.8, a pair misses all bands once in 1,000 times.
@@ -25,6 +26,7 @@ BANDS, ROWS_IN_BAND = 10, 3
 SHINGLE = 8
 #: Lines that share a band meet this many others on each side in its order.
 REACH = 12
+_IN_BAND = constants(BANDS * ROWS_IN_BAND, 11).reshape(BANDS, ROWS_IN_BAND)
 
 
 def _split(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -39,9 +41,9 @@ def _split(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.array([rows, numbers], dtype=np.int64), pa.array(lines, pa.large_string())
 
 
-def _fingerprints(data: np.ndarray, offsets: np.ndarray, shingles: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+def _fingerprints(spans: Spans, offsets: np.ndarray, shingles: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
     """Two 64-bit hashes of each line: one of the whole line, one of its shingles."""
-    return [Spans(data).hash(offsets[:-1], offsets[1:]).astype(np.int64), sums(shingles, at).astype(np.int64)]
+    return [spans.hash(offsets[:-1], offsets[1:]).astype(np.int64), sums(shingles, at).astype(np.int64)]
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,32 +52,47 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = batch.column("doc")
         for first, data, offsets in text_slices(lines):
             here = slice(first, first + len(offsets) - 1)
-            shingles, at = character_shingles(data, offsets, SHINGLE)
-            signature = min_hashes(shingles, at, BANDS * ROWS_IN_BAND)
+            spans = Spans(data)
+            shingles, at = character_shingles(data, offsets, SHINGLE, spans)
+            values = min_hashes(shingles, at, BANDS * ROWS_IN_BAND).reshape(-1, BANDS, ROWS_IN_BAND)
+            bands = mix64((values * _IN_BAND).sum(axis=2, dtype=np.uint64)).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(places[0, here])), pa.array(places[1, here]), *map(pa.array, _fingerprints(data, offsets, shingles, at)),
-                 pa.array([row.tobytes() for row in signature], pa.binary())],
-                ["doc", "line", "f", "g", "signature"],
+                [ids.take(pa.array(places[0, here])), pa.array(places[1, here]), *map(pa.array, _fingerprints(spans, offsets, shingles, at)),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(bands) + 1) * BANDS, pa.int32()), pa.array(bands.ravel()))],
+                ["doc", "line", "f", "g", "bands"],
             )
 
 
-def _compare(similarity: float):
+def _shingle_sets(lines: pa.Array, bits: int) -> np.ndarray:
+    """The distinct shingles of all lines in one sorted array, the line's number in the top ``bits``."""
+    found = []
+    for first, data, offsets in text_slices(lines):
+        shingles, at = character_shingles(data, offsets, SHINGLE)
+        row = np.repeat(np.arange(first, first + len(offsets) - 1, dtype=np.uint64), np.diff(at))
+        found.append(row << np.uint64(64 - bits) | shingles >> np.uint64(bits))
+    values = np.concatenate(found)
+    values.sort()
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
+def _compare(similarity: float, most: int = 4_000_000):
+    def alike(a: pa.Array, b: pa.Array) -> np.ndarray:
+        bits = max(1, len(a).bit_length())
+        x, y = _shingle_sets(a, bits), _shingle_sets(b, bits)
+        both = np.concatenate([x, y])
+        both.sort()
+        all_, shared = (np.bincount((v >> np.uint64(64 - bits)).astype(np.int64), minlength=len(a)) for v in (both, both[1:][both[1:] == both[:-1]]))
+        return shared >= similarity * (all_ - shared)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = []
-            for side in "ab":
-                sets = []
-                for _, data, offsets in text_slices(batch.column(f"text_{side}")):
-                    values, at = distinct_sets(*character_shingles(data, offsets, SHINGLE))
-                    sets += [values[x:y] for x, y in zip(at, at[1:])]
-                sides.append(sets)
-            linked = []
-            for x, y in zip(*sides):
-                both = np.concatenate([x, y])
-                both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                linked.append(shared >= similarity * (len(x) + len(y) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            sizes = sum(pc.binary_length(batch.column(f"text_{side}")).to_numpy().astype(np.int64) for side in "ab")
+            # Pairs are compared some at a time, so long lines don't add up.
+            part = np.cumsum(sizes) // most
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+            for start, end in zip(cuts, cuts[1:]):
+                some = batch.slice(start, end - start)
+                yield some.select(["a", "b"]).filter(pa.array(alike(some.column("text_a"), some.column("text_b"))))
 
     return compare
 
@@ -100,15 +117,12 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8, id_colu
     """
     work = WorkTables(documents.sparkSession, "lines")
     rows = documents.select(documents[id_column].cast("long").alias("doc"), documents[text_column].alias("text")).where("doc IS NOT NULL")
-    lines = work.write(rows.mapInArrow(_read, "doc long, line long, f long, g long, signature binary"))
-    distinct = lines.groupBy("f", "g").agg(F.min(F.struct("doc", "line")).alias("first"), F.first("signature").alias("signature"))
-    distinct = work.write(distinct.select("f", "g", "first.*", "signature", F.monotonically_increasing_id().alias("node")))
-
-    band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
-    key = F.concat(F.unhex(F.lpad(F.hex("band"), 8, "0")), F.expr(f"substring(signature, band * {4 * ROWS_IN_BAND} + 1, {4 * ROWS_IN_BAND})"))
-    banded = distinct.select("node", "signature", band.alias("band"))
-    banded = banded.select(F.col("node").alias("id"), key.alias("key"), F.lit(b"\0").alias("sketch"))
-    pairs = work.write(neighbour_pairs(banded, work, REACH, 1 + ROWS_IN_BAND).select("a", "b"))
+    lines = work.write(rows.mapInArrow(_read, "doc long, line long, f long, g long, bands array<long>"))
+    distinct = lines.groupBy("f", "g").agg(F.min(F.struct("doc", "line")).alias("first"), F.first("bands").alias("bands"))
+    distinct = work.write(distinct.select("f", "g", "first.*", "bands", F.monotonically_increasing_id().alias("node")))
+
+    banded = distinct.select(F.explode("bands").alias("key"), F.col("node").alias("id"))
+    pairs = work.write(band_pairs(banded, work, REACH))
 
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = distinct.join(nodes, "node").groupBy("doc").agg(F.collect_list(F.struct("node", "line")).alias("lines"))

@@ -80,6 +80,11 @@ class Spans:
     def hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix64((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
 
+    def windows(self, bounds: np.ndarray, width: int) -> np.ndarray:
+        """Hashes of the spans from each bound to the ``width``-th after it."""
+        sums, inverse = self._sums[bounds], self._inverse[bounds[:-width]]
+        return mix64((sums[width:] - sums[:-width]) * inverse)
+
 
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the words ``[^\\x20\\x09-\\x0D]+``, and each text's offset among them."""
@@ -114,19 +119,27 @@ def word_shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np
     return _join(Spans(data, fold_case=True).hash(starts, ends), at, width)
 
 
-def character_shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def character_shingles(data: np.ndarray, offsets: np.ndarray, width: int, spans: Spans | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``width`` characters; a shorter text is one shingle."""
-    begins = np.flatnonzero((data & 0xC0) != 0x80)
-    at = np.searchsorted(begins, offsets)
+    spans = spans or Spans(data)
+    bounds = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    at = np.searchsorted(bounds, offsets)
     counts = np.diff(at)
     shingles = np.where(counts > 0, np.maximum(counts - width + 1, 1), 0)
     places = np.zeros(len(offsets), dtype=np.int64)
     np.cumsum(shingles, out=places[1:])
-    row = np.repeat(np.arange(len(counts)), shingles)
-    first = np.arange(places[-1]) - places[row] + at[row]
-    last = np.minimum(first + width, at[row + 1])
-    bounds = np.append(begins, len(data))
-    return Spans(data).hash(bounds[first], bounds[last]), places
+    # All windows are hashed in one go; those that reach into the next text are left out.
+    full = np.flatnonzero(counts)
+    edges = np.zeros(len(bounds), dtype=np.int8)
+    edges[at[full]] += 1
+    edges[at[full] + shingles[full]] -= 1
+    inside = np.cumsum(edges, dtype=np.int8)[:-1].view(bool)
+    values = np.zeros(len(bounds) - 1, dtype=np.uint64)
+    if len(bounds) > width:
+        values[: len(bounds) - width] = spans.windows(bounds, width)
+    short = full[counts[full] < width]
+    values[at[short]] = spans.hash(offsets[short], offsets[short + 1])
+    return values[inside], places
 
 
 def min_hashes(shingles: np.ndarray, offsets: np.ndarray, count: int, seed: int = 3) -> np.ndarray:

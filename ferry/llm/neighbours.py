@@ -84,3 +84,43 @@ def neighbour_pairs(rows: DataFrame, work: WorkTables, reach: int, depth: int, a
     borders = met.where("b IS NULL").select(F.col("a").alias("id"), "key", "sketch", "grp").distinct()
     across = borders.repartition(1).sortWithinPartitions("key", "id").mapInArrow(meet, _ROWS)
     return met.union(across).where("b IS NOT NULL").select("a", "b", F.col("grp").alias("unlike")).distinct()
+
+
+def band_pairs(rows: DataFrame, work: WorkTables, reach: int) -> DataFrame:
+    """Distinct pairs ``a < b`` of ids with an equal key that lie within ``reach`` rows in the order.
+
+    ``rows`` has ``key`` and ``id``, both long. Most keys occur once and fall out at the first look.
+    """
+
+    def batch(a: np.ndarray, b: np.ndarray | None, key: np.ndarray | None) -> pa.RecordBatch:
+        none = pa.nulls(len(a), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(a), none if b is None else pa.array(b), none if key is None else pa.array(key)], ["a", "b", "key"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = ids = np.zeros(0, np.int64)
+        begun = False
+        for some in batches:
+            old = len(keys)
+            keys = np.concatenate([keys, some.column("key").to_numpy()])
+            ids = np.concatenate([ids, some.column("id").to_numpy()])
+            if not begun and len(keys):
+                yield batch(ids[:reach], None, keys[:reach])
+                begun = True
+            here = np.arange(old, len(keys))
+            for back in range(1, reach + 1):
+                here = here[here >= back]
+                here = here[keys[here] == keys[here - back]]
+                if not len(here):
+                    break
+                x, y = ids[here], ids[here - back]
+                apart = x != y
+                yield batch(np.minimum(x, y)[apart], np.maximum(x, y)[apart], None)
+            keys, ids = keys[-reach:], ids[-reach:]
+        yield batch(ids, None, keys)
+
+    kind = "a long, b long, key long"
+    met = work.write(rows.select("key", "id").repartitionByRange("key", "id").sortWithinPartitions("key", "id").mapInArrow(meet, kind))
+    # A few rows for each partition of the sort, however long the table is.
+    borders = met.where("b IS NULL").select("key", F.col("a").alias("id")).distinct()
+    across = borders.repartition(1).sortWithinPartitions("key", "id").mapInArrow(meet, kind)
+    return met.union(across).where("b IS NOT NULL").select("a", "b").distinct()
