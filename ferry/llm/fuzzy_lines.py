@@ -26,7 +26,14 @@ BANDS, ROWS_IN_BAND = 10, 3
 SHINGLE = 8
 #: Lines that share a band meet this many others on each side in its order.
 REACH = 12
+#: Bytes hashed at a time, so that the arrays stay in a core's cache.
+SLICE = 100_000
+_BAND_NAMES = [f"band_{i}" for i in range(BANDS)]
 _IN_BAND = constants(BANDS * ROWS_IN_BAND, 11).reshape(BANDS, ROWS_IN_BAND)
+#: A line's document and number as one number that sorts by both.
+_PLACE = "(CAST(doc AS DECIMAL(20, 0)) + 9223372036854775808BD) * 2147483648BD + line"
+_LINE = "CAST(place % 2147483648BD AS LONG) AS line"
+_DOC = "CAST((place - place % 2147483648BD) / 2147483648BD - 9223372036854775808BD AS LONG) AS doc"
 
 
 def _split(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -50,7 +57,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         places, lines = _split(batch.column("text"))
         ids = batch.column("doc")
-        for first, data, offsets in text_slices(lines):
+        for first, data, offsets in text_slices(lines, SLICE):
             here = slice(first, first + len(offsets) - 1)
             spans = Spans(data)
             shingles, at = character_shingles(data, offsets, SHINGLE, spans)
@@ -58,30 +65,30 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = mix64((values * _IN_BAND).sum(axis=2, dtype=np.uint64)).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [ids.take(pa.array(places[0, here])), pa.array(places[1, here]), *map(pa.array, _fingerprints(spans, offsets, shingles, at)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(bands) + 1) * BANDS, pa.int32()), pa.array(bands.ravel()))],
-                ["doc", "line", "f", "g", "bands"],
+                 *(pa.array(np.ascontiguousarray(band)) for band in bands.T)],
+                ["doc", "line", "f", "g", *_BAND_NAMES],
             )
 
 
-def _shingle_sets(lines: pa.Array, bits: int) -> np.ndarray:
-    """The distinct shingles of all lines in one sorted array, the line's number in the top ``bits``."""
-    found = []
-    for first, data, offsets in text_slices(lines):
+def _shingles(lines: pa.Array, bits: int, side: int) -> np.ndarray:
+    """All shingles of the lines, the line's number in the top ``bits`` and the side in the last one."""
+    found = [np.zeros(0, np.uint64)]
+    for first, data, offsets in text_slices(lines, SLICE):
         shingles, at = character_shingles(data, offsets, SHINGLE)
         row = np.repeat(np.arange(first, first + len(offsets) - 1, dtype=np.uint64), np.diff(at))
-        found.append(row << np.uint64(64 - bits) | shingles >> np.uint64(bits))
-    values = np.concatenate(found)
-    values.sort()
-    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+        found.append(row << np.uint64(64 - bits) | shingles >> np.uint64(bits + 1) << np.uint64(1) | np.uint64(side))
+    return np.concatenate(found)
 
 
 def _compare(similarity: float, most: int = 4_000_000):
     def alike(a: pa.Array, b: pa.Array) -> np.ndarray:
         bits = max(1, len(a).bit_length())
-        x, y = _shingle_sets(a, bits), _shingle_sets(b, bits)
-        both = np.concatenate([x, y])
-        both.sort()
-        all_, shared = (np.bincount((v >> np.uint64(64 - bits)).astype(np.int64), minlength=len(a)) for v in (both, both[1:][both[1:] == both[:-1]]))
+        values = np.concatenate([_shingles(a, bits, 0), _shingles(b, bits, 1)])
+        values.sort()
+        values = values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+        # A shingle of both sides now stands next to itself.
+        twice = values[1:][values[1:] >> np.uint64(1) == values[:-1] >> np.uint64(1)]
+        all_, shared = (np.bincount((v >> np.uint64(64 - bits)).astype(np.int64), minlength=len(a)) for v in (values, twice))
         return shared >= similarity * (all_ - shared)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,32 +124,35 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8, id_colu
     """
     work = WorkTables(documents.sparkSession, "lines")
     rows = documents.select(documents[id_column].cast("long").alias("doc"), documents[text_column].alias("text")).where("doc IS NOT NULL")
-    lines = work.write(rows.mapInArrow(_read, "doc long, line long, f long, g long, bands array<long>"))
-    distinct = lines.groupBy("f", "g").agg(F.min(F.struct("doc", "line")).alias("first"), F.first("bands").alias("bands"))
-    distinct = work.write(distinct.select("f", "g", "first.*", "bands", F.monotonically_increasing_id().alias("node")))
+    bands = ", ".join(f"{name} long" for name in _BAND_NAMES)
+    lines = work.write(rows.mapInArrow(_read, f"doc long, line long, f long, g long, {bands}")).withColumn("place", F.expr(_PLACE))
+    # Numbers only, so that the groups are hashed, not sorted.
+    distinct = lines.groupBy("f", "g").agg(F.min("place").alias("place"), F.count("*").alias("copies"), *(F.first(name).alias(name) for name in _BAND_NAMES))
+    distinct = work.write(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    banded = distinct.select(F.explode("bands").alias("key"), F.col("node").alias("id"))
+    banded = distinct.select(F.explode(F.array(*_BAND_NAMES)).alias("key"), F.col("node").alias("id"))
     pairs = work.write(band_pairs(banded, work, REACH))
 
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = distinct.join(nodes, "node").groupBy("doc").agg(F.collect_list(F.struct("node", "line")).alias("lines"))
+    wanted = distinct.join(nodes, "node").selectExpr("node", _DOC, _LINE).groupBy("doc").agg(F.collect_list(F.struct("node", "line")).alias("lines"))
     texts = work.write(rows.join(wanted, "doc").select("text", "lines").where("text IS NOT NULL").mapInArrow(_pick, "node long, text string"))
     a, b = (texts.toDF(x, f"text_{x}") for x in "ab")
     links = work.write(pairs.join(a, "a").join(b, "b").mapInArrow(_compare(similarity), "a long, b long"))
     work.drop(texts, pairs)
 
-    grouped = distinct.join(components(links, work), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    first = grouped.groupBy("component").agg(F.min(F.struct("doc", "line")).alias("stays"))
+    # Most lines occur once and resemble no other; only the rest are looked up in their documents.
+    grouped = distinct.select("f", "g", "place", "copies", "node").join(components(links, work), "node", "left").where("copies > 1 OR component IS NOT NULL")
+    grouped = grouped.withColumn("component", F.coalesce("component", "node"))
+    first = grouped.groupBy("component").agg(F.min("place").alias("stays"))
     stays = grouped.join(first, "component").select("f", "g", "stays")
-    # Most lines occur once; only those that go are looked up in their documents.
-    gone = lines.select("doc", "line", "f", "g").join(stays, ["f", "g"]).where("struct(doc, line) <> stays")
+    gone = lines.select("doc", "line", "place", "f", "g").join(stays, ["f", "g"]).where("place <> stays")
     gone = gone.groupBy("doc").agg(F.collect_set("line").alias("gone")).withColumnRenamed("doc", "gone_from")
     text = documents[text_column]
     joined = documents.withColumns({"n_lines": F.lit(0), "n_removed": F.lit(0)}).join(gone, documents[id_column].cast("long") == F.col("gone_from"), "left")
     cut = F.split(text, "\n")
     left = F.filter(cut, lambda line, at: ~F.array_contains("gone", at.cast("long")))
     kept_text = F.when(F.col("gone").isNull(), text).otherwise(F.array_join(left, "\n"))
-    words = F.size(F.filter(cut, lambda line: line.rlike(r"[^\s\x{85}\x{A0}\p{Z}\x1c-\x1f]")))
+    words = F.regexp_count(text, F.lit(r"[^\s\x{85}\x{A0}\p{Z}\x1c-\x1f][^\n]*"))
     counted = joined.withColumns({
         "n_lines": F.when(text.isNull(), 0).otherwise(words), "n_removed": F.coalesce(F.when(text.isNotNull() & F.col("gone").isNotNull(), F.size("gone")), F.lit(0)),
         text_column: kept_text,

@@ -82,7 +82,10 @@ class Spans:
 
     def windows(self, bounds: np.ndarray, width: int) -> np.ndarray:
         """Hashes of the spans from each bound to the ``width``-th after it."""
-        sums, inverse = self._sums[bounds], self._inverse[bounds[:-width]]
+        if len(bounds) == len(self._sums):  # every byte is a bound
+            sums, inverse = self._sums, self._inverse[: len(bounds) - width]
+        else:
+            sums, inverse = self._sums[bounds], self._inverse[bounds[:-width]]
         return mix64((sums[width:] - sums[:-width]) * inverse)
 
 
