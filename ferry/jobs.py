@@ -19,8 +19,8 @@ from ferry.functions.normalize import conform_types as conform
 from ferry.functions.normalize import empty_to_null as to_null
 from ferry.functions.normalize import normalize, project_to_target as project
 from ferry.functions.normalize import truncate_timestamps as truncate
-from ferry.operators import checks, compare, counts, dedupe, profile, ranges
-from ferry.plans import copy, keyset, ranged, refresh, staged
+from ferry.operators import checks, compare, counts, dedupe, profile, ranges, references
+from ferry.plans import copy, keyset, ranged, refresh, staged, subset
 from ferry.sinks.csv_export import export_csv as write_csv
 from ferry.sinks.csv_export import export_csv_chunks as write_csv_chunks
 from ferry.sinks.csv_export import timed_write
@@ -268,12 +268,23 @@ def duplicate_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return compare.duplicate_rows_report(spark, source_tables.present(src))
 
 
+def discover_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns whose values are nearly all ids of some table, to restore foreign keys nobody recorded."""
+    src = _source(spark, source_dir)
+    return references.discover_references(spark, src.specs(), source_tables.present(src))
+
+
 # ------------------------------------------------------------------ ranks, ranges, chunks
 def balanced_key_ranges(spark: SparkSession, source_dir: str, table: str = "posts", n: int = 4) -> DataFrame:
     """Equal-count key ranges as NTILE deals distinct keys."""
     return ranges.balanced_key_ranges(_source(spark, source_dir).read(table), n)
 
 
+def balanced_key_ranges_votes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Equal-count key ranges of votes, the largest table."""
+    return balanced_key_ranges(spark, source_dir, "votes")
+
+
 def approx_key_ranges(spark: SparkSession, source_dir: str, table: str = "votes", n: int = 4, rel_error: float = 0.01) -> DataFrame:
     """Disjoint key ranges from sampled split points, with exact row counts."""
     return ranges.approx_key_ranges(_source(spark, source_dir).read(table), n, rel_error)
@@ -284,6 +295,11 @@ def assign_chunks(spark: SparkSession, source_dir: str, table: str = "comments",
     return ranges.assign_chunks(_source(spark, source_dir).read(table), size)
 
 
+def assign_chunks_4000(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Comments in chunks of 4,000 rows, small enough for a loader with little memory."""
+    return assign_chunks(spark, source_dir, "comments", 4000)
+
+
 # ------------------------------------------------------------------ dedupe
 def dedupe_exact_rows(spark: SparkSession, source_dir: str, table: str = "votes") -> DataFrame:
     """Each distinct row once."""
@@ -383,6 +399,28 @@ def replicate_keyset(
     return keyset.copy_keyset(src, _target(spark, target_dir, "keyset"), src.specs()[table], chunk_size)
 
 
+def replicate_keyset_small_chunks(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, table: str = "votes", chunks: int = 10, first_window: int = 3
+) -> DataFrame:
+    """Copy a table in about ten key chunks over two time windows; the second resumes after the first.
+
+    The chunks are numbered through both windows, and each has a commit of its own.
+    """
+    src = _source(spark, source_dir)
+    spec, target = src.specs()[table], _target(spark, target_dir, "keyset")
+    ids = src.scan(spec).select(spec.key).where(F.col(spec.key).isNotNull()).distinct().count()
+    chunk_size = max(1, -(-ids // chunks))
+    begun = keyset.copy_keyset(src, target, spec, chunk_size, max_chunks=first_window)
+    rest = keyset.copy_keyset(src, target, spec, chunk_size)
+    return begun.union(rest.withColumn("chunk_num", F.col("chunk_num") + begun.count()))
+
+
+def extract_test_subset(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """A complete test database around the tenth of all posts whose id ends in 0."""
+    src = _source(spark, source_dir)
+    return subset.extract_subset(spark, source_tables.present(src), _target(spark, target_dir, "subset"), F.col("id") % 10 == 0)
+
+
 def compare_copy_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the direct and the staged copy from the same source and compare their targets."""
     src = _source(spark, source_dir)
