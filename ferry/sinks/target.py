@@ -209,11 +209,11 @@ class Target:
                 self._commit(table, T.StructType.fromJson(m["schema"]), kept, m.get("identity_next"), meta={feed: run})
 
     def replace_partitioned_slots(
-        self, table: str, df: DataFrame, slot_col: str, schema: T.StructType | None = None, drop_others: bool = False
+        self, table: str, df: DataFrame, slot_col: str, schema: T.StructType | None = None, drop_others: bool = False, gone: set[str] = frozenset()
     ) -> int:
         """Write rows split by ``slot_col`` and replace exactly those slots in one commit.
 
-        Slots the rows do not touch keep their segments, unless ``drop_others``.
+        Slots the rows do not touch keep their segments, unless they are ``gone`` or ``drop_others`` is set.
         Each value of ``slot_col`` becomes the slot ``<slot_col>=<value>``.
         """
         schema = schema or self.schema(table) or T.StructType([f for f in df.schema.fields if f.name != slot_col])
@@ -234,7 +234,7 @@ class Target:
             raise
         written = [n for n in fsutil.list_names(self.spark, path) if n.startswith(f"{slot_col}=")]
         new = [Segment(f"{name}/{n}", n) for n in written]
-        touched = {seg.slot for seg in new}
+        touched = {seg.slot for seg in new} | gone
         with self._lock:
             m = self.manifest(table)
             kept = [s for s in self.segments(table) if s.slot not in touched] if m is not None and not drop_others else []
