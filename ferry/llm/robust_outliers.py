@@ -27,8 +27,6 @@ from ferry.llm.storage import WorkTables
 #: Transformed statistics, each with the least standard deviation it is taken to have.
 #: Rates are smoothed by a few pseudo-words, so short texts do not scatter more than long ones.
 FEATURES = {"word_length": 0.08, "symbol_rate": 0.6, "duplicate_line_rate": 0.16, "repeat_rate": 0.08}
-#: Rows that the least deviations count for beside a group's own rows.
-PRIOR_ROWS = 20
 BINS_PER_DOUBLING = 16
 
 SYMBOLS = "#*$%&|<>"
@@ -87,9 +85,11 @@ def _chi2_quantile(share: float) -> float:
     return _N * (1 - spread + NormalDist().inv_cdf(share) * spread**0.5) ** 3
 
 
-def _solved(group: str, centre: np.ndarray, scatter: np.ndarray, rows: float) -> pd.DataFrame:
-    floor = np.diag(np.square(list(FEATURES.values())))
-    scatter = (rows * scatter + PRIOR_ROWS * floor) / (rows + PRIOR_ROWS)
+def _solved(group: str, centre: np.ndarray, scatter: np.ndarray) -> pd.DataFrame:
+    # In units of the least deviations, no direction scatters by less than 1, however many rows there are.
+    units = np.outer(*[list(FEATURES.values())] * 2)
+    spread, axes = np.linalg.eigh(scatter / units)
+    scatter = (axes * np.maximum(spread, 1)) @ axes.T * units
     inverse = np.linalg.inv(scatter)
     weights = [inverse[i, j] * (1 if i == j else 2) for i, j in _PAIRS]
     return pd.DataFrame([[group, *centre, *weights, float(np.linalg.slogdet(scatter)[1])]], columns=["grp", *_CENTRE, *_INVERSE, "log_det"])
@@ -108,15 +108,15 @@ def _concentrate(support: float):
             scatter[i, j] = scatter[j, i] = inside[f"p{i}_{j}"].sum() / rows - centre[i] * centre[j]
         # The nearest rows scatter less than all rows would; a normal cloud tells by how much.
         share = min(rows / upto[-1], 0.999)
-        return _solved(bins["grp"].iloc[0], centre, scatter * _chi2_quantile(share) / _N / share, rows)
+        return _solved(bins["grp"].iloc[0], centre, scatter * _chi2_quantile(share) / _N / share)
 
     return step
 
 
 def _start(quartiles: pd.DataFrame) -> pd.DataFrame:
     row = quartiles.iloc[0]
-    low, middle, high = (np.array([row[f"q{i}"][k] for i in range(_N)]) for k in range(3))
-    return _solved(row["grp"], middle, np.diag(np.square((high - low) / 1.349)), float(row["n"]))
+    low, middle, high = (np.array([row[f"q{i}_{k}"] for i in range(_N)]) for k in (1, 2, 3))
+    return _solved(row["grp"], middle, np.diag(np.square((high - low) / 1.349)))
 
 
 def _distance() -> Column:
@@ -151,10 +151,10 @@ def reject_outliers(
     passing = measured.where(~F.col("base_failed"))
 
     schema = "grp string, " + ", ".join(f"{c} double" for c in [*_CENTRE, *_INVERSE, "log_det"])
-    # Rounded values keep the exact quartiles of a huge group in a small table.
+    # Rounded values keep the exact quartiles of a huge group in a small table. They are values
+    # of the group, not between two of them, so they stay the same if every row is repeated.
     quartiles = passing.groupBy("grp").agg(
-        F.count("*").alias("n"),
-        *(F.percentile(F.round(x, 3), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}") for i, x in enumerate(_X)),
+        *(F.expr(f"percentile_disc({k / 4}) WITHIN GROUP (ORDER BY round({x}, 3))").alias(f"q{i}_{k}") for i, x in enumerate(_X) for k in (1, 2, 3))
     )
     estimates = work.write(quartiles.groupBy("grp").applyInPandas(_start, schema))
     nearness = F.floor(F.log2(_distance() + 1e-9) * BINS_PER_DOUBLING).alias("bin")

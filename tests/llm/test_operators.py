@@ -60,6 +60,18 @@ def test_outliers_are_junk_and_clean_texts_stay(spark):
     assert found[2000]["base_failed"] and found[2001]["base_failed"] and found[2002]["n_words"] == 0 and found[None]["kept"]
 
 
+def test_repeating_every_row_changes_no_outlier(spark):
+    draw = random.Random(9)
+    word = lambda: "".join(draw.choice("aeioulnrst") for _ in range(draw.randint(2, 9)))
+    rows = [(i, " ".join(word() for _ in range(draw.randint(60, 300))) + " #" * (i % 10 == 0) * (i // 10)) for i in range(200)]
+    rows += [(1000 + i, " ".join(word() + "&&&" for _ in range(80))) for i in range(10)]
+    table = spark.createDataFrame([(*r, "en", "s") for r in rows], "doc_id long, text string, lang string, source string")
+    kept = lambda docs: {(r["doc_id"], r["kept"]) for r in robust_outliers.reject_outliers(docs).select("doc_id", "kept").distinct().collect()}
+    once = kept(table)
+    assert {kept for _, kept in once} == {True, False} and (10, True) in once
+    assert kept(table.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100))))) == once
+
+
 def test_text_statistics():
     text = "a b c d e x a b c d e\n\nsame #1\n\nsame #1"
     assert robust_outliers.text_statistics(text) == (15, 23, 2, 1, 10, 3)
