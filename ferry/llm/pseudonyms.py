@@ -35,7 +35,7 @@ SSN = r"\d{3}-\d{2}-\d{4}(?![\d-])"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|\d{3}[.-]\d{3}[.-]\d{4}(?!\d)"
 CARD = r"\d(?:[ -]?\d){12,18}(?!\d)"
 IBAN = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
-PERSONAL = rf"(?<![A-Za-z0-9+(.@-])(?:{EMAIL}|{IPV4}|{ISO_DATE}|{DOT_DATE}|{SLASH_DATE}|{SSN}|{PHONE}|{CARD}|{IBAN})"
+PERSONAL = rf"(?<![A-Za-z0-9+.@-])(?:{EMAIL}|{IPV4}|{ISO_DATE}|{DOT_DATE}|{SLASH_DATE}|{SSN}|{PHONE}|{CARD}|{IBAN})"
 
 
 def _draw(key: Column, label: Column | str, round_: Column, value: Column) -> Column:

@@ -115,6 +115,22 @@ def test_pseudonyms_keep_formats_and_links(spark, documents):
     assert pseudonyms.pseudonymize(days, "key").agg(F.count_distinct("text"), F.min("text"), F.max("text")).first()[:] == (36525, "1901-01-01", "2000-12-31")
 
 
+def _pseudonyms(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["text"] for r in pseudonyms.pseudonymize(rows, "key").orderBy("doc_id").collect()]
+
+
+def test_pseudonyms_inside_parentheses(spark):
+    # Personal values made up for the test.
+    values = [
+        "joe@example.com", "192.168.0.12", "1980-02-29", "29.02.1980", "02/29/1980", "123-45-6789", "4111 1111 1111 1111", "+1 489 555 0950",
+        "(489) 555-0950", "489-555-0950", "DE89 3704 0044 0532 0130 00",
+    ]
+    found = _pseudonyms(spark, values + [f"({value})" for value in values])
+    plain, inside = found[: len(values)], found[len(values) :]
+    assert not set(plain) & set(values) and inside == [f"({value})" for value in plain]
+
+
 def test_near_duplicates_by_shingles(spark, documents):
     found = {(r["doc_id"], r["n_shingles"]): (r["component_id"], r["kept"]) for r in lsh_forest.near_duplicates(documents, 3, 85).collect()}
     by_id = {k[0]: v for k, v in found.items()}
