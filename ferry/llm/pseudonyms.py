@@ -22,6 +22,8 @@ email      name@domain                                     separators, domain
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,11 @@ DOT_DATE = r"\d{2}\.\d{2}\.\d{4}(?!\d)"
 SLASH_DATE = r"\d{2}/\d{2}/\d{4}(?!\d)"
 SSN = r"\d{3}-\d{2}-\d{4}(?![\d-])"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|\d{3}[.-]\d{3}[.-]\d{4}(?!\d)"
-CARD = r"\d(?:[ -]?\d){12,18}(?!\d)"
+#: Cards in their usual groups, which tell where one starts among other numbers.
+GROUPED_CARD = r"(?:[3-6]\d{3}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5})(?!\d)"
+#: What a card number does not run into after a space.
+_NEXT = rf"{IPV4}|{ISO_DATE}|{DOT_DATE}|{SLASH_DATE}|{SSN}|{PHONE}|3\d{{3}}[ -]\d{{6}}[ -]\d{{5}}(?!\d)"
+CARD = rf"(?!(?:\d{{1,3}}[ -])*\d{{1,3}} {GROUPED_CARD})\d(?:(?: (?!{_NEXT})|-)?\d){{12,18}}(?!\d)"
 IBAN = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
 PERSONAL = rf"(?<![A-Za-z0-9+.@-])(?:{EMAIL}|{IPV4}|{ISO_DATE}|{DOT_DATE}|{SLASH_DATE}|{SSN}|{PHONE}|{CARD}|{IBAN})"
 
@@ -122,6 +128,23 @@ def _card(value: Column, key: Column) -> Column:
     return _into(value, F.concat(body, check.cast("string")))
 
 
+def _is_card(value: Column) -> Column:
+    digits = F.regexp_replace(value, "[ -]", "")
+    return digits.rlike("^[0-9]{13,19}$") & ((F.pmod(_luhn_sum(digits), F.lit(10)) == 0) | digits.rlike("^[3-6][0-9]{15}$"))
+
+
+def _rename_start(value: Column, valid: Callable[[Column], Column], rename: Callable[[Column], Column]) -> Column:
+    """Rename the longest valid start of a value that ends before a separator, or else nothing.
+
+    A number that follows, such as a card's security code, may have been read as a part of it.
+    """
+    lengths = F.sequence(F.length(value), F.lit(1), F.lit(-1))
+    start = lambda n: F.substr(value, F.lit(1), n)
+    ends = F.filter(lengths, lambda n: F.substr(value, n, F.lit(2)).rlike("^[0-9A-Z](?:[ -]|$)"))
+    longest = F.slice(F.filter(ends, lambda n: valid(start(n))), 1, 1)
+    return F.coalesce(F.get(F.transform(longest, lambda n: F.concat(rename(start(n)), F.substr(value, n + 1))), F.lit(0)), value)
+
+
 def _ipv4(value: Column, key: Column) -> Column:
     parts = F.split(value, r"\.")
     number = F.aggregate(parts, F.lit(0).cast("long"), lambda total, part: total * 256 + part.cast("long"))
@@ -146,8 +169,6 @@ def _date(value: Column, pattern: str, key: Column) -> Column:
 
 def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one recognised value; a value that fails its validation stays."""
-    digits = F.regexp_replace(value, "[^0-9]", "")
-    is_card = (F.pmod(_luhn_sum(digits), F.lit(10)) == 0) | ((F.length(digits) == 16) & digits.rlike("^[3-6]"))
     country = F.regexp_extract(value, r"^\+\d{1,3}", 0)
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (
@@ -158,7 +179,7 @@ def pseudonym(value: Column, key: Column) -> Column:
         .when(whole(SLASH_DATE), F.coalesce(_date(value, "MM/dd/yyyy", key), value))
         .when(whole(SSN), _permute_text(value, key, "ssn"))
         .when(whole(PHONE), F.concat(country, _permute_text(F.substr(value, F.length(country) + 1), key, "phone")))
-        .when(whole(CARD), F.when(is_card, _card(value, key)).otherwise(value))
+        .when(value.rlike("^[0-9 -]+$"), _rename_start(value, _is_card, lambda card: _card(card, key)))
         .otherwise(F.concat(F.substr(value, F.lit(1), F.lit(2)), _permute_text(F.substr(value, F.lit(3)), key, "iban")))
     )
 

@@ -131,6 +131,18 @@ def test_pseudonyms_inside_parentheses(spark):
     assert not set(plain) & set(values) and inside == [f"({value})" for value in plain]
 
 
+def test_pseudonyms_of_cards_beside_other_numbers(spark):
+    # Personal values made up for the test.
+    visa, amex = "4111 1111 1111 1111", "3782 822463 10005"
+    new_visa, new_amex, ssn, date = _pseudonyms(spark, [visa, amex, "123-45-6789", "12/31/2027"])
+    assert new_visa != visa and new_amex != amex
+    found = _pseudonyms(spark, [f"{visa} 123", f"{visa} 12/27", f"12 {visa} 123", f"{amex} 1234", f"{amex} {amex}", f"{visa} {visa}", f"{visa} 123-45-6789", f"{visa} 12/31/2027"])
+    assert found == [
+        f"{new_visa} 123", f"{new_visa} 12/27", f"12 {new_visa} 123", f"{new_amex} 1234", f"{new_amex} {new_amex}", f"{new_visa} {new_visa}", f"{new_visa} {ssn}", f"{new_visa} {date}",
+    ]
+    assert _pseudonyms(spark, ["1234567890123"]) == ["1234567890123"]
+
+
 def test_near_duplicates_by_shingles(spark, documents):
     found = {(r["doc_id"], r["n_shingles"]): (r["component_id"], r["kept"]) for r in lsh_forest.near_duplicates(documents, 3, 85).collect()}
     by_id = {k[0]: v for k, v in found.items()}
