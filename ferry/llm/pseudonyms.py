@@ -13,7 +13,8 @@ card       13 to 19 digits that pass the Luhn test, or     separators, first dig
            16 digits with a card issuer's first digit
 phone      +country (area) number, or area-number forms    separators, country code
 ssn        ddd-dd-dddd                                     separators
-iban       two letters, two digits, 11 to 30 more          separators, country
+iban       two letters, two check digits that hold,        separators, country, check modulo 97
+           8 to 31 more
 ipv4       four numbers up to 255                          dots
 date       yyyy-mm-dd, dd.mm.yyyy, mm/dd/yyyy that exist   order, separators, century
 email      name@domain                                     separators, domain
@@ -40,7 +41,15 @@ GROUPED_CARD = r"(?:[3-6]\d{3}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5})(?!\d
 #: What a card number does not run into after a space.
 _NEXT = rf"{IPV4}|{ISO_DATE}|{DOT_DATE}|{SLASH_DATE}|{SSN}|{PHONE}|3\d{{3}}[ -]\d{{6}}[ -]\d{{5}}(?!\d)"
 CARD = rf"(?!(?:\d{{1,3}}[ -])*\d{{1,3}} {GROUPED_CARD})\d(?:(?: (?!{_NEXT})|-)?\d){{12,18}}(?!\d)"
-IBAN = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+#: Countries by the length of their account numbers.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV", 22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+_KNOWN_IBAN = "(?=[A-Z]{2}[0-9]{2})(?:" + "|".join(f"(?:{c})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_LENGTHS.items()) + ")(?![A-Za-z0-9])"
+#: Of other countries, an account number ends where the next one starts.
+IBAN = rf"{_KNOWN_IBAN}|[A-Z]{{2}}\d{{2}}(?: ?(?!{_KNOWN_IBAN})[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?(?![A-Za-z0-9])"
 PERSONAL = rf"(?<![A-Za-z0-9+.@-])(?:{EMAIL}|{IPV4}|{ISO_DATE}|{DOT_DATE}|{SLASH_DATE}|{SSN}|{PHONE}|{CARD}|{IBAN})"
 
 
@@ -133,6 +142,24 @@ def _is_card(value: Column) -> Column:
     return digits.rlike("^[0-9]{13,19}$") & ((F.pmod(_luhn_sum(digits), F.lit(10)) == 0) | digits.rlike("^[3-6][0-9]{15}$"))
 
 
+def _iban_remainder(value: Column) -> Column:
+    """An account number modulo 97, its first four characters last and letters as 10 to 35."""
+    code = F.regexp_replace(value, " ", "")
+    moved = F.concat(F.substr(code, F.lit(5)), F.substr(code, F.lit(1), F.lit(4)))
+    add = lambda total, c: F.when(c.between("0", "9"), total * 10 + F.ascii(c) - 48).otherwise(total * 100 + F.ascii(c) - 55) % 97
+    return F.aggregate(F.split(moved, ""), F.lit(0), add)
+
+
+def _is_iban(value: Column) -> Column:
+    return F.substr(value, F.lit(3), F.lit(2)).between("02", "98") & (_iban_remainder(value) == 1)
+
+
+def _iban(value: Column, key: Column) -> Column:
+    """Permute all but the country and compute the check digits anew."""
+    country, account = F.substr(value, F.lit(1), F.lit(2)), _permute_text(F.substr(value, F.lit(5)), key, "iban")
+    return F.transform(F.array(account), lambda new: F.concat(country, F.lpad((98 - _iban_remainder(F.concat(country, F.lit("00"), new))).cast("string"), 2, "0"), new))[0]
+
+
 def _rename_start(value: Column, valid: Callable[[Column], Column], rename: Callable[[Column], Column]) -> Column:
     """Rename the longest valid start of a value that ends before a separator, or else nothing.
 
@@ -171,6 +198,8 @@ def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one recognised value; a value that fails its validation stays."""
     country = F.regexp_extract(value, r"^\+\d{1,3}", 0)
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
+    cards = lambda text: _rename_start(text, _is_card, lambda card: _card(card, key))
+    ibans = _rename_start(value, _is_iban, lambda iban: _iban(iban, key))
     return (
         F.when(value.contains("@"), F.concat(_permute_text(F.substring_index(value, "@", 1), key, "email"), F.lit("@"), F.substring_index(value, "@", -1)))
         .when(whole(IPV4), _ipv4(value, key))
@@ -179,8 +208,9 @@ def pseudonym(value: Column, key: Column) -> Column:
         .when(whole(SLASH_DATE), F.coalesce(_date(value, "MM/dd/yyyy", key), value))
         .when(whole(SSN), _permute_text(value, key, "ssn"))
         .when(whole(PHONE), F.concat(country, _permute_text(F.substr(value, F.length(country) + 1), key, "phone")))
-        .when(value.rlike("^[0-9 -]+$"), _rename_start(value, _is_card, lambda card: _card(card, key)))
-        .otherwise(F.concat(F.substr(value, F.lit(1), F.lit(2)), _permute_text(F.substr(value, F.lit(3)), key, "iban")))
+        .when(value.rlike("^[0-9 -]+$"), cards(value))
+        # A code that is no account number may stand before a card number.
+        .otherwise(F.when(ibans != value, ibans).otherwise(F.concat(F.substr(value, F.lit(1), F.lit(4)), cards(F.substr(value, F.lit(5))))))
     )
 
 

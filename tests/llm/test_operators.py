@@ -143,6 +143,21 @@ def test_pseudonyms_of_cards_beside_other_numbers(spark):
     assert _pseudonyms(spark, ["1234567890123"]) == ["1234567890123"]
 
 
+def test_pseudonyms_of_account_numbers_are_valid(spark):
+    # Personal values made up for the test.
+    accounts = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "BE68 5390 0754 7034", "NO93 8601 1117 947"]
+    valid = lambda code: int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
+    found = _pseudonyms(spark, accounts)
+    for old, new in zip(accounts, found):
+        assert new != old and new[:2] == old[:2] and valid(new.replace(" ", "")) and [c == " " for c in new] == [c == " " for c in old]
+    card = _pseudonyms(spark, ["4111 1111 1111 1111"])[0]
+    assert _pseudonyms(spark, [f"{accounts[2]} EUR", f"{accounts[2]} 4111 1111 1111 1111", f"AB12 {accounts[0]}", "AB12 4111 1111 1111 1111"]) == [
+        f"{found[2]} EUR", f"{found[2]} {card}", f"AB12 {found[0]}", f"AB12 {card}",
+    ]
+    clean = ["AB12CDEF3456", "GB81WEST12345698765432"]
+    assert _pseudonyms(spark, clean) == clean
+
+
 def test_near_duplicates_by_shingles(spark, documents):
     found = {(r["doc_id"], r["n_shingles"]): (r["component_id"], r["kept"]) for r in lsh_forest.near_duplicates(documents, 3, 85).collect()}
     by_id = {k[0]: v for k, v in found.items()}
