@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ferry.llm.fuzzy_lines import remove_repeated_lines
 from ferry.llm.language_spans import keep_identified, train
 from ferry.llm.lsh_forest import near_duplicates
-from ferry.llm.queries import bpe_ranks
+from ferry.llm.queries import bpe_added_tokens, bpe_ranks
 from ferry.llm.source_mix import mix_sources
 from ferry.llm.storage import WorkTables
 from ferry.llm.window_packing import pack
@@ -44,7 +44,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents in sequences of 1024."""
-    return pack(docs, bpe_ranks())
+    return pack(docs, bpe_ranks(), added=bpe_added_tokens())
 
 
 STAGES = [

@@ -16,7 +16,7 @@ from ferry.llm.robust_outliers import reject_outliers
 from ferry.llm.source_mix import mix_report
 from ferry.llm.suffix_dedup import remove_repeated_passages
 from ferry.llm.token_counts import count_tokens, ranked_vocabulary
-from ferry.llm.window_packing import pack, read_ranks
+from ferry.llm.window_packing import pack, read_added_tokens, read_ranks
 
 
 def _tokenizer(name: str) -> str:
@@ -28,6 +28,11 @@ def bpe_ranks() -> dict[bytes, int]:
     return read_ranks(_tokenizer("byte_bpe_50k.tiktoken"))
 
 
+def bpe_added_tokens() -> dict[str, int]:
+    """The tokens that the same vocabulary never splits."""
+    return read_added_tokens(_tokenizer("byte_bpe_50k.json"))
+
+
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
@@ -76,7 +81,7 @@ def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 1024 tokens."""
-    pieces = pack(_documents(spark, sf_dir), bpe_ranks())
+    pieces = pack(_documents(spark, sf_dir), bpe_ranks(), added=bpe_added_tokens())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -34,13 +34,16 @@ Piece = tuple[int, int, int]
 
 
 class ByteBpe:
-    """Token ids of whole texts by a byte-level BPE rank file."""
+    """Token ids of whole texts by a byte-level BPE rank file.
 
-    def __init__(self, ranks: dict[bytes, int]):
+    ``added`` has the tokens that stand for themselves wherever a text holds them.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], added: dict[str, int]):
         import tiktoken
 
         self._any, self._single = (
-            tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}) for pattern in (PATTERN, SINGLE_SPACED)
+            tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens=added) for pattern in (PATTERN, SINGLE_SPACED)
         )
 
     def ids(self, text: str | None) -> bytes:
@@ -48,7 +51,7 @@ class ByteBpe:
         if not text:
             return b""
         encoding = self._any if _SPACED.search(text) else self._single
-        return encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+        return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -59,6 +62,14 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def read_added_tokens(path: str) -> dict[str, int]:
+    """The added tokens of a tokenizer's JSON file and their ids."""
+    import json
+
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 def difference(sizes: list[int], windows: int) -> list[list[int]]:
     """Divide items among windows with nearly equal sums by multiway differencing."""
     heap = []
@@ -114,21 +125,26 @@ def fill_windows(pieces: list[Piece], capacity: int) -> list[list[Piece]]:
     return windows
 
 
-def pack(documents: DataFrame, ranks: dict[bytes, int], capacity: int = 1024, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def pack(
+    documents: DataFrame, ranks: dict[bytes, int], capacity: int = 1024, id_column: str = "doc_id", text_column: str = "text",
+    added: dict[str, int] | None = None,
+) -> DataFrame:
     """One row for each piece of a document: where it starts in it and where it lies in which sequence.
 
     A document's ids are those of its whole text and a closing 0. ``ids`` holds the piece's
     ids as little-endian 32-bit numbers, ``doc_tokens`` the document's number of ids. Each
     id lies in one piece, and the pieces of a sequence follow each other from offset 0.
+    ``added`` has the ids of tokens that are never split, such as an end-of-text mark.
 
     A NULL or empty text has only the closing id. Repeated rows and NULL ids are packed like
     others, other columns are ignored, and an empty table gives an empty result.
     """
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
-    mark = len(ranks), hash(frozenset(ranks.items()))
+    added = added or {}
+    mark = len(ranks), hash(frozenset(ranks.items())), tuple(added.items())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = per_worker(("bpe", mark), lambda: ByteBpe(shared.value))
+        encoder = per_worker(("bpe", mark), lambda: ByteBpe(shared.value, added))
         yield from _pack(batches, encoder.ids, capacity, TaskContext.get().partitionId() << 36)
 
     rows = documents.select(documents[id_column].alias("id"), documents[text_column].alias("text"))

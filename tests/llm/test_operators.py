@@ -204,6 +204,21 @@ def test_packed_pieces_hold_every_id_once(spark, documents, texts):
         assert end <= 256
 
 
+def test_added_tokens_stay_whole(spark, monkeypatch):
+    from tokenizers import Tokenizer
+
+    from ferry.llm import queries
+
+    texts = ["one<|endoftext|>two", "a  <|endoftext|>\n\n b <|endoftext|>", "<|endoftext|><|endoftext|", "x <|endoftext|> y"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    exact = Tokenizer.from_file(_tokenizer("byte_bpe_50k.json"))
+    pieces = window_packing.pack(table, queries.bpe_ranks(), added=queries.bpe_added_tokens()).collect()
+    found = {p["doc_id"]: np.frombuffer(p["ids"], "<u4").tolist() for p in pieces}
+    assert found == {i: exact.encode(text, add_special_tokens=False).ids + [0] for i, text in enumerate(texts)}
+    monkeypatch.setattr(queries, "_documents", lambda spark, sf_dir: table)
+    assert {r["doc_id"]: r["doc_tokens"] for r in queries.packed_sequences(spark, "").collect()} == {i: len(ids) for i, ids in found.items()}
+
+
 def test_differencing_gives_near_equal_windows():
     sizes = np.random.default_rng(4).integers(1, 1000, 400).tolist()
     sums = [sum(sizes[i] for i in window) for window in window_packing.difference(sizes, 20)]
