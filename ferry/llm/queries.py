@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferry.llm.credential_links import find_credentials
 from ferry.llm.fuzzy_lines import remove_repeated_lines
 from ferry.llm.language_spans import identify, train
 from ferry.llm.lsh_forest import near_duplicates
 from ferry.llm.metric_join import link_similar
 from ferry.llm.pseudonyms import pseudonymize
 from ferry.llm.robust_outliers import reject_outliers
+from ferry.llm.source_divergence import compare_sources
 from ferry.llm.source_mix import mix_report
 from ferry.llm.suffix_dedup import remove_repeated_passages
+from ferry.llm.target_resampling import resample
 from ferry.llm.token_counts import count_tokens, ranked_vocabulary
 from ferry.llm.window_packing import pack, read_added_tokens, read_ranks
 
@@ -94,3 +97,26 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document a mix takes whose sources weigh 1, 2 and 3 in turn."""
     return mix_report(_documents(spark, sf_dir))
+
+
+def source_vocabularies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the words of every source are from those of its language's other sources, and which words set it apart."""
+    return compare_sources(_documents(spark, sf_dir))
+
+
+def target_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and the rank of the twentieth that is drawn for it."""
+    found = resample(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def linked_credentials(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document holds secrets, and a digest of those that can be told without their surroundings."""
+    found = find_credentials(_documents(spark, sf_dir))
+
+    def text(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    counts = (F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex"))
+    base = F.filter("spans", lambda span: ~span.linked)
+    return found.select("doc_id", *counts, F.sha2(text(base), 256).alias("base_sha256"), text(F.col("spans")).alias("spans"))
