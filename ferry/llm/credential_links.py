@@ -89,7 +89,7 @@ def find_credentials(documents: DataFrame, scope: int = SCOPE, id_column: str =
     ends = F.max(F.when(known, F.col("end"))).over(in_text.rangeBetween(Window.unboundedPreceding, 0))
     starts = F.min(F.when(known, F.col("start"))).over(in_text.rangeBetween(0, Window.unboundedFollowing))
     free = (F.coalesce(ends, F.lit(0)) <= F.col("start")) & (F.coalesce(starts, F.col("end")) >= F.col("end"))
-    complete = free
+    complete = free & F.col("kind").isNotNull()
     for part in sorted({part for kind in KINDS for part in kind.needs}):
         near = F.max(holds(lambda kind: kind.part == part)).over(in_text.rangeBetween(-scope, scope))
         complete &= near | ~holds(lambda kind: part in kind.needs)

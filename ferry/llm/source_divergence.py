@@ -23,8 +23,6 @@ from ferry.llm.storage import WorkTables
 
 #: A-Z become lower case; other ASCII characters than letters separate terms.
 _TERM_BYTES = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in bytes(range(256)).lower())
-#: Terms in a block of the matrix, on average, and sources in a band.
-BLOCK, BAND = 4096, 256
 PRIOR = 5
 
 
@@ -104,28 +102,35 @@ def walk_together(a: Quadtree, b: Quadtree, zeros_a: np.ndarray, zeros_b: np.nda
     return apart, met
 
 
-def _compare_sources(key: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
-    """Sources of two bands over one block of terms; rows without a term give a source's share of an absent term."""
-    lang, _, *bands = (part.as_py() for part in key)
-    source, term, share = (cells[name].to_numpy() for name in ("number", "column", "share"))
-    held = term >= 0
-    # Frequent terms first, so that empty squares grow large.
-    terms, column, times = np.unique(term[held], return_inverse=True, return_counts=True)
-    place = np.empty(len(terms), dtype=np.int64)
-    place[np.argsort(-times, kind="stable")] = np.arange(len(terms))
-    levels = int(max(len(terms), BAND) - 1).bit_length()
-    sides = []
-    for band in dict.fromkeys(bands):
-        own = source // BAND == band
-        absent = own & ~held
-        order = np.argsort(source[absent])
-        sources, zeros = source[absent][order], share[absent][order]
-        tree = Quadtree(np.searchsorted(sources, source[held & own]), place[column[own[held]]], share[held & own], levels)
-        sides.append((tree, zeros, sources))
-    (a, zeros_a, first), (b, zeros_b, second) = sides[0], sides[-1]
-    apart, met = walk_together(a, b, zeros_a, zeros_b)
-    x, y = np.triu_indices(len(first), 1) if a is b else (part.ravel() for part in np.indices(apart.shape))
-    return pa.table({"lang": pa.array([lang] * len(x), pa.string()), "a": first[x].astype(np.int64), "b": second[y].astype(np.int64), "apart": apart[x, y], "met": met[x, y]})
+def _comparison(band: int):
+    """Compares the sources of two bands over one block of terms.
+
+    Rows without a term give a source's share of an absent term.
+    """
+
+    def compare(key: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
+        lang, _, *bands = (part.as_py() for part in key)
+        source, term, share = (cells[name].to_numpy() for name in ("number", "column", "share"))
+        held = term >= 0
+        # Frequent terms first, so that empty squares grow large.
+        terms, column, times = np.unique(term[held], return_inverse=True, return_counts=True)
+        place = np.empty(len(terms), dtype=np.int64)
+        place[np.argsort(-times, kind="stable")] = np.arange(len(terms))
+        levels = int(max(len(terms), band) - 1).bit_length()
+        sides = []
+        for own_band in dict.fromkeys(bands):
+            own = source // band == own_band
+            absent = own & ~held
+            order = np.argsort(source[absent])
+            sources, zeros = source[absent][order], share[absent][order]
+            tree = Quadtree(np.searchsorted(sources, source[held & own]), place[column[own[held]]], share[held & own], levels)
+            sides.append((tree, zeros, sources))
+        (a, zeros_a, first), (b, zeros_b, second) = sides[0], sides[-1]
+        apart, met = walk_together(a, b, zeros_a, zeros_b)
+        x, y = np.triu_indices(len(first), 1) if a is b else (part.ravel() for part in np.indices(apart.shape))
+        return pa.table({"lang": pa.array([lang] * len(x), pa.string()), "a": first[x].astype(np.int64), "b": second[y].astype(np.int64), "apart": apart[x, y], "met": met[x, y]})
+
+    return compare
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
@@ -136,6 +141,7 @@ def _share(count: Column, total: Column, terms: Column) -> Column:
 
 def compare_sources(
     documents: DataFrame, least_documents: int = 30, top_terms: int = 50, lang_column: str = "lang", source_column: str = "source", text_column: str = "text",
+    block: int = 4096, band: int = 256,
 ) -> DataFrame:
     """What sets each source apart from its language's other sources, and by which terms.
 
@@ -152,6 +158,8 @@ def compare_sources(
     its own. A source without terms is compared too; in a language without kept terms all values
     are 0. Repeated rows count as often as they occur. Other columns are ignored, and an empty
     table gives an empty result.
+
+    A task holds about ``block`` terms of two bands of ``band`` sources.
     """
     work = WorkTables(documents.sparkSession, "divergence")
     blank = F.lit("")
@@ -181,13 +189,13 @@ def compare_sources(
     terms = above.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), "value", F.row_number().over(order.orderBy(F.desc("value"), "term")).alias("rank"))
     terms = terms.where(F.col("rank") <= top_terms)
 
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("terms") / BLOCK))
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("terms") / block))
     matrix = cells.select("lang", "number", "sources", "column", "share", F.pmod(F.xxhash64("column"), blocks).alias("block"))
     missing = groups.select("lang", "number", "sources", F.lit(-1).cast("long").alias("column"), F.col("absent").alias("share"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"))
-    other = F.explode(F.sequence(F.lit(0), F.floor((F.col("sources") - 1) / BAND).cast("int"))).alias("other")
-    banded = matrix.union(missing).select("lang", "block", "number", "column", "share", F.floor(F.col("number") / BAND).cast("int").alias("band"), other)
+    other = F.explode(F.sequence(F.lit(0), F.floor((F.col("sources") - 1) / band).cast("int"))).alias("other")
+    banded = matrix.union(missing).select("lang", "block", "number", "column", "share", F.floor(F.col("number") / band).cast("int").alias("band"), other)
     banded = banded.select("lang", "block", F.least("band", "other").alias("band_a"), F.greatest("band", "other").alias("band_b"), "number", "column", "share")
-    compared = banded.groupBy("lang", "block", "band_a", "band_b").applyInArrow(_compare_sources, "lang string, a long, b long, apart long, met long")
+    compared = banded.groupBy("lang", "block", "band_a", "band_b").applyInArrow(_comparison(band), "lang string, a long, b long, apart long, met long")
     sums = compared.groupBy("lang", "a", "b").agg(F.sum("apart").alias("apart"), F.sum("met").alias("met"))
     a, b = (groups.select("lang", F.col("number").cast("long").alias(x), F.col("source").alias(f"source_{x}"), F.col("absent").alias(f"absent_{x}"), *more) for x, more in (("a", ["terms"]), ("b", [])))
     pairs = sums.join(a, ["lang", "a"]).join(b, ["lang", "b"])
