@@ -24,7 +24,7 @@ from ferry.operators.checks import parent_keys, required_columns, resolved, too_
 from ferry.operators.compare import compare_tables
 from ferry.operators.dedupe import POST_VERSION_ORDER, dedupe_exact_rows, latest_per_key, merge_latest
 from ferry.plans.copy import next_id_of, rows_for, run_parallel, write_checked
-from ferry.sinks.target import Target
+from ferry.sinks.target import DELETED, Target
 from ferry.sources.files import ParquetSource
 
 CHECKS = ("not_null", "primary_key", "value_fit", "row_count")
@@ -292,6 +292,7 @@ def evolve_additive(target: Target, table: str, incoming: DataFrame) -> DataFram
 BUCKET = "_bucket"
 BUCKET_BYTES = 1 << 28
 LEAST_BUCKETS = 8
+IS_DELETE = "is_delete"
 
 
 def bucket_count(target: Target, table: str) -> int:
@@ -300,9 +301,11 @@ def bucket_count(target: Target, table: str) -> int:
     return max(LEAST_BUCKETS, -(-size // BUCKET_BYTES))
 
 
-def _bucketed(rows: DataFrame, key: str, n: int) -> DataFrame:
-    """Rows with their bucket; one task writes each."""
-    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(col(key)), F.lit(n))).repartition(BUCKET)
+def _buckets_for(rows: DataFrame) -> int:
+    """Buckets for rows that are not stored yet, by the bytes of their values."""
+    sizes = [F.coalesce(F.octet_length(col(f.name)), F.lit(0)) if isinstance(f.dataType, (T.StringType, T.BinaryType)) else F.lit(8) for f in rows.schema.fields]
+    size = rows.agg(F.sum(reduce(lambda a, b: a + b, sizes).cast("bigint"))).first()[0] or 0
+    return max(LEAST_BUCKETS, -(-size // BUCKET_BYTES))
 
 
 def _buckets_of(target: Target, table: str) -> int | None:
@@ -312,48 +315,61 @@ def _buckets_of(target: Target, table: str) -> int | None:
     return None
 
 
-def upsert(
-    target: Target, table: str, incoming: DataFrame, key: str = "id", buckets: int | None = None, order: tuple[str, ...] = POST_VERSION_ORDER
+def _latest_events(target: Target, table: str, buckets: list[int] | None = None) -> DataFrame:
+    """The stored rows and delete marks of some buckets, or of all."""
+    wanted = None if buckets is None else {f"{BUCKET}={b}" for b in buckets}
+    held = [s for s in target.segments(table) if wanted is None or (s.slot or "").removesuffix(DELETED) in wanted]
+
+    def read(deleted: bool) -> DataFrame:
+        schema = target.schema(table)
+        paths = [f"{target.root}/{table}/{s.path}" for s in held if (s.slot or "").endswith(DELETED) == deleted]
+        rows = target.spark.read.schema(schema).parquet(*paths) if paths else target.spark.createDataFrame([], schema)
+        return rows.withColumn(IS_DELETE, F.lit(deleted))
+
+    return read(False).union(read(True))
+
+
+def apply_changes(
+    target: Target, table: str, changes: DataFrame, key: str = "id", buckets: int | None = None, order: tuple[str, ...] = POST_VERSION_ORDER
 ) -> DataFrame:
-    """Merge a batch into a keyed table so each key keeps its latest version.
+    """Apply a batch of inserts, updates and deletes to a keyed table, in one commit.
 
-    The table is kept as hash buckets of its key, each a slot of the target.
-    A batch rewrites only the buckets it touches: the current rows of those
-    buckets are merged with the batch and the buckets are replaced in one
-    commit, so readers see the table before or after the whole batch. Merging
-    the same batch again changes nothing.
+    Changes have the table's columns and ``is_delete``. A delete needs its key and the first
+    column of ``order``, the moment of the event; its other columns don't count. For each key the
+    latest event is kept, so batches may come in any order and more than once. A delete beats
+    other events of the same moment; ``order`` decides between those. What is kept of a deleted
+    key is a mark that readers don't see, which stops older events from bringing the row back.
+
+    The table is kept as hash buckets of its key, each a slot of the target. A batch rewrites only
+    the buckets it touches.
     """
-    if not target.exists(table):
-        n = buckets or LEAST_BUCKETS
-        rows = latest_per_key(incoming, key, order)
-        target.replace_partitioned_slots(table, _bucketed(rows, key, n), BUCKET, rows.schema, drop_others=True)
-        _remember_buckets(target, table, n)
-        return target.read(table)
+    events = order[:1] + (IS_DELETE,) + order[1:]
+    changes = changes.withColumn(IS_DELETE, F.coalesce(col(IS_DELETE), F.lit(False)))
     n = _buckets_of(target, table)
-    wanted = buckets or bucket_count(target, table)
+    wanted = buckets or (bucket_count(target, table) if target.segments(table) else _buckets_for(changes))
+    touched = None
     if n is None or wanted > 2 * n:
-        # A table written by other jobs, or one that has outgrown its buckets, is dealt anew.
+        # A new table, one written by other jobs, or one that has outgrown its buckets, is dealt anew.
         n = wanted
-        merged = merge_latest(target.read(table), incoming, key, order)
-        target.replace_partitioned_slots(table, _bucketed(merged, key, n), BUCKET, drop_others=True)
-        _remember_buckets(target, table, n)
-        return target.read(table)
-    batch = incoming.withColumn(BUCKET, F.pmod(F.xxhash64(col(key)), F.lit(n)))
-    touched = [int(r[0]) for r in batch.select(BUCKET).distinct().collect()]
-    current = _read_buckets(target, table, touched)
-    merged = merge_latest(current, batch.drop(BUCKET), key, order)
-    target.replace_partitioned_slots(table, _bucketed(merged, key, n), BUCKET)
+    else:
+        touched = [int(r[0]) for r in changes.select(F.pmod(F.xxhash64(col(key)), F.lit(n))).distinct().collect()]
+    if target.exists(table):
+        latest = merge_latest(_latest_events(target, table, touched), changes, key, events)
+    else:
+        latest = latest_per_key(changes, key, events)
+    slot = F.concat(F.pmod(F.xxhash64(col(key)), F.lit(n)).cast("string"), F.when(col(IS_DELETE), DELETED).otherwise(""))
+    dealt = latest.withColumn(BUCKET, slot).drop(IS_DELETE).repartition(BUCKET)
+    schema = target.schema(table) or changes.drop(IS_DELETE).schema
+    # A bucket may lose its last row or its last mark, so both slots are replaced.
+    gone = {f"{BUCKET}={b}{part}" for b in touched or () for part in ("", DELETED)}
+    target.replace_partitioned_slots(table, dealt, BUCKET, schema, drop_others=touched is None, gone=gone)
+    if touched is None:
+        target.set_meta(table, buckets=n)
     return target.read(table)
 
 
-def _read_buckets(target: Target, table: str, buckets: list[int]) -> DataFrame:
-    wanted = {f"{BUCKET}={b}" for b in buckets}
-    schema = target.schema(table)
-    paths = [f"{target.root}/{table}/{s.path}" for s in target.segments(table) if s.slot in wanted]
-    if not paths:
-        return target.spark.createDataFrame([], schema)
-    return target.spark.read.schema(schema).parquet(*paths)
-
-
-def _remember_buckets(target: Target, table: str, n: int) -> None:
-    target.set_meta(table, buckets=n)
+def upsert(
+    target: Target, table: str, incoming: DataFrame, key: str = "id", buckets: int | None = None, order: tuple[str, ...] = POST_VERSION_ORDER
+) -> DataFrame:
+    """Merge a batch of rows into a keyed table so each key keeps its latest version; see ``apply_changes``."""
+    return apply_changes(target, table, incoming.withColumn(IS_DELETE, F.lit(False)), key, buckets, order)

@@ -33,6 +33,9 @@ from ferry import fsutil
 from ferry.catalog import col
 
 LOG = "_log"
+#: Slots whose names end like this hold marks of deleted keys. They are published with the
+#: rows, in the same commit, but are no rows of the table.
+DELETED = "-deleted"
 
 
 class CommitConflict(RuntimeError):
@@ -91,7 +94,7 @@ class Target:
         if m is None:
             raise ValueError(f"target table {table!r} does not exist in {self.root}")
         schema = T.StructType.fromJson(m["schema"])
-        paths = [f"{self._table_dir(table)}/{s['path']}" for s in m["segments"]]
+        paths = [f"{self._table_dir(table)}/{s['path']}" for s in m["segments"] if not (s.get("slot") or "").endswith(DELETED)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -241,9 +244,36 @@ class Target:
             ident = m.get("identity_next") if m is not None else None
             return self._commit(table, schema, kept + new, ident)
 
-    def compact(self, table: str) -> int:
-        """Rewrite all segments of a table into one, so later reads list fewer files."""
-        return self.replace(table, self.read(table))
+    def compact(self, table: str) -> int | None:
+        """Join the segments of each slot, so later reads list fewer files; rows added meanwhile stay.
+
+        All batches of a feed become one, except the latest, which a stream may send again after a
+        stop. So a feed that starts over still finds the rows that it has to replace.
+        """
+        parts: dict[str | None, list[Segment]] = {}
+        latest: dict[str, tuple[int, str]] = {}
+        for seg in self.segments(table):
+            feed, _, batch = (seg.slot or "").rpartition("/batch=")
+            if feed:
+                latest[feed] = max(latest.get(feed, (-1, "")), (int(batch), seg.slot))
+        for seg in self.segments(table):
+            feed = (seg.slot or "").rpartition("/")[0]
+            earlier = feed in latest and seg.slot != latest[feed][1]
+            parts.setdefault(f"{feed}/earlier" if earlier else seg.slot, []).append(seg)
+        schema = self.schema(table)
+        joined, old = [], set()
+        for slot, segments in parts.items():
+            if len(segments) > 1:
+                paths = [f"{self._table_dir(table)}/{seg.path}" for seg in segments]
+                joined.append(self.write_segment(table, self.spark.read.schema(schema).parquet(*paths), slot))
+                old |= {seg.path for seg in segments}
+        if not joined:
+            return None
+        with self._lock:
+            held = self.segments(table)
+            if not old <= {seg.path for seg in held}:
+                raise CommitConflict(f"{table} was rewritten while it was compacted")
+            return self._commit(table, schema, [seg for seg in held if seg.path not in old] + joined, self.identity_next(table))
 
     def evolve(self, table: str, schema: T.StructType) -> int:
         """Change the definition without touching data: added columns read as NULL."""

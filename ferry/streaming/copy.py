@@ -25,7 +25,7 @@ from ferry import fsutil
 from ferry.catalog import TableSpec, col
 from ferry.functions.normalize import normalize, target_schema
 from ferry.operators.dedupe import POST_VERSION_ORDER
-from ferry.plans.refresh import upsert
+from ferry.plans.refresh import apply_changes, upsert
 from ferry.sinks.target import Target
 
 
@@ -113,6 +113,32 @@ def stream_upsert(
     return target.read(table)
 
 
+def stream_changes(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    table: str,
+    target: Target,
+    checkpoint: str,
+    key: str = "id",
+    order: tuple[str, ...] = POST_VERSION_ORDER,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> DataFrame:
+    """Keep a table current from a log of inserts, updates and deletes (see ``ferry.plans.refresh.apply_changes``).
+
+    The log's files hold the table's columns and ``is_delete``. Each batch is one commit, and a
+    batch that comes again after a stop changes nothing.
+    """
+    stream = file_stream(spark, path, schema, max_files_per_trigger)
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        apply_changes(target, table, batch, key, order=order)
+
+    _run(stream.writeStream.foreachBatch(commit), checkpoint, available_now)
+    return target.read(table)
+
+
 def stream_dedupe(
     spark: SparkSession,
     path: str,
