@@ -60,6 +60,9 @@ FOREIGN_KEYS = (
 # Answers refer to their question; removing orphans follows this edge as well.
 PARENT_POST = ForeignKey("posts", "parent_id", "posts")
 
+#: Every column that holds keys of another table, whether or not a key constraint says so.
+REFERENCES = FOREIGN_KEYS + (PARENT_POST, ForeignKey("posts", "accepted_answer_id", "posts"))
+
 
 def quote(name: str) -> str:
     """Backtick-quote a column name so dots, spaces and reserved words survive."""

@@ -75,10 +75,13 @@ def copy_keyset(
     chunks = key_chunks(src, chunk_size, key, after)
     if max_chunks is not None:
         chunks = chunks[: max(int(max_chunks), 0)]
+    if after is None and keyless and not chunks and (max_chunks is None or max_chunks > 0) and not target.read(spec.name).where(col(key).isNull()).limit(1).count():
+        # No row has a key, so one chunk without bounds takes them all.
+        chunks = [(1, None, None, 0)]
     report = []
     cumulative = done_before
     for num, lo, hi, n in chunks:
-        inside = col(key).between(F.lit(lo), F.lit(hi))
+        inside = col(key).between(F.lit(lo), F.lit(hi)) if lo is not None else F.lit(False)
         if after is None and num == 1:
             inside, n = inside | col(key).isNull(), n + keyless
         rows = normalize(src.where(inside), spec)
@@ -86,7 +89,7 @@ def copy_keyset(
         cumulative += n
         pct = 100.0 * cumulative / total if total else 100.0
         report.append((num, lo, hi, n, cumulative, pct))
-        log.info("%s chunk %d: ids %d-%d, %d rows, %.1f%% done", spec.name, num, lo, hi, n, pct)
+        log.info("%s chunk %d: ids %s-%s, %d rows, %.1f%% done", spec.name, num, lo, hi, n, pct)
     return source.spark.createDataFrame(report, PROGRESS_SCHEMA)
 
 

@@ -99,6 +99,12 @@ class Target:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_slot(self, table: str, slot: str) -> DataFrame:
+        """The rows committed under one slot."""
+        schema = self.schema(table)
+        paths = [f"{self._table_dir(table)}/{s.path}" for s in self.segments(table) if s.slot == slot]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def identity_next(self, table: str) -> int | None:
         m = self.manifest(table)
         return None if m is None else m.get("identity_next")
@@ -146,6 +152,11 @@ class Target:
             kept = [s for s in self.segments(table) if keep_other_slots and s.slot != seg.slot]
             return self._commit(table, schema, kept + [seg], identity_next)
 
+    def add_segment(self, table: str, seg: Segment) -> int:
+        """Publish an already written segment beside the table's other rows."""
+        with self._lock:
+            return self._commit(table, self.schema(table), self.segments(table) + [seg], self.identity_next(table))
+
     def read_segment(self, table: str, seg: Segment, schema: T.StructType) -> DataFrame:
         """Read a written segment before it is published, for checks."""
         return self.spark.read.schema(schema).parquet(f"{self._table_dir(table)}/{seg.path}")

@@ -25,6 +25,7 @@ from ferry import fsutil
 from ferry.catalog import TableSpec, col
 from ferry.functions.normalize import normalize, target_schema
 from ferry.operators.dedupe import POST_VERSION_ORDER
+from ferry.plans.ranged import copy_new_keys
 from ferry.plans.refresh import apply_changes, upsert
 from ferry.sinks.target import Target
 
@@ -168,6 +169,39 @@ def stream_dedupe(
     return target.read(table)
 
 
+def stream_new_keys(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    spec: TableSpec,
+    target: Target,
+    checkpoint: str,
+    n: int = 4,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> DataFrame:
+    """Copy a growing table in key ranges that are dealt anew for each delivery.
+
+    What arrives is kept beside the target, so the ids of a range that failed are dealt again
+    with the next delivery (see ``ferry.plans.ranged.copy_new_keys``). The target's columns ``run`` and
+    ``partition_num`` name the delivery, from 1, and the range that committed a row.
+    """
+    delivered = f"{spec.name}_delivered"
+    if not target.exists(spec.name):
+        kept = target_schema(spec)
+        target.create(spec.name, T.StructType(kept.fields + [T.StructField(name, T.IntegerType()) for name in ("run", "partition_num")]))
+        target.create(delivered, kept)
+    feed = start_feed(target, delivered, path, checkpoint)
+    stream = normalize(file_stream(spark, path, schema, max_files_per_trigger), spec)
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        target.replace_slot(delivered, f"{feed}/batch={batch_id}", batch)
+        copy_new_keys(target.read(delivered), target, spec.name, n, batch_id + 1, spec.key)
+
+    _run(stream.writeStream.foreachBatch(commit), checkpoint, available_now)
+    return target.read(spec.name)
+
+
 PROGRESS_TABLE = "stream_progress"
 
 
