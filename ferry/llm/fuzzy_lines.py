@@ -3,6 +3,7 @@
 Exact repeats collapse first. Each distinct line gets MinHash values over its character
 shingles, and bands of a few values that nearly every similar pair shares at least once.
 Lines that meet in a band are compared by the exact Jaccard similarity of their shingles.
+Bands with more lines than can meet at once are searched further, until nothing more joins.
 Distributed union-find joins the links, and the first line of each component stays.
 """
 
@@ -17,15 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferry.llm.components import components
-from ferry.llm.hashing import Spans, character_shingles, constants, min_hashes, mix64, sums, text_slices
+from ferry.llm.crowds import join_groups
+from ferry.llm.hashing import (
+    Spans, binary_column, byte_rows, character_shingles, compare_maps, constants, distinct_sets, min_hashes, mix64, parity_maps, sums, text_slices,
+)
 from ferry.llm.neighbours import band_pairs
 from ferry.llm.storage import WorkTables
 
 #: With similarity 0.8, a pair misses all bands once in 1,000 times.
 BANDS, ROWS_IN_BAND = 10, 3
 SHINGLE = 8
-#: Lines that share a band meet this many others on each side in its order.
+#: Lines that share a band meet this many others on each side at first; crowded bands are searched again.
 REACH = 12
+CROWD_REACH = 400
+#: Bytes of a line's parity map.
+PARITY = 64
 #: Bytes hashed at a time, so that the arrays stay in a core's cache.
 SLICE = 100_000
 _BAND_NAMES = [f"band_{i}" for i in range(BANDS)]
@@ -105,11 +112,40 @@ def _compare(similarity: float, most: int = 4_000_000):
 
 
 def _pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts of the listed lines."""
+    """The texts of the listed lines, and the parity maps of their shingles."""
     for batch in batches:
         texts, wanted = batch.column("text").to_pylist(), batch.column("lines").to_pylist()
         found = [(w["node"], lines[w["line"]]) for text, some in zip(texts, wanted) for lines in [text.split("\n")] for w in some if w["line"] < len(lines)]
-        yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.string())], ["node", "text"])
+        nodes, lines = (pa.array([x[i] for x in found], kind) for i, kind in enumerate((pa.int64(), pa.string())))
+        for first, data, offsets in text_slices(lines, SLICE):
+            values, at = distinct_sets(*character_shingles(data, offsets, SHINGLE))
+            sketch, rows = binary_column(parity_maps(values, at, PARITY)), len(offsets) - 1
+            yield pa.RecordBatch.from_arrays([nodes.slice(first, rows), lines.slice(first, rows), sketch], ["node", "text", "sketch"])
+
+
+def _likely(similarity: float):
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                good, _ = compare_maps(*(byte_rows(batch.column(f"sketch_{side}")) for side in "ab"), 100 * similarity)
+                yield batch.select(["a", "b"]).filter(pa.array(good))
+
+    return likely
+
+
+def _plant(turn: int):
+    """One row for each line and band; lines of a band are sorted by some of their other bands."""
+    draws = np.random.default_rng(turn)
+    orders = [[i, *draws.permutation([j for j in range(BANDS) if j != i])[:3]] for i in range(BANDS)]
+
+    def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.stack([batch.column(name).to_numpy() for name in _BAND_NAMES], axis=1)
+            for order in orders:
+                key = np.ascontiguousarray(values[:, order]).view(np.uint8)
+                yield pa.RecordBatch.from_arrays([batch.column("node"), binary_column(key), batch.column("sketch"), batch.column("grp")], ["id", "key", "sketch", "grp"])
+
+    return plant
 
 
 def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -131,14 +167,25 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8, id_colu
     distinct = work.write(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     banded = distinct.select(F.explode(F.array(*_BAND_NAMES)).alias("key"), F.col("node").alias("id"))
-    pairs = work.write(band_pairs(banded, work, REACH))
+    pairs, crowded = (work.write(found) for found in band_pairs(banded, work, REACH))
 
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = distinct.join(nodes, "node").selectExpr("node", _DOC, _LINE).groupBy("doc").agg(F.collect_list(F.struct("node", "line")).alias("lines"))
-    texts = work.write(rows.join(wanted, "doc").select("text", "lines").where("text IS NOT NULL").mapInArrow(_pick, "node long, text string"))
-    a, b = (texts.toDF(x, f"text_{x}") for x in "ab")
-    links = work.write(pairs.join(a, "a").join(b, "b").mapInArrow(_compare(similarity), "a long, b long"))
-    work.drop(texts, pairs)
+    texts = work.write(rows.join(wanted, "doc").select("text", "lines").where("text IS NOT NULL").mapInArrow(_pick, "node long, text string, sketch binary"))
+
+    def sides(column: str) -> list[DataFrame]:
+        return [texts.select(F.col("node").alias(x), F.col(column).alias(f"{column}_{x}")) for x in "ab"]
+
+    def verify(some: DataFrame) -> DataFrame:
+        a, b = sides("text")
+        return work.write(some.join(a, "a").join(b, "b").mapInArrow(_compare(similarity), "a long, b long"))
+
+    a, b = sides("sketch")
+    links = verify(work.write(pairs.join(a, "a").join(b, "b").mapInArrow(_likely(similarity), "a long, b long")))
+    if not crowded.isEmpty():
+        crowd = distinct.select("node", *_BAND_NAMES).join(crowded.toDF("node"), "node").join(texts.select("node", "sketch"), "node")
+        # Lines meet where they share a whole band, which is two words of the key.
+        links = join_groups(links, work.write(crowd), _plant, 2, lambda x, y: compare_maps(x, y, 100 * similarity), verify, work, CROWD_REACH)
 
     # Most lines occur once and resemble no other; only the rest are looked up in their documents.
     grouped = distinct.select("f", "g", "place", "copies", "node").join(components(links, work), "node", "left").where("copies > 1 OR component IS NOT NULL")

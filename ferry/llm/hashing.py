@@ -181,3 +181,38 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     if len(full):
         out[full] = np.add.reduceat(values, offsets[full])
     return out
+
+
+def parity_maps(values: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """Each text's distinct values as a map of ``width`` bytes, in which every value flips one bit, with their number.
+
+    Two maps never differ in more bits than their sets in elements, so they can refuse a pair
+    for certain, but never refuse one that is alike.
+    """
+    bits, found = 8 * width, [np.zeros((0, width), np.uint8)]
+    for first in range(0, len(offsets) - 1, 4096):
+        ends = offsets[first : first + 4097]
+        row = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+        places = (values[ends[0] : ends[-1]] % np.uint64(bits)).astype(np.int64)
+        flips = np.bincount(row * bits + places, minlength=(len(ends) - 1) * bits)
+        found.append(np.packbits((flips & 1).astype(bool).reshape(-1, bits), axis=1))
+    sizes = np.diff(offsets).astype("<u4").reshape(-1, 1).view(np.uint8)
+    return np.concatenate([np.concatenate(found), sizes], axis=1)
+
+
+def compare_maps(a: np.ndarray, b: np.ndarray, percent: float) -> tuple[np.ndarray, np.ndarray]:
+    """Whether sets may share ``percent`` of their union, by their parity maps, and the bits that differ."""
+    differ = np.bitwise_count(a[:, :-4] ^ b[:, :-4]).sum(axis=1, dtype=np.int64)
+    size = sum(np.ascontiguousarray(side[:, -4:]).view("<u4")[:, 0].astype(np.int64) for side in (a, b))
+    return differ * (100 + percent) <= (100 - percent) * size, differ
+
+
+def binary_column(rows: np.ndarray) -> pa.Array:
+    """A matrix of bytes as a column of binary values."""
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(rows.shape[1])
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
+
+
+def byte_rows(column: pa.Array) -> np.ndarray:
+    """A column of equally long binary values as a matrix of bytes."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(len(column), -1)

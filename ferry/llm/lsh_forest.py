@@ -4,6 +4,9 @@ Every tree of the forest sorts all signatures by its own hash functions. Documen
 the longest common prefix are neighbours there, so crowded regions are told apart deep in
 the order and sparse ones near the top, without a fixed band width. Neighbours are
 candidates; a link needs the exact similarity of the full shingle sets.
+
+Where more documents share a prefix than an order lets meet, they are sorted anew by deeper
+draws of their signatures, group against group, until a turn finds nothing more to join.
 """
 
 from __future__ import annotations
@@ -16,16 +19,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferry.llm.components import components
-from ferry.llm.hashing import constants, distinct_sets, min_hashes, mix64, sums, text_slices, word_shingles
-from ferry.llm.neighbours import neighbour_pairs
+from ferry.llm.crowds import closest, join_groups
+from ferry.llm.hashing import (
+    binary_column, byte_rows, compare_maps, constants, distinct_sets, min_hashes, mix64, parity_maps, sums, text_slices, word_shingles,
+)
+from ferry.llm.neighbours import ROWS, neighbour_pairs
 from ferry.llm.storage import WorkTables
 
 TREES, DEPTH = 12, 8
-#: How far neighbours may lie apart in the order: at first, and between groups already found.
-REACHES = 2, 48
+SIGNATURE = TREES * DEPTH
+#: Values that an order of a crowd reads.
+CROWD_DEPTH = 16
+#: How far neighbours may lie apart in the order at first, when most copies are found.
+REACH = 2
 #: The least common prefix of a candidate pair.
 LEAST_PREFIX = 2
 _MARKS = constants(2, 7)
+#: Bytes of a set's parity map.
+PARITY = 32
 
 
 def _fingerprints(values: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
@@ -33,6 +44,43 @@ def _fingerprints(values: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
     return [sums(mix64(values ^ mark), at).astype(np.int64) for mark in _MARKS]
 
 
+def _alike(percent: int):
+    """Compares sketches: low bits of the signature, then the parity map.
+
+    Maps tell most where sets are not much larger than they are. The low bits may differ by
+    four standard deviations more than the least similarity gives on average.
+    """
+    expected = (1 - percent / 100) / 2
+    most = SIGNATURE * (expected + 4 * (expected * (1 - expected) / SIGNATURE) ** 0.5)
+
+    def compare(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        low, maps = SIGNATURE // 8, [side[:, SIGNATURE // 8 :] for side in (a, b)]
+        differ = np.bitwise_count(a[:, :low] ^ b[:, :low]).sum(axis=1, dtype=np.int64)
+        good, unlike = compare_maps(*maps, percent)
+        return good & (differ <= most), unlike + differ
+
+    return compare
+
+
+def _plant(turn: int):
+    """One row for each tree and document, its signature in the order of the turn's trees."""
+    draws = np.random.default_rng(turn)
+    if turn < 2:
+        trees = draws.permutation(SIGNATURE).reshape(TREES, DEPTH)
+    else:
+        trees = np.stack([draws.permutation(SIGNATURE)[:CROWD_DEPTH] for _ in range(TREES)])
+
+    def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = byte_rows(batch.column("signature")).reshape(batch.num_rows, SIGNATURE, 4)
+            for number, order in enumerate(trees):
+                tree = np.tile(np.array([0, 0, 0, number], np.uint8), (batch.num_rows, 1))
+                key = np.concatenate([tree, values[:, order].reshape(batch.num_rows, -1)], axis=1)
+                yield pa.RecordBatch.from_arrays([batch.column("node"), binary_column(key), batch.column("sketch"), batch.column("grp")], ["id", "key", "sketch", "grp"])
+
+    return plant
+
+
 def _sets(texts: pa.Array, marks: list[np.ndarray], width: int) -> list[np.ndarray | None]:
     """The shingle set of each text; None where it doesn't have the fingerprint asked for."""
     sets: list[np.ndarray | None] = []
@@ -79,42 +127,92 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, id_
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, marks, signatures = [], ([], []), []
+            sizes, marks, signatures, sketches = [], ([], []), [], []
             for _, data, offsets in text_slices(batch.column("text")):
                 shingles, places = word_shingles(data, offsets, width)
                 values, at = distinct_sets(shingles, places)
                 sizes.append(np.diff(at))
                 for held, mark in zip(marks, _fingerprints(values, at)):
                     held.append(mark)
-                signatures += [row.tobytes() for row in min_hashes(shingles, places, TREES * DEPTH).astype(">u4")]
+                signature = min_hashes(shingles, places, SIGNATURE)
+                signatures.append(signature.astype(">u4").view(np.uint8))
+                low = np.packbits((signature & 1).astype(bool), axis=1)
+                sketches.append(np.concatenate([low, parity_maps(values, at, PARITY)], axis=1))
             if signatures:
                 counted = [pa.array(np.concatenate(part)) for part in (sizes, *marks)]
-                yield pa.RecordBatch.from_arrays([batch.column("id"), *counted, pa.array(signatures, pa.binary())], ["id", "n_shingles", "f", "g", "signature"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id"), *counted, *(binary_column(np.concatenate(part)) for part in (signatures, sketches))],
+                    ["id", "n_shingles", "f", "g", "signature", "sketch"],
+                )
 
-    def low_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The lowest bit of each hash value tells roughly how alike two sets are."""
+    sketched = work.write(rows.mapInArrow(sketch, "id long, n_shingles long, f long, g long, signature binary, sketch binary"))
+    # Equal sets are one class from here on, however many copies it has.
+    classes = sketched.where("n_shingles > 0 AND id IS NOT NULL").groupBy("f", "g")
+    classes = classes.agg(F.min("id").alias("doc"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch"))
+    classes = work.write(classes.withColumn("node", F.monotonically_increasing_id()))
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=">u4").reshape(batch.num_rows, -1)
-            bits = np.packbits((values & 1).astype(bool), axis=1)
-            yield batch.append_column("sketch", pa.array([row.tobytes() for row in bits], pa.binary()))
+            sides = [
+                _sets(batch.column(f"text_{side}"), [batch.column(f"{mark}_{side}").to_numpy() for mark in "fg"], width) for side in "ab"
+            ]
+            linked = []
+            for x, y in zip(*sides):
+                # Repeated ids bring texts of other rows along; those are None here.
+                shared = 0
+                if x is not None and y is not None:
+                    both = np.concatenate([x, y])
+                    both.sort()
+                    shared = int((both[1:] == both[:-1]).sum())
+                linked.append(shared > 0 and 100 * shared >= percent * (len(x) + len(y) - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    sketched = work.write(rows.mapInArrow(sketch, "id long, n_shingles long, f long, g long, signature binary"))
+    return verify
+
+
+def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Link documents that share ``percent`` of the union of their shingles of ``width`` words.
+
+    Returns the id of each row with ``n_shingles``, ``component_id`` (the smallest id
+    reachable by links, its own included) and ``kept`` (whether that is its own id).
+
+    Whole texts count, with A-Z lower-cased. A shorter text is one shingle; an empty, blank
+    or NULL text has none and links with nothing. Rows with a NULL id link with nothing and
+    are kept, with a NULL component. Repeated rows all come back; rows with one id are one
+    document. Other columns are ignored, and an empty table gives an empty result.
+    """
+    work = WorkTables(documents.sparkSession, "forest")
+    rows = documents.select(documents[id_column].cast("long").alias("id"), documents[text_column].alias("text"))
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, marks, signatures, sketches = [], ([], []), [], []
+            for _, data, offsets in text_slices(batch.column("text")):
+                shingles, places = word_shingles(data, offsets, width)
+                values, at = distinct_sets(shingles, places)
+                sizes.append(np.diff(at))
+                for held, mark in zip(marks, _fingerprints(values, at)):
+                    held.append(mark)
+                signature = min_hashes(shingles, places, SIGNATURE)
+                signatures.append(signature.astype(">u4").view(np.uint8))
+                low = np.packbits((signature & 1).astype(bool), axis=1)
+                sketches.append(np.concatenate([low, parity_maps(values, at, PARITY)], axis=1))
+            if signatures:
+                counted = [pa.array(np.concatenate(part)) for part in (sizes, *marks)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id"), *counted, *(binary_column(np.concatenate(part)) for part in (signatures, sketches))],
+                    ["id", "n_shingles", "f", "g", "signature", "sketch"],
+                )
+
+    sketched = work.write(rows.mapInArrow(sketch, "id long, n_shingles long, f long, g long, signature binary, sketch binary"))
     # Equal sets are one class from here on, however many copies it has.
-    classes = sketched.where("n_shingles > 0 AND id IS NOT NULL").groupBy("f", "g").agg(F.min("id").alias("doc"), F.first("signature").alias("signature"))
-    classes = classes.withColumn("node", F.monotonically_increasing_id())
-    kind = "f long, g long, doc long, signature binary, node long, sketch binary"
-    classes = work.write(classes.mapInArrow(low_bits, kind))
-
-    tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
-    key = F.concat(F.unhex(F.lpad(F.hex("tree"), 8, "0")), F.expr(f"substring(signature, tree * {4 * DEPTH} + 1, {4 * DEPTH})"))
-    # Four standard deviations below the agreement that the least similarity gives on average.
-    expected = (1 + percent / 100) / 2
-    agreement = expected - 4 * (expected * (1 - expected) / (TREES * DEPTH)) ** 0.5
-
-    def candidates(grouped: DataFrame, reach: int) -> DataFrame:
-        forest = grouped.select("node", "signature", "sketch", "grp", tree.alias("tree"))
-        forest = forest.select(F.col("node").alias("id"), key.alias("key"), "sketch", "grp")
-        return neighbour_pairs(forest, work, reach, 1 + LEAST_PREFIX, agreement)
+    classes = sketched.where("n_shingles > 0 AND id IS NOT NULL").groupBy("f", "g")
+    classes = classes.agg(F.min("id").alias("doc"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch"))
+    classes = work.write(classes.withColumn("node", F.monotonically_increasing_id()))
+
+    def candidates(grouped: DataFrame, reach: int, turn: int) -> tuple[DataFrame, DataFrame]:
+        forest = grouped.select("node", "signature", "sketch", "grp").mapInArrow(_plant(turn), "id long, key binary, sketch binary, grp long")
+        return neighbour_pairs(forest, work, reach, 1 + LEAST_PREFIX, _alike(percent))
 
     def verify(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -125,30 +223,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, id_
         work.drop(texts)
         return linked
 
-    def closest(pairs: DataFrame) -> DataFrame:
-        """The pairs that are among the most alike of either side; one link joins two groups as well as many."""
-        both = pairs.select("a", "b", "unlike", F.explode(F.array("a", "b")).alias("node"))
-        ranked = both.groupBy("node").agg(F.slice(F.sort_array(F.collect_list(F.struct("unlike", "a", "b"))), 1, 3).alias("pairs"))
-        return ranked.select(F.explode("pairs").alias("pair")).select("pair.a", "pair.b").distinct()
-
-    links = verify(work.write(closest(candidates(classes.withColumn("grp", F.col("node")), REACHES[0]))))
-
-    # In a crowd of copies, the nearest in the order may differ too much from each other. So
-    # documents then look further, but only at other groups, and at the text with the most
-    # links in each group they meet, which is often the one the others were copied from.
-    # First they try those that seem most alike, then all that are still in other groups.
-    for first in (True, False):
-        groups = components(links, work)
-        degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n"))
-        hubs = groups.join(degrees, "node").groupBy("component").agg(F.max_by("node", F.struct("n", "node")).alias("hub"))
-        placed = work.write(groups.join(hubs, "component").select("node", F.col("component").alias("grp"), "hub"))
-        grouped = classes.join(placed.drop("hub"), "node", "left").withColumn("grp", F.coalesce("grp", "node"))
-        between = work.write(candidates(grouped, REACHES[1]))
-        a, b = (placed.select(F.col("node").alias(x), F.col("hub").alias(f"hub_{x}")) for x in "ab")
-        met = F.expr("inline(array(struct(a, hub_b AS b), struct(b AS a, hub_a AS b)))")
-        central = between.join(a, "a", "left").join(b, "b", "left").select(met).where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        tried = (closest(between) if first else between.select("a", "b")).union(central).distinct()
-        links = links.union(verify(work.write(tried)))
+    alone = classes.withColumn("grp", F.col("node")).mapInArrow(_plant(0), ROWS)
+    near, _ = neighbour_pairs(alone, work, REACH, 1 + LEAST_PREFIX, _alike(percent))
+    links = join_groups(verify(work.write(closest(near))), classes, _plant, 1 + LEAST_PREFIX, _alike(percent), verify, work)
 
     # Rows with one id are one document, so classes that share an id join too.
     ids = sketched.where("n_shingles > 0 AND id IS NOT NULL").select("id", "f", "g").distinct().join(classes.select("f", "g", "node"), ["f", "g"])

@@ -7,33 +7,34 @@ ends of partitions meet across the border in one more small step.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ferry.llm.hashing import byte_rows
 from ferry.llm.storage import WorkTables
 
-_ROWS = "a long, b long, key binary, sketch binary, grp long"
+#: What ``neighbour_pairs`` reads.
+ROWS = "id long, key binary, sketch binary, grp long"
+_MET = "a long, b long, key binary, sketch binary, grp long"
 
 
-def _words(column: pa.Array, kind: type) -> np.ndarray:
-    """A column of equally long binary values as a matrix."""
-    values = column.to_pylist()
-    return np.frombuffer(b"".join(values), dtype=kind).reshape(len(values), -1)
+#: Which of two equally long lists of sketches belong to pairs worth a look, and how unlike the sides are.
+Compare = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def neighbour_pairs(rows: DataFrame, work: WorkTables, reach: int, depth: int, agreement: float = 0.0) -> DataFrame:
-    """Distinct pairs ``a < b`` of ids whose keys share a long prefix and lie within ``reach`` rows.
+def neighbour_pairs(rows: DataFrame, work: WorkTables, reach: int, depth: int, compare: Compare) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs ``a < b`` of ids whose keys share ``depth`` words and lie within ``reach`` rows.
 
-    The column ``unlike`` counts the sketch bits that differ.
+    ``rows`` has ``id`` and ``grp`` (long), ``key`` (4-byte words, equally long) and ``sketch``
+    (bytes, equally long). Rows of one ``grp`` are joined already and do not meet. ``compare``
+    judges the sketches of the others; the pairs' column ``unlike`` comes from it.
 
-    ``rows`` has ``id`` (long), ``key`` (4-byte words, equally long) and ``sketch`` (bits,
-    equally long). A pair needs ``depth`` equal leading words and at least the share
-    ``agreement`` of equal sketch bits. If there is a column ``grp``, rows that have the same
-    value in it are joined already and do not meet.
+    The second table has the ids in crowded places, where rows beyond ``reach`` share the
+    ``depth`` words too and were not looked at.
     """
 
     names = ["a", "b", "key", "sketch", "grp"]
@@ -50,17 +51,22 @@ def neighbour_pairs(rows: DataFrame, work: WorkTables, reach: int, depth: int, a
             table = table.combine_chunks()
             ids = table["id"].to_numpy()
             groups = table["grp"].to_numpy()
-            keys, bits = _words(table["key"], np.uint32), _words(table["sketch"], np.uint8)
+            keys, sketches = byte_rows(table["key"]).view(np.uint32), byte_rows(table["sketch"])
+            # Rows between the starts of their place and of the next one share the first words.
+            place = np.cumsum(np.append(True, (keys[1:, :depth] != keys[:-1, :depth]).any(axis=1)))
             for back in range(1, min(reach, len(ids) - 1) + 1):
                 here = np.arange(max(old, back), len(ids))
+                here = here[(place[here] == place[here - back]) & (groups[here] != groups[here - back])]
                 there = here - back
-                good = (keys[here, :depth] == keys[there, :depth]).all(axis=1) & (groups[here] != groups[there])
-                here, there = here[good], there[good]
-                unlike = np.bitwise_count(bits[here] ^ bits[there]).sum(axis=1, dtype=np.int64)
-                alike = unlike <= (1 - agreement) * 8 * bits.shape[1]
-                if alike.any():
-                    x, y = ids[here[alike]], ids[there[alike]]
-                    yield pairs(np.minimum(x, y), np.maximum(x, y), unlike[alike])
+                good, unlike = compare(sketches[here], sketches[there])
+                if good.any():
+                    x, y = ids[here[good]], ids[there[good]]
+                    yield pairs(np.minimum(x, y), np.maximum(x, y), unlike[good])
+            far = np.arange(max(old, reach), len(ids))
+            far = far[place[far] == place[far - reach]]
+            if len(far):
+                crowd = np.unique(np.concatenate([ids[far], ids[far - reach]]))
+                yield pairs(crowd, crowd, np.zeros(len(crowd), np.int64))
             if not begun:
                 yield border(fresh.slice(0, reach))
                 begun = True
@@ -78,18 +84,20 @@ def neighbour_pairs(rows: DataFrame, work: WorkTables, reach: int, depth: int, a
             [rows.column("id"), pa.nulls(rows.num_rows, pa.int64()), rows.column("key"), rows.column("sketch"), rows.column("grp")], names
         )
 
-    rows = rows.select("id", "key", "sketch", "grp" if "grp" in rows.columns else F.col("id").alias("grp"))
-    met = work.write(rows.repartitionByRange("key", "id").sortWithinPartitions("key", "id").mapInArrow(meet, _ROWS))
+    rows = rows.select("id", "key", "sketch", "grp")
+    met = work.write(rows.repartitionByRange("key", "id").sortWithinPartitions("key", "id").mapInArrow(meet, _MET))
     # A few rows for each partition of the sort, however long the table is.
     borders = met.where("b IS NULL").select(F.col("a").alias("id"), "key", "sketch", "grp").distinct()
-    across = borders.repartition(1).sortWithinPartitions("key", "id").mapInArrow(meet, _ROWS)
-    return met.union(across).where("b IS NOT NULL").select("a", "b", F.col("grp").alias("unlike")).distinct()
+    across = borders.repartition(1).sortWithinPartitions("key", "id").mapInArrow(meet, _MET)
+    found = met.union(across).where("b IS NOT NULL").select("a", "b", F.col("grp").alias("unlike"))
+    return found.where("a < b").distinct(), found.where("a = b").select("a").distinct()
 
 
-def band_pairs(rows: DataFrame, work: WorkTables, reach: int) -> DataFrame:
+def band_pairs(rows: DataFrame, work: WorkTables, reach: int) -> tuple[DataFrame, DataFrame]:
     """Distinct pairs ``a < b`` of ids with an equal key that lie within ``reach`` rows in the order.
 
     ``rows`` has ``key`` and ``id``, both long. Most keys occur once and fall out at the first look.
+    The second table has the ids whose key has rows beyond ``reach``, which were not looked at.
     """
 
     def batch(a: np.ndarray, b: np.ndarray | None, key: np.ndarray | None) -> pa.RecordBatch:
@@ -115,6 +123,11 @@ def band_pairs(rows: DataFrame, work: WorkTables, reach: int) -> DataFrame:
                 x, y = ids[here], ids[here - back]
                 apart = x != y
                 yield batch(np.minimum(x, y)[apart], np.maximum(x, y)[apart], None)
+            far = np.arange(max(old, reach), len(keys))
+            far = far[keys[far] == keys[far - reach]]
+            if len(far):
+                crowd = np.unique(np.concatenate([ids[far], ids[far - reach]]))
+                yield batch(crowd, crowd, None)
             keys, ids = keys[-reach:], ids[-reach:]
         yield batch(ids, None, keys)
 
@@ -123,4 +136,5 @@ def band_pairs(rows: DataFrame, work: WorkTables, reach: int) -> DataFrame:
     # A few rows for each partition of the sort, however long the table is.
     borders = met.where("b IS NULL").select("key", F.col("a").alias("id")).distinct()
     across = borders.repartition(1).sortWithinPartitions("key", "id").mapInArrow(meet, kind)
-    return met.union(across).where("b IS NOT NULL").select("a", "b").distinct()
+    found = met.union(across).where("b IS NOT NULL").select("a", "b")
+    return found.where("a < b").distinct(), found.where("a = b").select("a").distinct()
