@@ -32,7 +32,7 @@ SHINGLE = 8
 REACH = 12
 CROWD_REACH = 400
 #: Bytes of a line's parity map.
-PARITY = 64
+PARITY = 128
 #: Bytes hashed at a time, so that the arrays stay in a core's cache.
 SLICE = 100_000
 _BAND_NAMES = [f"band_{i}" for i in range(BANDS)]
