@@ -23,7 +23,7 @@ from ferry.llm.hashing import (
     Spans, binary_column, byte_rows, character_shingles, compare_maps, constants, distinct_sets, min_hashes, mix64, parity_maps, sums, text_slices,
 )
 from ferry.llm.neighbours import band_pairs
-from ferry.llm.storage import WorkTables
+from ferry.llm.storage import WorkTables, unused_name
 
 #: With similarity 0.8, a pair misses all bands once in 1,000 times.
 BANDS, ROWS_IN_BAND = 10, 3
@@ -193,15 +193,16 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8, id_colu
     first = grouped.groupBy("component").agg(F.min("place").alias("stays"))
     stays = grouped.join(first, "component").select("f", "g", "stays")
     gone = lines.select("doc", "line", "place", "f", "g").join(stays, ["f", "g"]).where("place <> stays")
-    gone = gone.groupBy("doc").agg(F.collect_set("line").alias("gone")).withColumnRenamed("doc", "gone_from")
+    lines_gone, gone_from = (unused_name(name, documents.columns) for name in ("lines_gone", "gone_from"))
+    gone = gone.groupBy("doc").agg(F.collect_set("line").alias(lines_gone)).withColumnRenamed("doc", gone_from)
     text = documents[text_column]
-    joined = documents.withColumns({"n_lines": F.lit(0), "n_removed": F.lit(0)}).join(gone, documents[id_column].cast("long") == F.col("gone_from"), "left")
+    joined = documents.withColumns({"n_lines": F.lit(0), "n_removed": F.lit(0)}).join(gone, documents[id_column].cast("long") == F.col(gone_from), "left")
     cut = F.split(text, "\n")
-    left = F.filter(cut, lambda line, at: ~F.array_contains("gone", at.cast("long")))
-    kept_text = F.when(F.col("gone").isNull(), text).otherwise(F.array_join(left, "\n"))
+    left = F.filter(cut, lambda line, at: ~F.array_contains(lines_gone, at.cast("long")))
+    kept_text = F.when(F.col(lines_gone).isNull(), text).otherwise(F.array_join(left, "\n"))
     words = F.regexp_count(text, F.lit(r"[^\s\x{85}\x{A0}\p{Z}\x1c-\x1f][^\n]*"))
     counted = joined.withColumns({
-        "n_lines": F.when(text.isNull(), 0).otherwise(words), "n_removed": F.coalesce(F.when(text.isNotNull() & F.col("gone").isNotNull(), F.size("gone")), F.lit(0)),
+        "n_lines": F.when(text.isNull(), 0).otherwise(words), "n_removed": F.coalesce(F.when(text.isNotNull() & F.col(lines_gone).isNotNull(), F.size(lines_gone)), F.lit(0)),
         text_column: kept_text,
     })
-    return counted.drop("gone", "gone_from")
+    return counted.drop(lines_gone, gone_from)

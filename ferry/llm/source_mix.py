@@ -155,9 +155,14 @@ def mix_sources(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
     weights: tuple[float, ...] = (1, 2, 3), shards: int = 64, most_blocks: int = 4096, seed: int = 17,
 ) -> DataFrame:
-    """The mix itself: the documents' rows and columns, each as often as taken, shuffled by shard."""
-    mix = plan_mix(documents, id_column, text_column, source_column, weights, shards, most_blocks, seed)
-    dealt = _dealt(documents, mix, source_column).withColumn("mix_shard", F.explode(F.slice("shards", F.lit(1), F.col("copies"))))
+    """The mix itself: the documents' rows and columns, each as often as taken, shuffled by shard.
+
+    The documents' columns may have any names.
+    """
+    whole = F.struct(*(documents[c] for c in documents.columns)).alias("document")
+    rows = documents.select(whole, documents[id_column].alias("id"), documents[text_column].alias("text"), documents[source_column].alias("source"))
+    mix = plan_mix(rows, "id", "text", "source", weights, shards, most_blocks, seed)
+    dealt = _dealt(rows, mix, "source").withColumn("mix_shard", F.explode(F.slice("shards", F.lit(1), F.col("copies"))))
     turn = F.xxhash64("mix_shard", mix.order, F.lit(seed))
     spread = dealt.withColumn("mix_turn", turn).repartitionByRange("mix_shard", "mix_turn").sortWithinPartitions("mix_shard", "mix_turn")
-    return spread.select(*(documents[c] for c in documents.columns))
+    return spread.select("document.*")

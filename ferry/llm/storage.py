@@ -15,6 +15,14 @@ from ferry import fsutil
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def unused_name(name: str, columns: list[str]) -> str:
+    """``name``, made longer until no column has it."""
+    taken = {column.lower() for column in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 class WorkTables:
     """Parquet tables of one run, under ``spark.checkpoint.dir``."""
 

@@ -27,6 +27,8 @@ PATTERN = _WORDS + r"|\s+(?!\S)|\s+"
 #: The same pieces for texts without white space next to white space, found much faster.
 SINGLE_SPACED = _WORDS + r"|\s"
 _SPACED = re.compile(r"\s\s")
+#: White space too long for the pattern matcher's stack.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 END = np.zeros(1, dtype="<u4").tobytes()
 _WINDOWS_IN_BATCH = 128
 
@@ -42,6 +44,7 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int], added: dict[str, int]):
         import tiktoken
 
+        self._added = tuple(added)
         self._any, self._single = (
             tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens=added) for pattern in (PATTERN, SINGLE_SPACED)
         )
@@ -50,6 +53,12 @@ class ByteBpe:
         """The text's ids as little-endian 32-bit numbers."""
         if not text:
             return b""
+        if len(text) >= 100_000 and (found := _LONG_SPACE.search(text)):
+            # Before a word, the pattern leaves the last space to what follows; the rest is one piece.
+            whole = found.end() == len(text) or text.startswith(self._added, found.end())
+            end = found.end() if whole else found.end() - 1
+            piece = np.array(self._any._encode_single_piece(text[found.start() : end]), dtype="<u4")
+            return self.ids(text[: found.start()]) + piece.tobytes() + self.ids(text[end:])
         encoding = self._any if _SPACED.search(text) else self._single
         return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
