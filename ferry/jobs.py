@@ -19,7 +19,7 @@ from ferry.functions.normalize import conform_types as conform
 from ferry.functions.normalize import empty_to_null as to_null
 from ferry.functions.normalize import normalize, project_to_target as project
 from ferry.functions.normalize import truncate_timestamps as truncate
-from ferry.operators import checks, compare, counts, dedupe, profile, ranges, references
+from ferry.operators import checks, compare, counts, dedupe, keys, profile, ranges, references
 from ferry.plans import copy, keyset, ranged, refresh, staged, subset
 from ferry.sinks.csv_export import export_csv as write_csv
 from ferry.sinks.csv_export import export_csv_chunks as write_csv_chunks
@@ -274,6 +274,13 @@ def discover_references(spark: SparkSession, source_dir: str) -> DataFrame:
     return references.discover_references(spark, src.specs(), source_tables.present(src))
 
 
+def discover_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every smallest set of columns that tells a table's rows apart, to restore keys nobody recorded."""
+    src = _source(spark, source_dir)
+    specs = src.specs()
+    return keys.discover_keys(spark, specs, source_tables.normalized(src, specs))
+
+
 # ------------------------------------------------------------------ ranks, ranges, chunks
 def balanced_key_ranges(spark: SparkSession, source_dir: str, table: str = "posts", n: int = 4) -> DataFrame:
     """Equal-count key ranges as NTILE deals distinct keys."""
