@@ -223,12 +223,20 @@ class Target:
                 self._commit(table, T.StructType.fromJson(m["schema"]), kept, m.get("identity_next"), meta={feed: run})
 
     def replace_partitioned_slots(
-        self, table: str, df: DataFrame, slot_col: str, schema: T.StructType | None = None, drop_others: bool = False, gone: set[str] = frozenset()
+        self,
+        table: str,
+        df: DataFrame,
+        slot_col: str,
+        schema: T.StructType | None = None,
+        drop_others: bool = False,
+        gone: set[str] = frozenset(),
+        meta: dict | None = None,
     ) -> int:
         """Write rows split by ``slot_col`` and replace exactly those slots in one commit.
 
         Slots the rows do not touch keep their segments, unless they are ``gone`` or ``drop_others`` is set.
-        Each value of ``slot_col`` becomes the slot ``<slot_col>=<value>``.
+        Each value of ``slot_col`` becomes the slot ``<slot_col>=<value>``. ``meta`` holds table
+        properties to record in the same commit.
         """
         schema = schema or self.schema(table) or T.StructType([f for f in df.schema.fields if f.name != slot_col])
         name = f"seg-{uuid.uuid4().hex}"
@@ -253,7 +261,7 @@ class Target:
             m = self.manifest(table)
             kept = [s for s in self.segments(table) if s.slot not in touched] if m is not None and not drop_others else []
             ident = m.get("identity_next") if m is not None else None
-            return self._commit(table, schema, kept + new, ident)
+            return self._commit(table, schema, kept + new, ident, meta=meta)
 
     def compact(self, table: str) -> int | None:
         """Join the segments of each slot, so later reads list fewer files; rows added meanwhile stay.

@@ -41,7 +41,7 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
     return reader.parquet(path)
 
 
-def _run(writer, checkpoint: str, available_now: bool = True):
+def run_stream(writer, checkpoint: str, available_now: bool = True):
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -85,7 +85,7 @@ def stream_append(
     def commit(batch: DataFrame, batch_id: int) -> None:
         target.replace_slot(spec.name, f"{feed}/batch={batch_id}", batch)
 
-    _run(stream.writeStream.foreachBatch(commit), checkpoint, available_now)
+    run_stream(stream.writeStream.foreachBatch(commit), checkpoint, available_now)
     return target.read(spec.name)
 
 
@@ -110,7 +110,7 @@ def stream_upsert(
     def commit(batch: DataFrame, batch_id: int) -> None:
         upsert(target, table, batch, key, order=order)
 
-    _run(stream.writeStream.foreachBatch(commit), checkpoint, available_now)
+    run_stream(stream.writeStream.foreachBatch(commit), checkpoint, available_now)
     return target.read(table)
 
 
@@ -136,7 +136,7 @@ def stream_changes(
     def commit(batch: DataFrame, batch_id: int) -> None:
         apply_changes(target, table, batch, key, order=order)
 
-    _run(stream.writeStream.foreachBatch(commit), checkpoint, available_now)
+    run_stream(stream.writeStream.foreachBatch(commit), checkpoint, available_now)
     return target.read(table)
 
 
@@ -165,7 +165,7 @@ def stream_dedupe(
     def commit(batch: DataFrame, batch_id: int) -> None:
         target.replace_slot(table, f"{feed}/batch={batch_id}", batch)
 
-    _run(stream.writeStream.outputMode("append").foreachBatch(commit), checkpoint, available_now)
+    run_stream(stream.writeStream.outputMode("append").foreachBatch(commit), checkpoint, available_now)
     return target.read(table)
 
 
@@ -198,7 +198,7 @@ def stream_new_keys(
         target.replace_slot(delivered, f"{feed}/batch={batch_id}", batch)
         copy_new_keys(target.read(delivered), target, spec.name, n, batch_id + 1, spec.key)
 
-    _run(stream.writeStream.foreachBatch(commit), checkpoint, available_now)
+    run_stream(stream.writeStream.foreachBatch(commit), checkpoint, available_now)
     return target.read(spec.name)
 
 
@@ -232,5 +232,5 @@ def stream_row_counts(
     def commit(batch: DataFrame, batch_id: int) -> None:
         target.replace(PROGRESS_TABLE, batch)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(commit), checkpoint, available_now)
+    run_stream(counts.writeStream.outputMode("complete").foreachBatch(commit), checkpoint, available_now)
     return target.read(PROGRESS_TABLE)
