@@ -29,6 +29,7 @@ from ferry.sources import tables as source_tables
 from ferry.sources.csv import scan_csv
 from ferry.sources.files import ParquetSource
 from ferry.streaming import copy as streams
+from ferry.streaming.references import Parent, stream_after_parents
 
 
 def _source(spark: SparkSession, source_dir: str) -> ParquetSource:
@@ -473,6 +474,20 @@ def stream_row_counts(spark: SparkSession, source_dir: str, target_dir: str | No
     return streams.stream_row_counts(spark, sources, target, checkpoint or f"{target.root}/_checkpoints/stream_row_counts")
 
 
+def stream_load_after_parents(spark: SparkSession, source_dir: str, target_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Load comments from a stream, each after its post and author; ``missing`` names the parents that others still wait for."""
+    src = _source(spark, source_dir)
+    target = _target(spark, target_dir, "stream")
+
+    def parent(name: str, column: str, table: str, required: bool) -> Parent:
+        return Parent(name, column, src.path(table), T.StructType([src.file_schema(table)["id"]]), required)
+
+    parents = [parent("post", "post_id", "posts", True), parent("user", "user_id", "users", False)]
+    return stream_after_parents(
+        spark, src.path("comments"), src.file_schema("comments"), "comments", parents, target, checkpoint or f"{target.root}/_checkpoints/stream_load_after_parents"
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for jobs whose result plain SQL can state.
 # Tables are views named after the source tables. Tests compare each job with
@@ -629,6 +644,14 @@ STREAM_APPEND_VOTES_SQL = "SELECT " + _normalized_select(VOTES_COLUMNS) + " FROM
 
 STREAM_DEDUPE_COMMENTS_SQL = "SELECT DISTINCT * FROM comments"
 
+STREAM_LOAD_AFTER_PARENTS_SQL = """
+SELECT c.*, list_filter([
+    CASE WHEN c.post_id IS NULL OR c.post_id NOT IN (SELECT id FROM posts WHERE id IS NOT NULL) THEN 'post' END,
+    CASE WHEN c.user_id NOT IN (SELECT id FROM users WHERE id IS NOT NULL) THEN 'user' END
+], lambda x: x IS NOT NULL) AS missing
+FROM comments c
+"""
+
 STREAM_ROW_COUNTS_SQL = _union_sql(
     [f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows_seen, CAST(max(id) AS BIGINT) AS max_id FROM {t}" for t in TABLES]
 )

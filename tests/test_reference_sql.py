@@ -37,6 +37,7 @@ PAIRS = {
     "stream_upsert_posts": jobs.DEDUPE_LATEST_POSTS_SQL,
     "stream_dedupe_comments": jobs.STREAM_DEDUPE_COMMENTS_SQL,
     "stream_row_counts": jobs.STREAM_ROW_COUNTS_SQL,
+    "stream_load_after_parents": jobs.STREAM_LOAD_AFTER_PARENTS_SQL,
     "conform_types": jobs.CONFORM_TYPES_SQL,
     "project_to_target": jobs.PROJECT_TO_TARGET_SQL,
     "empty_to_null": jobs.EMPTY_TO_NULL_SQL,
