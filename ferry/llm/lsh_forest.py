@@ -224,7 +224,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, id_
         return linked
 
     alone = classes.withColumn("grp", F.col("node")).mapInArrow(_plant(0), ROWS)
-    near, _ = neighbour_pairs(alone, work, REACH, 1 + LEAST_PREFIX, _alike(percent))
+    near, _ = neighbour_pairs(alone, work, REACH, 1 + LEAST_PREFIX, _alike(percent), REACH)
     links = join_groups(verify(work.write(closest(near))), classes, _plant, 1 + LEAST_PREFIX, _alike(percent), verify, work)
 
     # Rows with one id are one document, so classes that share an id join too.

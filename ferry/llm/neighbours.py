@@ -26,18 +26,21 @@ _MET = "a long, b long, key binary, sketch binary, grp long"
 Compare = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def neighbour_pairs(rows: DataFrame, work: WorkTables, reach: int, depth: int, compare: Compare) -> tuple[DataFrame, DataFrame]:
-    """Distinct pairs ``a < b`` of ids whose keys share ``depth`` words and lie within ``reach`` rows.
+def neighbour_pairs(rows: DataFrame, work: WorkTables, reach: int, depth: int, compare: Compare, few: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a < b`` of ids whose keys share ``depth`` words and lie within ``reach`` rows.
 
     ``rows`` has ``id`` and ``grp`` (long), ``key`` (4-byte words, equally long) and ``sketch``
     (bytes, equally long). Rows of one ``grp`` are joined already and do not meet. ``compare``
-    judges the sketches of the others; the pairs' column ``unlike`` comes from it.
+    judges the sketches of the others; the pairs' column ``unlike`` comes from it. In each order
+    a row keeps the ``few`` most alike of the rows before it.
 
-    The second table has the ids in crowded places, where rows beyond ``reach`` share the
-    ``depth`` words too and were not looked at.
+    The second table has the ids to search again. In column ``put_off`` it tells those with more
+    good partners than ``few`` from those in crowded places, where rows beyond ``reach`` share
+    the ``depth`` words too and were not looked at.
     """
 
     names = ["a", "b", "key", "sketch", "grp"]
+    empty = np.iinfo(np.int64).max
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last: pa.Table | None = None
@@ -54,19 +57,32 @@ def neighbour_pairs(rows: DataFrame, work: WorkTables, reach: int, depth: int, c
             keys, sketches = byte_rows(table["key"]).view(np.uint32), byte_rows(table["sketch"])
             # Rows between the starts of their place and of the next one share the first words.
             place = np.cumsum(np.append(True, (keys[1:, :depth] != keys[:-1, :depth]).any(axis=1)))
+            # Each row's partners, as how unlike they are times 65,536 plus how far back they lie.
+            best = np.full((len(ids), few), empty)
+            more = np.zeros(len(ids), bool)
             for back in range(1, min(reach, len(ids) - 1) + 1):
                 here = np.arange(max(old, back), len(ids))
                 here = here[(place[here] == place[here - back]) & (groups[here] != groups[here - back])]
-                there = here - back
-                good, unlike = compare(sketches[here], sketches[there])
-                if good.any():
-                    x, y = ids[here[good]], ids[there[good]]
-                    yield pairs(np.minimum(x, y), np.maximum(x, y), unlike[good])
+                good, unlike = compare(sketches[here], sketches[here - back])
+                here, score = here[good], (unlike[good] << 16) + back
+                worst = best[here].argmax(axis=1)
+                held = best[here, worst]
+                best[here, worst] = np.minimum(held, score)
+                left = np.maximum(held, score)
+                here, left = here[left < empty], left[left < empty]
+                more[here] = more[here - (left & 65535)] = True
+            here, slot = np.nonzero(best < empty)
+            if len(here):
+                score = best[here, slot]
+                x, y = ids[here], ids[here - (score & 65535)]
+                yield pairs(np.minimum(x, y), np.maximum(x, y), score >> 16)
             far = np.arange(max(old, reach), len(ids))
             far = far[place[far] == place[far - reach]]
-            if len(far):
-                crowd = np.unique(np.concatenate([ids[far], ids[far - reach]]))
-                yield pairs(crowd, crowd, np.zeros(len(crowd), np.int64))
+            crowded = np.zeros(len(ids), bool)
+            crowded[far] = crowded[far - reach] = True
+            again = np.flatnonzero(crowded | more)
+            if len(again):
+                yield pairs(ids[again], ids[again], more[again].astype(np.int64))
             if not begun:
                 yield border(fresh.slice(0, reach))
                 begun = True
@@ -89,8 +105,9 @@ def neighbour_pairs(rows: DataFrame, work: WorkTables, reach: int, depth: int, c
     # A few rows for each partition of the sort, however long the table is.
     borders = met.where("b IS NULL").select(F.col("a").alias("id"), "key", "sketch", "grp").distinct()
     across = borders.repartition(1).sortWithinPartitions("key", "id").mapInArrow(meet, _MET)
-    found = met.union(across).where("b IS NOT NULL").select("a", "b", F.col("grp").alias("unlike"))
-    return found.where("a < b").distinct(), found.where("a = b").select("a").distinct()
+    found = work.write(met.union(across).where("b IS NOT NULL").groupBy("a", "b").agg(F.max("grp").alias("unlike")))
+    work.drop(met)
+    return found.where("a < b"), found.where("a = b").select("a", F.col("unlike").cast("boolean").alias("put_off"))
 
 
 def band_pairs(rows: DataFrame, work: WorkTables, reach: int) -> tuple[DataFrame, DataFrame]:
