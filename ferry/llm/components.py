@@ -1,7 +1,7 @@
 """Connected components of a graph too large for one machine.
 
-Union-find first shrinks the links inside each partition to stars. Rounds of the
-large-star and small-star steps (Kiveris et al., 2014) then join the stars across
+Union-find first shrinks the links inside each partition to stars, and then those of as few
+partitions as the links fill. If that is more than one, rounds of the large-star and small-star steps (Kiveris et al., 2014) then join the stars across
 partitions. A node with very many links is spread over tasks by skewed-join handling,
 and each round is written to the shared folder.
 """
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from ferry.llm.storage import WorkTables
 
 _LINKS = "a long, b long"
+#: Links that a task joins in its memory.
+PER_TASK = 500_000
 
 
 def _stars(batches: Iterator[pa.RecordBatch], most: int = 1_000_000) -> Iterator[pa.RecordBatch]:
@@ -57,8 +59,15 @@ def components(links: DataFrame, work: WorkTables) -> DataFrame:
     ``links`` has two long columns without NULLs. Repeated links, links in both directions
     and links of a node with itself are fine. Nodes without links to others are left out.
     """
-    stars = work.write(links.toDF("a", "b").where("a <> b").mapInArrow(_stars, _LINKS).distinct())
-    while not _is_settled(stars):
+    stars = work.write(links.toDF("a", "b").where("a <> b").mapInArrow(_stars, _LINKS))
+    while True:
+        tasks = max(1, -(-stars.count() // PER_TASK))
+        fewer = work.write(stars.coalesce(tasks).mapInArrow(_stars, _LINKS))
+        work.drop(stars)
+        stars = fewer
+        # One task gives every node a single link, to the smallest node of its component.
+        if tasks == 1 or _is_settled(stars):
+            break
         both = stars.union(stars.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()

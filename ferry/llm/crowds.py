@@ -9,6 +9,7 @@ grow with every turn, and the search ends when a turn finds nothing more to join
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,8 +19,8 @@ from ferry.llm.components import components
 from ferry.llm.neighbours import ROWS, Compare, neighbour_pairs
 from ferry.llm.storage import WorkTables
 
-#: How many partners a row tries in each order: in the first turn, when most are still apart, and later.
-FEW, MORE = 2, 16
+#: How many partners a row tries in each order of the first turn, when most are still apart.
+FEW = 2
 
 Plant = Callable[[int], Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]]
 
@@ -41,20 +42,18 @@ def join_groups(
     ``verify`` keeps the true links of some pairs. All rows are searched in the first turn, and
     later only those in places too crowded to look at every neighbour.
 
-    One link joins two groups as well as many, so a row tries its most alike partners first. The
-    others wait, and most are in its own group by the next turn. When the first ones join nothing
-    more, the same orders are searched for those that still wait.
+    One link joins two groups as well as many, so in the first turn a row tries only its most alike
+    partners. The others wait. Most are in its own group by the next turn, which tries them all.
     """
     searched, joined = rows, links
-    turn, few = 1, FEW
-    while True:
+    for turn in count(1):
         groups = components(joined, work)
         # The row with the most links is often the one that a group's others were copied from.
         degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n"))
         hubs = groups.join(degrees, "node").groupBy("component").agg(F.max_by("node", F.struct("n", "node")).alias("hub"))
         placed = work.write(groups.join(hubs, "component").select("node", F.col("component").alias("grp"), "hub"))
         grouped = searched.join(placed.drop("hub"), "node", "left").withColumn("grp", F.coalesce("grp", "node"))
-        between, again = neighbour_pairs(grouped.mapInArrow(plant(turn), ROWS), work, reach, depth, compare, few)
+        between, again = neighbour_pairs(grouped.mapInArrow(plant(turn), ROWS), work, reach, depth, compare, FEW if turn == 1 else reach)
         a, b = (placed.select(F.col("node").alias(x), F.col("hub").alias(f"hub_{x}")) for x in "ab")
         met = F.expr("inline(array(struct(a, hub_b AS b), struct(b AS a, hub_a AS b)))")
         central = between.join(a, "a", "left").join(b, "b", "left").select(met).where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -63,10 +62,6 @@ def join_groups(
         work.drop(placed, tried)
         # Groups that are known already need no links of their own.
         links, joined = links.union(found), groups.union(found)
-        if not found.isEmpty():
-            turn, few = turn + 1, min(MORE, reach)
-        elif again.where("put_off").isEmpty():
+        if turn > 1 and found.isEmpty():
             return joined
-        else:
-            again, few = again.where("put_off"), min(8 * few, reach)
-        searched = rows.join(again.select(F.col("a").alias("node")), "node", "left_semi")
+        searched = rows.join(again.withColumnRenamed("a", "node"), "node", "left_semi")

@@ -34,17 +34,17 @@ def neighbour_pairs(rows: DataFrame, work: WorkTables, reach: int, depth: int, c
     judges the sketches of the others; the pairs' column ``unlike`` comes from it. In each order
     a row keeps the ``few`` most alike of the rows before it.
 
-    The second table has the ids to search again. In column ``put_off`` it tells those with more
-    good partners than ``few`` from those in crowded places, where rows beyond ``reach`` share
-    the ``depth`` words too and were not looked at.
+    The second table has the ids to search again: those with more good partners than ``few``, and
+    those in places that may be crowded, where rows beyond ``reach`` share the ``depth`` words too
+    and were not looked at.
     """
 
     names = ["a", "b", "key", "sketch", "grp"]
     empty = np.iinfo(np.int64).max
 
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def meet(batches: Iterator[pa.RecordBatch], borders: bool = True) -> Iterator[pa.RecordBatch]:
         last: pa.Table | None = None
-        begun = False
+        sent = None
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -80,34 +80,45 @@ def neighbour_pairs(rows: DataFrame, work: WorkTables, reach: int, depth: int, c
             far = far[place[far] == place[far - reach]]
             crowded = np.zeros(len(ids), bool)
             crowded[far] = crowded[far - reach] = True
+            if sent is None:
+                sent = int((place[:reach] == place[0]).sum()) if borders else 0
+                crowded[:sent] = more[:sent] = False
+                yield border(table.slice(0, sent))
+            else:
+                sent = 0
             again = np.flatnonzero(crowded | more)
             if len(again):
-                yield pairs(ids[again], ids[again], more[again].astype(np.int64))
-            if not begun:
-                yield border(fresh.slice(0, reach))
-                begun = True
-            last = table.slice(max(0, table.num_rows - reach))
-        if last is not None:
-            yield border(last)
+                yield pairs(ids[again], ids[again], np.zeros(len(again), np.int64))
+            # What shares the last row's place, but for rows that went out as the first ones.
+            start = max(0, table.num_rows - reach)
+            edge = max(start, sent, int(np.searchsorted(place, place[-1])))
+            last = table.slice(start)
+        if last is not None and borders:
+            yield border(table.slice(edge))
+
+    def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return meet(batches, borders=False)
 
     def pairs(a: np.ndarray, b: np.ndarray, unlike: np.ndarray) -> pa.RecordBatch:
         none = pa.nulls(len(a), pa.binary())
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), none, none, pa.array(unlike)], names)
 
     def border(rows: pa.Table) -> pa.RecordBatch:
-        rows = rows.combine_chunks().to_batches()[0]
+        rows = pa.RecordBatch.from_arrays([pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], c.type) for c in rows.columns], rows.column_names)
         return pa.RecordBatch.from_arrays(
             [rows.column("id"), pa.nulls(rows.num_rows, pa.int64()), rows.column("key"), rows.column("sketch"), rows.column("grp")], names
         )
 
     rows = rows.select("id", "key", "sketch", "grp")
     met = work.write(rows.repartitionByRange("key", "id").sortWithinPartitions("key", "id").mapInArrow(meet, _MET))
-    # A few rows for each partition of the sort, however long the table is.
-    borders = met.where("b IS NULL").select(F.col("a").alias("id"), "key", "sketch", "grp").distinct()
-    across = borders.repartition(1).sortWithinPartitions("key", "id").mapInArrow(meet, _MET)
-    found = work.write(met.union(across).where("b IS NOT NULL").groupBy("a", "b").agg(F.max("grp").alias("unlike")))
+    # A few rows for each partition of the sort, however long the table is. Places stay whole.
+    borders = met.where("b IS NULL").select(F.col("a").alias("id"), "key", "sketch", "grp")
+    placed = borders.repartition(F.substring("key", 1, 4 * depth)).sortWithinPartitions("key", "id")
+    both = met.select("a", F.coalesce("b", "a").alias("b"), F.when(F.col("b").isNotNull(), F.col("grp")).alias("unlike"))
+    both = both.union(placed.mapInArrow(across, _MET).select("a", "b", "grp"))
+    found = work.write(both.groupBy("a", "b").agg(F.max("unlike").alias("unlike")))
     work.drop(met)
-    return found.where("a < b"), found.where("a = b").select("a", F.col("unlike").cast("boolean").alias("put_off"))
+    return found.where("a < b"), found.where("a = b").select("a")
 
 
 def band_pairs(rows: DataFrame, work: WorkTables, reach: int) -> tuple[DataFrame, DataFrame]:
