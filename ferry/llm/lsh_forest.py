@@ -151,69 +151,6 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, id_
     classes = classes.agg(F.min("id").alias("doc"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch"))
     classes = work.write(classes.withColumn("node", F.monotonically_increasing_id()))
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = [
-                _sets(batch.column(f"text_{side}"), [batch.column(f"{mark}_{side}").to_numpy() for mark in "fg"], width) for side in "ab"
-            ]
-            linked = []
-            for x, y in zip(*sides):
-                # Repeated ids bring texts of other rows along; those are None here.
-                shared = 0
-                if x is not None and y is not None:
-                    both = np.concatenate([x, y])
-                    both.sort()
-                    shared = int((both[1:] == both[:-1]).sum())
-                linked.append(shared > 0 and 100 * shared >= percent * (len(x) + len(y) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    return verify
-
-
-def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Link documents that share ``percent`` of the union of their shingles of ``width`` words.
-
-    Returns the id of each row with ``n_shingles``, ``component_id`` (the smallest id
-    reachable by links, its own included) and ``kept`` (whether that is its own id).
-
-    Whole texts count, with A-Z lower-cased. A shorter text is one shingle; an empty, blank
-    or NULL text has none and links with nothing. Rows with a NULL id link with nothing and
-    are kept, with a NULL component. Repeated rows all come back; rows with one id are one
-    document. Other columns are ignored, and an empty table gives an empty result.
-    """
-    work = WorkTables(documents.sparkSession, "forest")
-    rows = documents.select(documents[id_column].cast("long").alias("id"), documents[text_column].alias("text"))
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, marks, signatures, sketches = [], ([], []), [], []
-            for _, data, offsets in text_slices(batch.column("text")):
-                shingles, places = word_shingles(data, offsets, width)
-                values, at = distinct_sets(shingles, places)
-                sizes.append(np.diff(at))
-                for held, mark in zip(marks, _fingerprints(values, at)):
-                    held.append(mark)
-                signature = min_hashes(shingles, places, SIGNATURE)
-                signatures.append(signature.astype(">u4").view(np.uint8))
-                low = np.packbits((signature & 1).astype(bool), axis=1)
-                sketches.append(np.concatenate([low, parity_maps(values, at, PARITY)], axis=1))
-            if signatures:
-                counted = [pa.array(np.concatenate(part)) for part in (sizes, *marks)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), *counted, *(binary_column(np.concatenate(part)) for part in (signatures, sketches))],
-                    ["id", "n_shingles", "f", "g", "signature", "sketch"],
-                )
-
-    sketched = work.write(rows.mapInArrow(sketch, "id long, n_shingles long, f long, g long, signature binary, sketch binary"))
-    # Equal sets are one class from here on, however many copies it has.
-    classes = sketched.where("n_shingles > 0 AND id IS NOT NULL").groupBy("f", "g")
-    classes = classes.agg(F.min("id").alias("doc"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch"))
-    classes = work.write(classes.withColumn("node", F.monotonically_increasing_id()))
-
-    def candidates(grouped: DataFrame, reach: int, turn: int) -> tuple[DataFrame, DataFrame]:
-        forest = grouped.select("node", "signature", "sketch", "grp").mapInArrow(_plant(turn), "id long, key binary, sketch binary, grp long")
-        return neighbour_pairs(forest, work, reach, 1 + LEAST_PREFIX, _alike(percent))
-
     def verify(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = classes.select("node", "doc", "f", "g").join(wanted, "node")
