@@ -333,8 +333,11 @@ def resolved(df: DataFrame, edges: list[ForeignKey], kept_keys: dict[str, DataFr
             out = out.where(col(fk.column).isNull())
             continue
         # Parent keys are distinct, so the outer join adds no rows; one pass keeps NULL references too.
+        # The second condition says the same again, but spreads the NULL references over all tasks.
+        spread = F.pmod(F.hash(*[col(c) for c in df.columns]), F.lit(10_000)).try_cast(df.schema[fk.column].dataType)
+        same = (col(fk.column) == F.col("_parent_key")) & (F.coalesce(col(fk.column), spread) == F.col("_parent_key"))
         out = (
-            out.join(keys, col(fk.column) == F.col("_parent_key"), "left")
+            out.join(keys, same, "left")
             .where(col(fk.column).isNull() | F.col("_parent_key").isNotNull())
             .drop("_parent_key")
         )

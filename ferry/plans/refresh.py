@@ -212,9 +212,9 @@ def cascade_orphans(
 
     Each round works on narrow projections (key and reference columns) of the
     rows kept so far and is checkpointed, which bounds the lineage however
-    many rounds are needed. The kept rows of each table are then the full rows
-    that pass the final parent key sets; removed rows are written apart with
-    their table name when a target is given.
+    many rounds are needed. When a target is given, the full rows meet only the
+    keys and references that were removed: rows without a match are written as
+    the table, the others apart with their table name.
     """
     fsutil.checkpoint_root(spark)
     by_child: dict[str, list[ForeignKey]] = {}
@@ -251,16 +251,19 @@ def cascade_orphans(
         kept = nxt
         if not changed:
             break
-    final_keys = {n: parent_keys(d, key) for n, d in kept.items()}
     if target is not None:
         removed_all = []
         for name, df in tables.items():
-            fks = by_child.get(name, [])
-            keep_rows = resolved(df, fks, final_keys) if fks else df
-            target.replace(name, keep_rows)
-            if fks:
-                gone = df.exceptAll(keep_rows)
-                removed_all.append(gone.select(F.lit(name).alias("table_name"), F.to_json(F.struct(*[col(c) for c in df.columns])).alias("row")))
+            if name not in by_child:
+                target.replace(name, df)
+                continue
+            # Copies of a key and its references are all kept or all removed.
+            lost = narrow[name].subtract(kept[name]).checkpoint(eager=True)
+            lost = lost.toDF(*[f"_lost{i}" for i in range(len(lost.columns))])
+            same = reduce(lambda a, b: a & b, [col(c).eqNullSafe(F.col(f"_lost{i}")) for i, c in enumerate(narrow[name].columns)])
+            target.replace(name, df.join(lost, same, "left_anti"))
+            gone = df.join(lost, same, "left_semi")
+            removed_all.append(gone.select(F.lit(name).alias("table_name"), F.to_json(F.struct(*[col(c) for c in df.columns])).alias("row")))
         if removed_all:
             target.replace("removed_rows", reduce(DataFrame.unionByName, removed_all))
     rows = [(n, counts[n], original[n] - counts[n], rounds[n]) for n in tables]
