@@ -89,6 +89,19 @@ def delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def local_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it, or None if it isn't in a local or mounted folder."""
+    fs, p = _path(spark, path)
+    return str(fs.makeQualified(p).toUri().getPath()) if fs.getUri().getScheme() == "file" else None
+
+
+def rename(spark: SparkSession, path: str, to: str) -> None:
+    """Give a file that this process created its final name."""
+    fs, p = _path(spark, path)
+    if not fs.rename(p, spark._jvm.org.apache.hadoop.fs.Path(to)):
+        raise OSError(f"{path} could not be renamed to {to}")
+
+
 def size_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under ``path``."""
     fs, p = _path(spark, path)

@@ -9,6 +9,7 @@ written by one task as one file.
 
 from __future__ import annotations
 
+import shutil
 import time
 
 from pyspark.sql import DataFrame, Observation
@@ -42,20 +43,46 @@ def csv_files(spark, path: str) -> list[str]:
     return [f"{path}/{n}" for n in fsutil.list_names(spark, path) if n.startswith("part-")]
 
 
+def _join_files(spark, folder: str, files: list[str]) -> str:
+    """Put files just written to a shared local folder into one; each task copies one file to its place."""
+    sizes = [fsutil.size_bytes(spark, f) for f in files]
+    places = [(fsutil.local_path(spark, f), sum(sizes[:i])) for i, f in enumerate(files)]
+    joined = f"{folder}/_joined"
+    out = fsutil.local_path(spark, joined)
+    with open(out, "xb"):
+        pass
+
+    def copy(place: tuple[str, int]) -> None:
+        with open(place[0], "rb") as part, open(out, "r+b") as whole:
+            whole.seek(place[1])
+            shutil.copyfileobj(part, whole, 1 << 22)
+
+    spark.sparkContext.parallelize(places, len(places)).foreach(copy)
+    for f in files:
+        fsutil.delete_own(spark, f)
+    fsutil.rename(spark, joined, files[0])
+    return files[0]
+
+
 def export_csv(df: DataFrame, path: str, single_file: bool = True, line_end: str = "\n") -> str:
     """Write a table as headerless, minimally quoted UTF-8 CSV and return the data file's path.
 
-    With ``single_file``, all tasks read and render records, and one task only writes
-    them out; ``export_csv_chunks`` writes in parallel too. Without it, one part file is
-    written per task and the folder path is returned.
+    With ``single_file``, tasks write parts and then copy each to its place in the one file.
+    Stores other than a local or mounted folder can't write a file at several places, so there one
+    task writes it. Without ``single_file``, one part file is written per task and the folder path
+    is returned.
     """
-    if single_file:
-        records = with_record(df, line_end).select(RECORD).repartition(1)
-        records.write.mode("errorifexists").option("lineSep", line_end).text(path)
-        files = csv_files(df.sparkSession, path)
-        return files[0] if files else path
-    write_records(df, path, line_end)
-    return path
+    spark = df.sparkSession
+    if single_file and fsutil.local_path(spark, path) is None:
+        with_record(df, line_end).select(RECORD).repartition(1).write.mode("errorifexists").option("lineSep", line_end).text(path)
+    else:
+        write_records(df, path, line_end)
+    if not single_file:
+        return path
+    files = csv_files(spark, path)
+    if len(files) > 1:
+        return _join_files(spark, path, files)
+    return files[0] if files else path
 
 
 CHUNK_SCHEMA = T.StructType(

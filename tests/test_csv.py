@@ -114,3 +114,13 @@ def test_any_text_round_trips(spark, workdir, values):
     path = export_csv(df, f"{workdir}/{uuid.uuid4().hex}")
     back = sorted(tuple(r) for r in scan_csv(spark, path, df.schema).collect())
     assert back == sorted((i, v if v else None) for i, v in rows)
+
+
+def test_no_task_writes_all_records_of_one_file(spark, workdir):
+    spark.sparkContext.setJobGroup(workdir, "one file")
+    path = export_csv(spark.range(0, 1000, 1, 5), f"{workdir}/one")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(i) for job in tracker.getJobIdsForGroup(workdir) for i in tracker.getJobInfo(job).stageIds]
+    assert stages and min(s.numTasks for s in stages) == 5
+    with open(path.replace("file:", "")) as f:
+        assert f.read().split() == [str(i) for i in range(1000)]
