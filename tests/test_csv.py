@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferry.sinks.csv_export import export_csv, export_csv_chunks, write_records, timed_write
@@ -124,3 +125,51 @@ def test_no_task_writes_all_records_of_one_file(spark, workdir):
     assert stages and min(s.numTasks for s in stages) == 5
     with open(path.replace("file:", "")) as f:
         assert f.read().split() == [str(i) for i in range(1000)]
+
+
+@pytest.fixture()
+def small_blocks(spark):
+    """Files are read in blocks of 100 bytes, as large files are in larger ones."""
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    for k in before:
+        spark.conf.set(k, "100b")
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_several_tasks_read_one_file(spark, workdir, small_blocks, line_end):
+    # Made-up texts; some values are longer than several blocks.
+    texts = ['a "quoted", word', "x\r\ny", 'in\n"line"\n,"', "plain", None, "long\n" * 90, "\n", '"', 'wide "" ' * 50, " a ", "\r\n\r\n"]
+    rows = [(i, texts[i * 7 % 11], texts[i * 5 % 11]) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, t string, u string")
+    path = export_csv(df.repartition(5), f"{workdir}/one", line_end=line_end)
+    assert path.rpartition("/")[2].startswith("part-") and len(spark.read.format("binaryFile").load(f"{workdir}/one").select("path").collect()) == 1
+    back = scan_csv(spark, path, df.schema, line_end)
+    assert sorted(map(tuple, back.collect())) == rows
+    assert back.select(F.spark_partition_id()).distinct().count() > 5
+
+
+def test_blocks_of_a_file_give_the_records_of_the_whole(spark, workdir):
+    # Made-up records with quotes in odd places.
+    odd = ['1,5" disk,x', '2,a"b,"c\nd"', '3,"",""', '4, "x","y"', '5,"a""","""b"', '6,,"\n\n"', "", '7,"q\n""r"",\n",z', "8,é ,"]
+    with open(f"{workdir}/odd.csv", "w", newline="") as f:
+        f.write("\n".join(odd * 9))
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in "abc"])
+    whole = sorted(map(repr, scan_csv(spark, f"{workdir}/odd.csv", schema).collect()))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (7, 40, 150):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", f"{size}b")
+            assert sorted(map(repr, scan_csv(spark, f"{workdir}/odd.csv", schema).collect())) == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.mark.parametrize("text", ["1,x,t\n2,y\n", "1,x,t,4\n", "z,x,t\n"])
+def test_malformed_record_fails_the_read_of_blocks(spark, workdir, small_blocks, text):
+    with open(f"{workdir}/bad.csv", "w") as f:
+        f.write("1,x,t\n" * 50 + text)
+    with pytest.raises(Exception):
+        scan_csv(spark, f"{workdir}/bad.csv", T.StructType([T.StructField("id", T.LongType()), T.StructField("t", T.StringType()), T.StructField("b", T.BooleanType())])).collect()
