@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ferry.catalog import REFERENCES, ForeignKey, col
 from ferry.operators.ranking import RANK, rank_rows
@@ -42,6 +43,27 @@ def _renumbered(rows: DataFrame, column: str, numbers: DataFrame) -> DataFrame:
     return matched.select(*(F.col("_new").cast(kind).alias(c) if c == column else col(c) for c in rows.columns))
 
 
+def _all_renumbered(rows: DataFrame, numbers: dict[str, DataFrame]) -> DataFrame:
+    """``rows`` with new numbers in several columns, each with numbers of its own.
+
+    Each column takes a shuffle. So where rows hold text, only their keys go through those, and the rows
+    are joined once with the result.
+    """
+    columns = list(numbers)
+    text = any(isinstance(f.dataType, (T.StringType, T.BinaryType)) for f in rows.schema.fields)
+    apart = text and len(columns) > 2
+    held = rows.select(*map(col, columns)).distinct() if apart else rows
+    if apart:
+        held = held.select(*map(col, columns), *(col(c).alias(f"_was{i}") for i, c in enumerate(columns)))
+    for column in columns:
+        held = _renumbered(held, column, numbers[column])
+    if not apart:
+        return held
+    held = held.withColumnsRenamed({c: f"_now{i}" for i, c in enumerate(columns)})
+    same = reduce(lambda a, b: a & b, (col(c).eqNullSafe(F.col(f"_was{i}")) for i, c in enumerate(columns)))
+    return rows.join(held, same).select(*(F.col(f"_now{columns.index(c)}").alias(c) if c in numbers else col(c) for c in rows.columns))
+
+
 def merge_site(target: Target, tables: dict[str, DataFrame], token: str, edges: Sequence[ForeignKey] = REFERENCES, key: str = "id") -> DataFrame:
     """Add another site's ``tables`` to the target; one report row for each.
 
@@ -72,12 +94,8 @@ def merge_site(target: Target, tables: dict[str, DataFrame], token: str, edges:
     numbers = dict(zip(tables, run_parallel(renumber, tables)))
 
     def add(name: str) -> tuple:
-        rows = tables[name]
-        for parent in tables:
-            for child, column in key_columns(parent, tables, edges, key):
-                if child == name:
-                    rows = _renumbered(rows, column, numbers[parent])
-        target.replace_slot(name, slot, rows)
+        mine = {column: numbers[parent] for parent in tables for child, column in key_columns(parent, tables, edges, key) if child == name}
+        target.replace_slot(name, slot, _all_renumbered(tables[name], mine) if mine else tables[name])
         top = numbers[name].agg(F.max("new")).first()[0] or bases[name]
         target.set_identity(name, max(top + 1, target.identity_next(name) or 0))
         return name, added_rows(target, name, token).count(), bases[name] + 1, top + 1
