@@ -348,6 +348,10 @@ def apply_changes(
     """
     events = order[:1] + (IS_DELETE,) + order[1:]
     changes = changes.withColumn(IS_DELETE, F.coalesce(col(IS_DELETE), F.lit(False)))
+    held = target.schema(table)
+    if held is not None:
+        # Equal keys of different types have different hashes.
+        changes = changes.withColumn(key, col(key).cast(held[key].dataType))
     n = _buckets_of(target, table)
     wanted = buckets or (bucket_count(target, table) if target.segments(table) else _buckets_for(changes))
     touched = None
@@ -356,12 +360,16 @@ def apply_changes(
         n = wanted
     else:
         touched = [int(r[0]) for r in changes.select(F.pmod(F.xxhash64(col(key)), F.lit(n))).distinct().collect()]
+    bucket = F.pmod(F.xxhash64(col(key)), F.lit(n)).cast("string")
+    # Each task first brings the changes of a key down to one, so a busy key doesn't fill a bucket.
+    latest = latest_per_key(changes, key, events).withColumn(BUCKET, bucket)
     if target.exists(table):
-        latest = merge_latest(_latest_events(target, table, touched), changes, key, events)
+        # Stored rows move once: to the task that compares and writes their bucket.
+        latest = merge_latest(_latest_events(target, table, touched).withColumn(BUCKET, bucket), latest, key, events, within=BUCKET)
     else:
-        latest = latest_per_key(changes, key, events)
-    slot = F.concat(F.pmod(F.xxhash64(col(key)), F.lit(n)).cast("string"), F.when(col(IS_DELETE), DELETED).otherwise(""))
-    dealt = latest.withColumn(BUCKET, slot).drop(IS_DELETE).repartition(BUCKET)
+        latest = latest.repartition(BUCKET)
+    slot = F.concat(col(BUCKET), F.when(col(IS_DELETE), DELETED).otherwise(""))
+    dealt = latest.withColumn(BUCKET, slot).drop(IS_DELETE)
     schema = target.schema(table) or changes.drop(IS_DELETE).schema
     # A bucket may lose its last row or its last mark, so both slots are replaced.
     gone = {f"{BUCKET}={b}{part}" for b in touched or () for part in ("", DELETED)}

@@ -3,6 +3,7 @@ import re
 import pytest
 
 from ferry.plans.merge_site import merge_site
+from ferry.plans.refresh import upsert
 from ferry.sinks.target import Target
 
 
@@ -43,3 +44,14 @@ def test_texts_of_an_added_site_are_shuffled_once(spark, workdir, no_broadcasts,
     merge_site(target, tables, "b")
     assert min(shuffles_of(written["comments"], "text#")) == 1
     assert sorted(map(tuple, written["comments"].collect())) == [(10, 4, 6, "x"), (10, 4, 6, "x"), (11, None, None, None), (12, 4, 7, "y")]
+
+
+def test_stored_rows_are_shuffled_once_by_a_batch_of_changes(spark, workdir, monkeypatch):
+    rows = "id long, body string, at int"
+    target, written, write = Target(spark, workdir), [], Target.replace_partitioned_slots
+    monkeypatch.setattr(Target, "replace_partitioned_slots", lambda self, table, df, *a, **b: (written.append(df), write(self, table, df, *a, **b))[1])
+    upsert(target, "posts", spark.createDataFrame([(i, "old", 1) for i in range(20)], rows), order=("at", "body"))
+    # The batch's keys have a smaller type than the stored ones.
+    held = upsert(target, "posts", spark.createDataFrame([(3, "new", 2), (3, "newer", 3), (4, "late", 0)], rows.replace("id long", "id int")), order=("at", "body"))
+    assert sorted(map(tuple, held.collect())) == [(i, "newer" if i == 3 else "old", 3 if i == 3 else 1) for i in range(20)]
+    assert set(shuffles_of(written[1], "FileScan parquet")) <= {0, 1}
